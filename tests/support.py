@@ -7,8 +7,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from weirhouse.sources.raw import FILE_SCHEMA
 from weirhouse.sources.tables import literal_table
 
 
@@ -18,6 +21,27 @@ def export(spark: SparkSession, columns: str, *records: Sequence) -> DataFrame:
     return literal_table(spark, [(number, *record) for number, record in enumerate(records, start=1)], schema)
 
 
+def records(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
+    """A table from dictionaries; what they leave out is null."""
+    return literal_table(spark, [[row.get(name) for name in StructType.fromDDL(schema).names] for row in rows], schema)
+
+
+def staged_files(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    """A table of files from their paths and contents."""
+    modified_at = datetime(2024, 1, 1, tzinfo=UTC)
+    return literal_table(spark, [(path, modified_at, content) for path, content in contents.items()], FILE_SCHEMA)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """A stored table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def folder_contents(folder: Path | str) -> dict[str, bytes]:
+    """Every file below a folder by its relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows

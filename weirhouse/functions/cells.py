@@ -20,15 +20,25 @@ MISSING_VALUE_WORDS = (
 # Spellings of a set flag, after trimming and lower-casing.
 TRUE_WORDS = ("true", "1", "t")
 
-# Exponents stop at four digits: expanding '1e-999999999' would keep a task busy for minutes.
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
+# Casting '1e-999999999' would keep a task busy for minutes, so only exponents of up to four digits are
+# cast. With a longer one, a number is zero, vanishingly small or too large.
+_DIGITS = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = _DIGITS + r"(?:[eE][+-]?0*\d{1,4})? *\z"
+_VANISHING = _DIGITS + r"[eE]-0*[1-9]\d{4,} *\z"
+_ZERO = r"\A *[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d+ *\z"
 _PLAIN_INTEGER = r"\A *[+-]?\d{1,18}(?:\.0*)? *\z"
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 
 
 def as_amount(name: str) -> Column:
     """Decimal text with optional sign and exponent, rounded to four places, halves away from zero."""
-    return F.expr(f"CASE WHEN `{name}` RLIKE r'{_NUMBER}' THEN try_cast(`{name}` AS {AMOUNT}) END AS `{name}`")
+    cell = f"`{name}`"
+    return F.expr(f"""
+        coalesce(
+            CASE WHEN {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS {AMOUNT}) END,
+            CASE WHEN {cell} RLIKE r'{_ZERO}|{_VANISHING}' THEN 0 END
+        ) AS {cell}
+    """)
 
 
 def as_integer(name: str) -> Column:
@@ -42,6 +52,7 @@ def as_integer(name: str) -> Column:
     return F.expr(rf"""
         CASE
             WHEN {cell} RLIKE r'{_PLAIN_INTEGER}' THEN cast(substring_index({cell}, '.', 1) AS bigint)
+            WHEN {cell} RLIKE r'{_ZERO}' THEN 0
             WHEN {cell} RLIKE r'{_NUMBER}'
                 AND btrim(regexp_replace({cell}, r'[eE].*|\D', ''), '0') = btrim(cast({rounded} AS string), '-0')
                 THEN try_cast({rounded} AS bigint)

@@ -39,7 +39,8 @@ def standardised_features(scorecard: DataFrame) -> Written:
         mean, deviation = metrics[name]
         return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
-    return Written(features.withColumns({name: z_score(name) for name in FEATURES}), {"rows": metrics["rows"]})
+    summary = {"rows": metrics["rows"], "vary": any(metrics[name][1] for name in FEATURES)}
+    return Written(features.withColumns({name: z_score(name) for name in FEATURES}), summary)
 
 
 def segment_products(scorecard: DataFrame) -> Written:
@@ -47,9 +48,10 @@ def segment_products(scorecard: DataFrame) -> Written:
 
     Segments are numbered from 1 by falling revenue, so their numbers mean the same from run to run.
     """
-    features, counted = standardised_features(scorecard)
-    if not counted["rows"]:
-        return Written(features.withColumn("segment", F.lit(None).cast("bigint")), {})
+    features, summary = standardised_features(scorecard)
+    if not summary["vary"]:
+        only = {"size": summary["rows"], "centre": dict.fromkeys(FEATURES, 0.0)}
+        return Written(features.withColumn("segment", F.lit(1).cast("bigint")), {"segment_1": only})
     points = features.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = KMeans(k=SEGMENTS, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
 
