@@ -109,13 +109,14 @@ _TWEETS = [
     tweet(id_str, record_no=number, **fields)
     for number, (id_str, fields) in enumerate(
         [
-            ("t1", {"created_at": "2025-01-01T03:00:00+07:00", "meta": {"sentiment": "\xa0NEGATIVE", "aspect": "Harga "}}),
+            ("t0", {"meta": {"sentiment": "\xa0NEGATIVE", "aspect": "Harga "}}),
+            ("t1", {"created_at": "2025-01-01T03:00:00+07:00"}),
             ("t2", {"created_at": "2024-12-31T23:30:00.1234567-23:59", "meta": {"product": "ünïcode oar"}}),
             ("t3", {"created_at": "2024-03-10T02:30:00", "meta": {"product": "unknown"}, "lang": "", "source": ""}),
             ("t4", {"created_at": "2024-02-30T00:00:00Z", "meta": {}, "user_info": {}}),
-            ("t5", {"created_at": " 2024-03-01T10:00:00Z", "text": "@ahttp://x.y z#1 ht#tp://a ⭐️‍ x@é_1!"}),
+            ("t5", {"created_at": " 2024-03-01T10:00:00Z", "text": "@ahttp://x.y z#1 ht#tp://a ⭐\ufe0f\u200d x@é_1!"}),
             ("t6", {"user_info": {"screen_name": "Unknown", "verified": True}, "lang": "Unknown", "text": "@zed"}),
-            ("t7", {"user_info": {"screen_name": "unknown"}, "text": "@ZED @zed @unknown \x85http://"}),
+            ("t7", {"user_info": {"screen_name": "unknown"}, "text": "@ZED @zed @unknown\u2003\x85http://"}),
             ("t8", {"user_info": {"screen_name": "Zed", "verified": True}, "meta": {"product": " "}}),
             ("t9", {"user_info": {"screen_name": "zed"}, "meta": {"product": "Idless Oar"}, "text": "@Unknown"}),
             ("ta", {"user_info": {"screen_name": ""}, "favorite_count": -2}),
@@ -137,7 +138,7 @@ _PAGES = [
             invoice("9" * 20, "Big ZZ-1 1 $1.00 - $1.00", head="Customer #" + "9" * 20 + "(Acct  )"),
             invoice(
                 900010,
-                "\xa0Two  spaces\rname ZZ-1\t" + "9" * 20 + " $" + "9" * 20 + ".0 " + "9" * 20 + "% $2.00\r",
+                "\xa0Two  spaces\rname\u2003ZZ-1\t" + "9" * 20 + " $" + "9" * 20 + ".0 " + "9" * 20 + "% $2.00\r",
                 "ZZ-1 1 $1.00 - $1.00",
                 " ZZ-1 1 $1.00 - $1.00",
                 "Product No. ZZ-1 1 $1.00 - $1.00",
@@ -155,11 +156,11 @@ _PAGES = [
     )
 ] + [page(invoice(900003), "invoices_2025-02_90.pdf", modified_at=LATE)] * 2
 
-_RECORD = json.dumps({"id_str": "f1", "text": "line break \N{CANOE}", "user": None, "_meta": {"aspect": "umum"}})
+_RECORD = json.dumps({"id_str": "f1", "text": "line\u2028break \N{CANOE}", "user": None, "_meta": {"aspect": "umum"}})
 
 _FILES = {
     "exports/store/store_999901010000.csv": b'ID,Name\n77002,\n 902.0 ,"Two\r\nLines, ""Ltd"""\n,\n\n\xff\xfe,x,y',
-    "exports/person/person_999901010000.csv": b'\xef\xbb\xbf"id,First Name,last_name"\r\n"77001,""A, b"",C",extra\r\n""',
+    "exports/person/person_9999.csv": b'\xef\xbb\xbf"id,First Name,last_name"\r\n"77001,""A, b"",C",extra\r\n""',
     "exports/address/deep/a.csv": "id,state,zip,city\n77,12,\xa01,\n78,,,\n79,QX,,Ely\n ,x,y,z".encode(),
     "exports/currency/currency_1.csv": b"",
     "exports/currency/sub/currency_9.csv": b"a\nb",
@@ -174,7 +175,9 @@ _FILES = {
     "social/tweets_b.json": f"[{_RECORD}] trailing".encode(),
     "social/tweets_c.json": _RECORD.encode(),
     "social/tweets_d.json": f"[{_RECORD},".encode(),
-    "social/tweets_e.ndjson": f"{_RECORD}\r\n \n{_RECORD[:-1]}\n[]\n{{'id_str': 'x'}}\n{_RECORD}{_RECORD}\n{{}}".encode(),
+    "social/tweets_e.ndjson": "\n".join(
+        [f"{_RECORD}\r", " ", _RECORD[:-1], "[]", "{'id_str': 'x'}", _RECORD + _RECORD, "{}"]
+    ).encode(),
     "upload/a_123456789012_123456789012.Csv": b"1",
     "upload/a_1234567890123.csv": b"2",
     "upload/x y/100%.tar.JSON": b"3",

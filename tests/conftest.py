@@ -23,7 +23,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

@@ -1,6 +1,7 @@
 """Estimates against exact figures, and learned models against held-out labels and their own geometry."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -38,14 +39,16 @@ def assert_estimates(result, exact_rows, estimates):
 @pytest.mark.parametrize("folder", ["data_dir", "medium_dir"])
 def test_distinct_estimates_are_close(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert_estimates(raw_column_profile_approx(spark, folder), sql_rows(check_sql("raw_column_profile_exact"), folder), 1)
-    assert_estimates(reports.category_reach_approx(spark, folder), sql_rows(check_sql("category_reach_exact"), folder), 2)
+    profile, reach = raw_column_profile_approx(spark, folder), reports.category_reach_approx(spark, folder)
+    assert_estimates(profile, sql_rows(check_sql("raw_column_profile_exact"), folder), 1)
+    assert_estimates(reach, sql_rows(check_sql("category_reach_exact"), folder), 2)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "medium_dir"])
 def test_quantile_estimates_are_order_values_of_nearly_the_right_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact = {(row["channel_name"], row["year"]): row["order_values"] for row in sql_rows(check_sql("sorted_order_values"), folder)}
+    groups = sql_rows(check_sql("sorted_order_values"), folder)
+    exact = {(row["channel_name"], row["year"]): row["order_values"] for row in groups}
     estimates = tuples(reports.order_value_quantiles_approx(spark, folder))
     assert {row[:3] for row in estimates} == {(*group, len(values)) for group, values in exact.items()}
     for channel, year, count, *quantiles in estimates:
@@ -55,16 +58,23 @@ def test_quantile_estimates_are_order_values_of_nearly_the_right_rank(spark, req
 
 
 def test_author_influence_matches_a_plain_page_rank(spark, data_dir):
-    tweets = [row for row in sql_rows(check_sql("silver_tweets"), data_dir) if row["screen_name"] not in (None, "Unknown")]
-    authors = {row["screen_name"].lower() for row in tweets}
-    mentioned = {(row["screen_name"].lower(), name.lower()) for row in tweets for name in re.findall(r"@(\w+)", row["text"] or "")}
-    links = {(source, target) for source, target in mentioned if source != target and target in authors}
+    authors = defaultdict(list)
+    for row in sql_rows(check_sql("silver_tweets"), data_dir):
+        if row["screen_name"] not in (None, "Unknown"):
+            authors[row["screen_name"].lower()].append(row)
+    links = {
+        (author, name)
+        for author, tweets in authors.items()
+        for row in tweets
+        for name in map(str.lower, re.findall(r"@(\w+)", row["text"] or ""))
+        if name != author and name in authors
+    }
     expected = [
         {
             "author": author,
             "influence": score,
             "mentioned_by": sum(target == author for _, target in links),
-            "negative_tweets": sum(row["screen_name"].lower() == author and row["sentiment_score"] == -1 for row in tweets),
+            "negative_tweets": sum(row["sentiment_score"] == -1 for row in authors[author]),
         }
         for author, score in brute_force_page_rank(authors, links).items()
     ]
@@ -91,7 +101,8 @@ def test_models_are_accurate_on_later_tweets(spark, data_root, query, scale, req
 def test_held_out_labels_have_no_influence_on_predictions(spark, data_dir, tmp_path):
     tweets = silver_tables(spark, data_dir)["sentiment"]
     relabelled = tweets.withColumn("sentiment", F.expr("if(event_date < '2025-01-01', sentiment, 'negative')"))
-    honest, changed = (learn_and_label(rows, SENTIMENT, str(tmp_path / str(n))) for n, rows in enumerate([tweets, relabelled]))
+    honest = learn_and_label(tweets, SENTIMENT, str(tmp_path / "honest"))
+    changed = learn_and_label(relabelled, SENTIMENT, str(tmp_path / "changed"))
     columns = ("tweet_id", "predicted", "confidence")
     assert tuples(honest.table, *columns) == tuples(changed.table, *columns)
     assert honest.table.where("NOT confidence BETWEEN 1 / 3 AND 1").isEmpty()

@@ -9,7 +9,6 @@ import random
 import re
 import zlib
 from collections import Counter
-from datetime import UTC, datetime
 from fnmatch import fnmatchcase
 
 import pytest
@@ -152,7 +151,8 @@ def test_addresses_and_addressees_match_a_row_by_row_resolution(spark, data_dir)
             persons.get(whole(pick(order, "salespersonid")), ""),
         )
 
-    offline = [row for row in table_rows(data_dir, "salesorderheader") if pick(row, "onlineorderflag").lower() == "false"]
+    orders = table_rows(data_dir, "salesorderheader")
+    offline = [order for order in orders if pick(order, "onlineorderflag").lower() == "false"]
     assert tuples(invoicing.invoice_bill_to(spark, data_dir)) == sorted(map(resolved, offline))
 
 
@@ -231,7 +231,8 @@ def test_pdf_pages_follow_the_page_tree_and_the_layout(spark):
 
 
 def test_staged_pdfs_parse_as_the_invoices_that_their_names_announce(spark, data_dir):
-    headers = tuples(invoice_headers(queries.invoice_pdf_text(spark, data_dir)), "source_file", "salesorderid", "line_item_count")
+    pages = queries.invoice_pdf_text(spark, data_dir)
+    headers = tuples(invoice_headers(pages), "source_file", "salesorderid", "line_item_count")
     announced = {path: int(re.search(r"SO(\d+)", path)[1]) for path in files_like(data_dir, "documents/*")}
     assert Counter(row[:2] for row in headers) == Counter(announced.items())
     assert all(items > 0 for _, _, items in headers)

@@ -68,7 +68,10 @@ def test_absurd_exponents_are_settled_without_expanding_them(spark):
 def test_times_need_a_real_full_date_and_no_zone(spark):
     unreadable = ["2024", "2024-2-03", "2023-02-29", "0000-01-01", "2024-01-01 24:00:00", "2024-01-01 10:00", None]
     unreadable += ["2024-01-01 23:59:60", "2024-01-01T10:00:00Z", "2024-01-01 10:00:00.1234567", "2024-01-01\n"]
-    readable = {" 2024-02-29 ": datetime(2024, 2, 29), "2024-03-10T02:30:00.5": datetime(2024, 3, 10, 2, 30, 0, 500_000)}
+    readable = {
+        " 2024-02-29 ": datetime(2024, 2, 29),
+        "2024-03-10T02:30:00.5": datetime(2024, 3, 10, 2, 30, 0, 500_000),
+    }
     assert_maps(spark, cells.as_time("x"), {**dict.fromkeys(unreadable), **readable})
 
 
@@ -101,7 +104,8 @@ def test_printed_money_and_discounts(spark):
 
 
 def test_mean_scores_round_exact_halves_away_from_zero(spark):
-    assert_maps(spark, money.mean_score(F.col("x"), F.lit(2000)), {1: Decimal("0.001"), -1001: Decimal("-0.501")}, "int")
+    expected = {1: Decimal("0.001"), -1001: Decimal("-0.501")}
+    assert_maps(spark, money.mean_score(F.col("x"), F.lit(2000)), expected, "int")
 
 
 def test_instants_and_their_days_are_in_utc(spark):
@@ -126,9 +130,9 @@ def test_days_in_either_notation_and_their_keys(spark):
 
 def test_cleaning_keeps_words_and_their_case(spark):
     expected = {
-        "Love it ❤️ @shop_é1, see https://x.y/@a#b\xa0#Kayak": "Love it , see Kayak",
-        "a@b.c HTTP://x http:// ‍": "a.c HTTP://x http:// ‍",
-        "@ahttp://x z": "z",
+        "Love it ❤\ufe0f @shop_é1, see https://x.y/@a#b\xa0#Kayak": "Love it , see Kayak",
+        "a@b.c HTTP://x http:// \u200d": "a.c HTTP://x http:// \u200d",
+        "@ahttp://x z\N{CANOE} \N{PLAYING CARD BACK}": "z \N{PLAYING CARD BACK}",
         "word " * 10_000 + "@end": ("word " * 10_000).strip(),
         None: "",
     }

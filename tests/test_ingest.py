@@ -35,7 +35,7 @@ def data_files(folder):
 
 def test_any_cell_survives_an_export(spark, tmp_path):
     rng = random.Random(7)
-    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "﻿", "\N{CANOE}", "NA"]
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "\ufeff", "\N{CANOE}", "NA"]
     cells = [["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(2)] for _ in range(2000)]
     source = export(spark, "a b", *cells, (None, None))
     written = extract_tables({"notes": source}, str(tmp_path))["notes"].read(spark)
@@ -94,8 +94,8 @@ def test_landing_copies_each_file_once_and_leaves_the_sources(spark, tmp_path, c
         "document/100% é.pdf": b"\x00\xff",
     }
     assert folder_contents(staging) == STAGED
-    manifest = read_manifest(spark, str(landing))
-    assert tuples(manifest.dropna(subset=["run_id", "ingested_at"]), "run_no", "row_count") == [(2, None), (2, None), (2, 2)]
+    manifest = read_manifest(spark, str(landing)).dropna(subset=["run_id", "ingested_at"])
+    assert tuples(manifest, "run_no", "row_count") == [(2, None), (2, None), (2, 2)]
 
 
 def test_an_unreadable_manifest_is_started_afresh(spark, tmp_path):
@@ -115,7 +115,8 @@ def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
 
 def test_draining_loses_no_byte_and_a_second_drain_changes_nothing(spark, tmp_path, caplog):
     staying = {"a/_manifest.json": b"m", "notes.txt": b"n"}
-    landing = lay_out(spark, tmp_path / "landing", {"a/t_202401010000.csv": b"1", "b/t.CSV": b"2", "e.pdf": b"", **staying})
+    moving = {"a/t_202401010000.csv": b"1", "b/t.CSV": b"2", "e.pdf": b""}
+    landing = lay_out(spark, tmp_path / "landing", moving | staying)
     target = str(tmp_path / "bronze")
     counts = bronze.drain_landing(spark, landing, target).metrics
     assert (counts["csv"], counts["json"], counts["pdf"], counts["replaced"]) == (1, 0, 1, 1)

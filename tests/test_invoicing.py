@@ -20,7 +20,8 @@ HEADER_COLUMNS = (
 
 @pytest.fixture
 def raw(spark):
-    order = ("7", "False", "42", "AC-42", "PO-1", "03/17/2024", "2024-04-01", None, "1,800", "1", "2", "1803", "1", "2", "3", "4")
+    dates, totals = ("03/17/2024", "2024-04-01", None), ("1,800", "1", "2", "1803")
+    order = ("7", "False", "42", "AC-42", "PO-1", *dates, *totals, "1", "2", "3", "4")
     files = {
         "exports/shipmethod/a.csv": b"id,name\n2,Ferry",
         "exports/person/a.csv": b"id,firstname,lastname\n3,Ada,Reed",
@@ -28,7 +29,9 @@ def raw(spark):
     }
     return {
         "salesorderheader": export(spark, HEADER_COLUMNS, order, ("8", "TRUE", *order[2:])),
-        "salesorderdetail": export(spark, "salesorderid productid orderqty unitprice unitpricediscount", ("7", "1", "2", "tbd", "0.1")),
+        "salesorderdetail": export(
+            spark, "salesorderid productid orderqty unitprice unitpricediscount", ("7", "1", "2", "tbd", "0.1")
+        ),
         "product": export(
             spark,
             "productid name productnumber listprice finishedgoodsflag productsubcategoryid",
@@ -55,7 +58,8 @@ def test_a_printed_page_parses_back_to_its_order(raw):
     assert tuples(invoice_headers(pages)) == [
         ("printed.pdf", 1, 7, "PO-1", *dates, "Ferry", "Fens", "Ada Reed", *totals, False, 42, "AC-42", 1)
     ]
-    assert tuples(invoice_lines(pages)) == [("printed.pdf", 1, 7, 1, "Long Oar, XL", "LO-1", 2, 1000, Decimal("0.1"), 1800)]
+    item = ("Long Oar, XL", "LO-1", 2, 1000, Decimal("0.1"), 1800)
+    assert tuples(invoice_lines(pages)) == [("printed.pdf", 1, 7, 1, *item)]
 
 
 def test_every_page_holds_its_item_rows_in_order(spark, data_dir):
@@ -64,7 +68,8 @@ def test_every_page_holds_its_item_rows_in_order(spark, data_dir):
         expected[row_no] = f"{expected.get(row_no, '')}\n{printed}"
     pages = dict(tuples(queries.invoice_page_text(spark, data_dir), "row_no", "text"))
     assert expected.keys() < pages.keys()
-    assert all(f"{printing.TABLE_HEADING}{expected.get(row_no, '')}\nSubtotal" in text for row_no, text in pages.items())
+    for row_no, text in pages.items():
+        assert f"{printing.TABLE_HEADING}{expected.get(row_no, '')}\nSubtotal" in text
 
 
 def test_the_flag_chooses_the_orders_and_must_choose_some(spark, raw, tmp_path):

@@ -67,7 +67,8 @@ def test_jobs_name_a_missing_input_and_write_nothing(spark, data_dir, lake):
 
 def test_a_second_run_replaces_the_table_and_reports_its_labels(spark, lake):
     silver_jobs.build_tweets({"tweets": records(spark, TWEET_SCHEMA, [tweet("old")])}, lake.silver)
-    tweets = [tweet(label, record_no=n, meta={"sentiment": label}) for n, label in enumerate(["positive", "NEGATIVE", "odd"])]
+    labels = ["positive", "NEGATIVE", "odd"]
+    tweets = [tweet(label, record_no=number, meta={"sentiment": label}) for number, label in enumerate(labels)]
     report = silver_jobs.build_tweets({"tweets": records(spark, TWEET_SCHEMA, tweets)}, lake.silver)
     assert report == {"sentiment": {"rows": 3, "positive": 1, "neutral": 0, "negative": 1}}
     assert lake.silver["sentiment"].count() == 3
@@ -97,7 +98,8 @@ def test_windows_touch_the_data_only_for_open_bounds():
     week = WindowRequest("last7", date(2024, 3, 1)).resolve(no_data)
     assert (week.start, week.label) == (date(2024, 2, 24), "last7@2024-03-01")
     assert BatchWindow.from_json(week.to_json()) == week
-    custom = WindowRequest("custom", end=date(2024, 2, 1)).resolve(lambda: SalesPeriod(date(2024, 1, 1), date(2025, 1, 1)))
+    period = SalesPeriod(date(2024, 1, 1), date(2025, 1, 1))
+    custom = WindowRequest("custom", end=date(2024, 2, 1)).resolve(lambda: period)
     assert custom.label == "custom:2024-01-01..2024-02-01"
     for wrong in ({"preset": "last9"}, {"preset": "today", "start": date(2024, 1, 1)}):
         with pytest.raises(ValueError):
@@ -131,7 +133,8 @@ def test_the_published_model_passes_every_check_and_is_described(spark, built):
     assert tuples(key_checks(model).groupBy("passed").count()) == [(True, 41)]
     description = json.loads(Path(model.root, "schema.json").read_text())
     assert all([column["name"] for column in description[name]["columns"]] == model[name].columns for name in MODEL)
-    assert {"column": "context_key", "references": "dim_tweet_context(context_key)"} in description["fact_sentiment"]["foreign_keys"]
+    references = description["fact_sentiment"]["foreign_keys"]
+    assert {"column": "context_key", "references": "dim_tweet_context(context_key)"} in references
     database = Database(spark, "jdbc:derby:memory:definitions;create=true")
     with database.transaction() as transaction:
         for statement in Path(model.root, "create_tables.sql").read_text().split(";")[:-1]:

@@ -87,7 +87,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chain = rng.sample(range(-150, 150), 300)
     edges = [*zip(chain, chain[1:]), *[(1500, spoke) for spoke in range(1000, 1200)], (7777, 7777)]
     edges += [(rng.randint(2000, 2200), rng.randint(2000, 2200)) for _ in range(110)]
-    assert tuples(connected_components(literal_table(spark, edges, "a bigint, b bigint"))) == brute_force_components(edges)
+    components = connected_components(literal_table(spark, edges, "a bigint, b bigint"))
+    assert tuples(components) == brute_force_components(edges)
 
 
 def test_components_of_no_edges(spark):

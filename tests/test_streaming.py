@@ -33,7 +33,8 @@ LATE_TWEETS = [
 
 @pytest.fixture
 def products(spark):
-    return literal_table(spark, [(7, "ZZ-1", "Oar", 1)], "productid bigint, productnumber string, name string, row_no bigint")
+    schema = "productid bigint, productnumber string, name string, row_no bigint"
+    return literal_table(spark, [(7, "ZZ-1", "Oar", 1)], schema)
 
 
 def run_over_tweets(spark, make_load, inbox):
@@ -62,7 +63,8 @@ def test_bronze_keeps_every_version_of_a_watched_folder_once(spark, tmp_path):
 
 def test_sentiment_load_keeps_first_records_and_sets_idless_ones_aside(spark, tmp_path):
     dim_product = literal_table(spark, [(3, "Oar")], "product_key bigint, product_name string")
-    load = run_over_tweets(spark, lambda: SentimentLoad(spark, str(tmp_path / "fact"), dim_product), str(tmp_path / "in"))
+    root = str(tmp_path / "fact")
+    load = run_over_tweets(spark, lambda: SentimentLoad(spark, root, dim_product), str(tmp_path / "in"))
     assert tuples(load.facts(), "tweet_id", "source_file", "date_key", "product_key", "engagement_total") == [
         ("a", "1.json", 20240301, 3, 1),
         ("b", "2.json", 20240301, -1, 2),

@@ -38,7 +38,7 @@ def stock_model(spark, *product_ids, stock_keys=None, whole=False):
 
 
 def stock_by_product_id(tables):
-    return tuples(tables["fact_inventory"].join(tables["dim_product"].drop("batch_id"), "product_key"), "inv_bk", "product_id")
+    return tuples(tables["fact_inventory"].join(tables["dim_product"], "product_key"), "inv_bk", "product_id")
 
 
 @pytest.fixture
@@ -62,7 +62,8 @@ def test_stored_fact_rows_have_their_first_batch_and_a_unique_key(spark, data_di
 def test_new_members_that_sort_first_shift_no_stored_key(spark, warehouse):
     warehouse.load(stock_model(spark, 20, 30, None), WINDOW)
     first_batch = folder_contents(warehouse.tables.root)
-    report = warehouse.load(stock_model(spark, 5, 10, 30, None, stock_keys=["5", "10", "30 again", "None again"]), WINDOW)
+    grown = stock_model(spark, 5, 10, 30, None, stock_keys=["5", "10", "30 again", "None again"])
+    report = warehouse.load(grown, WINDOW)
     assert report.rows_added == {"dim_product": 2, "fact_inventory": 4}
     stored = warehouse.read()
     assert tuples(stored["dim_product"], "product_key", "product_id", "color") == [
@@ -127,7 +128,12 @@ def test_a_stable_dimension_never_updates_a_member(spark, tmp_path):
     authors = StableDimension(spark, str(tmp_path), "dim_author")
     loads = [offer(), offer((1, "m", False)), *[offer((1, "", True), (2, "a", True), (3, "m", True))] * 2]
     assert [authors.load(offered) for offered in loads] == [1, 1, 2, 0]
-    assert tuples(authors.members()) == [(-1, "Unknown", False, 1), (1, "m", False, 2), (2, "", True, 3), (3, "a", True, 3)]
+    assert tuples(authors.members()) == [
+        (-1, "Unknown", False, 1),
+        (1, "m", False, 2),
+        (2, "", True, 3),
+        (3, "a", True, 3),
+    ]
 
 
 def test_history_is_the_same_in_any_order_of_loads(spark, tmp_path, as_if_large):

@@ -120,7 +120,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report on the warehouse, or write all of it as Parquet."""
-    tables = Database(spark, args.warehouse) if _is_database(args.warehouse) else Warehouse(spark, args.warehouse).read()
+    location = args.warehouse
+    tables = Database(spark, location) if _is_database(location) else Warehouse(spark, location).read()
     report = REPORTS[args.name](tables)
     if args.output:
         report.write.parquet(args.output)

@@ -22,6 +22,9 @@ EMOJI_RANGES = (
     r"\x{2300}-\x{23FF}\x{FE00}-\x{FE0F}\x{2B00}-\x{2BFF}"
 )
 
+# One wide range rules out ordinary letters before the seven exact ones are tried.
+_EMOJI = rf"[\x{{2190}}-\x{{1FAFF}}&&[{EMOJI_RANGES}]]"
+
 
 def strip(text: Column | str) -> Column:
     """Trim Unicode white space; Spark's ``trim`` only knows the plain space."""
@@ -82,9 +85,9 @@ def clean_text(text: Column | str) -> Column:
     a link must not swallow the link's scheme.
     """
     cleaned = or_empty(text)
-    for noise in (LINK, MENTION, f"[{EMOJI_RANGES}#]+"):
+    for noise in (LINK, MENTION, _EMOJI):
         cleaned = F.regexp_replace(cleaned, noise, "")
-    return F.trim(F.regexp_replace(cleaned, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.replace(cleaned, F.lit("#")), r"(?U)\s+", " "))
 
 
 def mentions(text: Column | str) -> Column:

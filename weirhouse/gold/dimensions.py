@@ -105,9 +105,11 @@ def dim_location(silver: Tables) -> DataFrame:
 
 
 def dim_source(silver: Tables) -> DataFrame:
-    """The ways in which sales lines have reached the lake."""
-    members = silver["sales"].select("source_type").where(F.col("source_type") != UNKNOWN).distinct()
-    return _numbered("dim_source", members, source_type=UNKNOWN)
+    """The ways in which sales lines have reached the lake; there is at most one for each channel."""
+    sales = silver["sales"]
+    occurring = sorted(sales.agg(F.collect_set("source_type")).first()[0])
+    members = [(UNKNOWN_KEY, UNKNOWN), *enumerate(occurring, start=1)]
+    return literal_table(sales.sparkSession, members, DIMENSIONS["dim_source"].schema)
 
 
 def dim_author(silver: Tables) -> DataFrame:

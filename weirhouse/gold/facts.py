@@ -1,6 +1,6 @@
 """The three facts: silver rows with their descriptions replaced by dimension keys.
 
-A fact carries the keys of the dimensions that it is handed and those that need no lookup, so a
+A fact carries whatever follows from the silver columns and the dimensions that it is handed, so a
 report by product pays for no customer or author join. A row without a member gets the key -1;
 finding keys never drops or multiplies rows.
 """
@@ -22,17 +22,14 @@ MISSING_ID = "<NA>"
 
 def fact_sales(sales: DataFrame, dimensions: Tables) -> DataFrame:
     """One row per sales line. A line belongs to its customer's territory, not to the order's."""
-    lines = sales.withColumns(
-        {
-            "date_key": date_key("order_date"),
-            "channel_key": translate_label("channel", CHANNEL_KEYS).cast("bigint"),
-            "sales_order_id": F.col("salesorderid"),
-            "sales_count": F.lit(1).cast("bigint"),
-        }
+    lines = sales.withColumnRenamed("salesorderid", "sales_order_id").withColumns(
+        {"date_key": date_key("order_date"), "sales_count": F.lit(1).cast("bigint")}
     )
+    if "channel" in sales.columns:
+        lines = lines.withColumn("channel_key", translate_label("channel", CHANNEL_KEYS).cast("bigint"))
     if "dim_customer" in dimensions:
-        customers = _with_keys(_members("dim_customer", dimensions), dimensions, "dim_territory")
-        lines = lookup(lines, customers, "customer_id")
+        lines = lookup(lines, _members("dim_customer", dimensions), "customer_id")
+        lines = _with_keys(lines, dimensions, "dim_territory")
     return _finish("fact_sales", _with_keys(lines, dimensions, "dim_product", "dim_source"))
 
 
@@ -98,6 +95,6 @@ def _with_keys(rows: DataFrame, dimensions: Tables, *names: str) -> DataFrame:
 def _finish(name: str, rows: DataFrame, *carried: str) -> DataFrame:
     """Keep the declared columns, natural key first. An unknown channel stays null, for the model to refuse."""
     spec, present = FACTS[name], set(rows.columns)
-    columns = [column for column in spec.attributes if column in present and column not in spec.natural_key]
+    columns = [column for column in dict.fromkeys([*spec.natural_key, *spec.attributes]) if column in present]
     may_be_unknown = [column for column in spec.foreign_keys if column in present and column != "channel_key"]
-    return rows.select(*spec.natural_key, *columns, *carried).fillna(UNKNOWN_KEY, may_be_unknown)
+    return rows.select(*columns, *carried).fillna(UNKNOWN_KEY, may_be_unknown)

@@ -10,6 +10,7 @@ from weirhouse.gold.dimensions import build_dimension
 from weirhouse.gold.window import BatchWindow, WindowRequest, sales_period
 from weirhouse.model.schema import DIMENSIONS
 from weirhouse.session import concurrently
+from weirhouse.silver.tweets import RECORD_KEY
 from weirhouse.silver.view import silver_tables
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import DerivedTables, Tables
@@ -29,17 +30,19 @@ FACT_SOURCES = {
     "fact_sentiment": FactSource("sentiment", "event_date", facts.fact_sentiment),
 }
 
-# The costly silver tables: which gold tables read them, and the columns that none of those needs.
+# The silver tables that are costly to derive: the gold tables that read them, and the columns they read.
 _READERS = {
     "sales": {"dim_date", "dim_source", "fact_sales", "fact_sentiment"},
     "sentiment": {"dim_date", "dim_author", "dim_tweet_context", "fact_sentiment"},
 }
-_UNREAD_COLUMNS = {
-    "sales": ("salesorderdetailid", "ship_date", "product_number", "product_name", "truncated_flag"),
-    "sentiment": (
-        "created_at", "user_name", "aspect", "category", "subcategory", "product_bias", "is_spike", "text", "clean_text",
-    ),
-}
+_SALES_COLUMNS = (
+    "sales_line_id", "salesorderid", "order_date", "customer_id", "product_id", "order_qty", "unit_price",
+    "unit_price_discount", "line_total", "channel", "source_type",
+)
+_TWEET_COLUMNS = (
+    "tweet_id", "event_date", "lang", "source", "screen_name", "verified", "followers_count", "favorite_count",
+    "retweet_count", "engagement_total", "sentiment", "sentiment_score", "aspect_en", "product_name", *RECORD_KEY,
+)
 
 
 def resolve_window(request: WindowRequest, silver: Tables) -> BatchWindow:
@@ -58,30 +61,38 @@ def rows_in_window(fact: str, silver: Tables, window: BatchWindow | None) -> Dat
 
 
 def derive_gold(silver: Tables, names: Sequence[str], window: BatchWindow | None = None) -> dict[str, DataFrame]:
-    """The named gold tables. The facts among them are keyed to the dimensions among them."""
-    dimensions = DerivedTables(
-        [name for name in names if name in DIMENSIONS], lambda name: build_dimension(name, silver)
-    )
+    """The named gold tables. The facts among them are keyed to the dimensions among them.
+
+    A calendar made from the same silver holds every day of every fact, so no fact has to consult it.
+    """
+    looked_up = [name for name in names if name in DIMENSIONS and name != "dim_date"]
+    dimensions = DerivedTables(looked_up, lambda name: build_dimension(name, silver))
 
     def build(name: str) -> DataFrame:
-        if name in dimensions:
-            return dimensions[name]
-        return FACT_SOURCES[name].build(rows_in_window(name, silver, window), dimensions)
+        if name in FACT_SOURCES:
+            return FACT_SOURCES[name].build(rows_in_window(name, silver, window), dimensions)
+        return dimensions[name] if name in dimensions else build_dimension(name, silver)
 
     return concurrently(build, names)
 
 
-def staged_for(names: Sequence[str], silver: Tables) -> Tables:
-    """A silver view in which a table that several of the named gold tables read is computed only once."""
+def staged_for(names: Sequence[str], silver: Tables, sales_columns: Sequence[str] = _SALES_COLUMNS) -> Tables:
+    """A silver view in which a table that several of the named gold tables read is computed only once.
+
+    Spark cannot prune columns across a stored table, so a caller that needs few can name them.
+    """
+    columns = {"sales": sales_columns, "sentiment": _TWEET_COLUMNS}
 
     def build(name: str) -> DataFrame:
         if len(_READERS.get(name, set()).intersection(names)) > 1:
-            return stage(silver[name].drop(*_UNREAD_COLUMNS[name])).table
+            return stage(silver[name].select(*columns[name])).table
         return silver[name]
 
     return DerivedTables(silver, build)
 
 
-def gold_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def gold_tables(
+    spark: SparkSession, data_dir: str, *names: str, sales_columns: Sequence[str] = _SALES_COLUMNS
+) -> dict[str, DataFrame]:
     """The named gold tables over the whole sales period, from a folder of raw tables."""
-    return derive_gold(staged_for(names, silver_tables(spark, data_dir)), names)
+    return derive_gold(staged_for(names, silver_tables(spark, data_dir), sales_columns), names)

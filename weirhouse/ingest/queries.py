@@ -51,7 +51,7 @@ def split_orders_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw orders and their lines into online and offline CSV; list the rows as read back."""
     written = split_by_channel(raw_tables(spark, data_dir), scratch_folder(spark, "channels"))
     return stack(
-        labelled(rows.select("channel", "row_no", F.coalesce("salesorderid", F.lit("")).alias("salesorderid")), table_name=name)
+        labelled(rows.select("channel", "row_no", "salesorderid").fillna(""), table_name=name)
         for name, (rows, _) in written.items()
     )
 

@@ -28,11 +28,9 @@ def invoiced_orders(raw: Tables, *columns: str, flag: str = OFFLINE_FLAG) -> Dat
     return trimmed(headers.where(fold("onlineorderflag") == flag.strip().lower()), *columns)
 
 
-def ordered_lines(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
-    """The still unpriced detail rows of the invoiced orders."""
-    details = trimmed(raw["salesorderdetail"], "salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
-    orders = invoiced_orders(raw, "salesorderid", flag=flag).select("salesorderid").distinct()
-    return lookup(details, orders, "salesorderid", how="left_semi")
+def detail_rows(raw: Tables) -> DataFrame:
+    """The still unpriced order lines, repeats included."""
+    return trimmed(raw["salesorderdetail"], "salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
 
 
 def priced(lines: DataFrame, raw: Tables) -> DataFrame:
@@ -73,10 +71,12 @@ def assemble_invoices(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     that, ``invoice_heads`` and ``priced`` give the same content as two flat tables.
     """
     numbered = F.struct("row_no", F.struct(*LINE_FIELDS).alias("line"))
-    lines = priced(ordered_lines(raw, flag), raw)
-    per_order = lines.groupBy("salesorderid").agg(F.sort_array(F.collect_list(numbered))["line"].alias("lines"))
     heads = invoice_heads(raw, flag)
-    return lookup(heads, per_order, "salesorderid").select(*heads.columns, F.coalesce("lines", F.array()).alias("lines"))
+    invoiced = lookup(detail_rows(raw), heads.select("salesorderid").distinct(), "salesorderid", how="left_semi")
+    lines = priced(invoiced, raw)
+    per_order = lines.groupBy("salesorderid").agg(F.sort_array(F.collect_list(numbered))["line"].alias("lines"))
+    invoices = lookup(heads, per_order, "salesorderid")
+    return invoices.select(*heads.columns, F.coalesce("lines", F.array()).alias("lines"))
 
 
 def write_invoices(raw: Tables, target: Layer, flag: str = OFFLINE_FLAG) -> JobReport:

@@ -75,5 +75,6 @@ def bill_to(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
 
 def _names(files: DataFrame, table: str, name: Column) -> DataFrame:
     """``id`` and ``name`` from the latest record of each party."""
-    records = repaired_records(files, table).select(*_RECORD, first_filled(PARTY_ID_HEADERS).alias("id"), name.alias("name"))
+    fields = [first_filled(PARTY_ID_HEADERS).alias("id"), name.alias("name")]
+    records = repaired_records(files, table).select(*_RECORD, *fields)
     return last_per_key(with_integers(records, "id"), ["id"], _RECORD).select("id", "name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.money import print_discount, print_money
 from weirhouse.functions.text import join_filled, null_if_empty, or_empty
-from weirhouse.invoicing.assemble import OFFLINE_FLAG, invoice_heads, invoiced_orders, ordered_lines, priced
+from weirhouse.invoicing.assemble import OFFLINE_FLAG, detail_rows, invoice_heads, invoiced_orders, priced
 from weirhouse.invoicing.parties import bill_to
 from weirhouse.operators.dedupe import top_per_key
 from weirhouse.operators.joins import lookup
@@ -27,7 +27,9 @@ def print_lines(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
 
     Only the lines that fit are shuffled and priced, so an order of any length costs a page's worth.
     """
-    first_lines = top_per_key(ordered_lines(raw, flag), ["salesorderid"], ["row_no"], LINES_PER_PAGE + 1, "line_no")
+    first_lines = top_per_key(detail_rows(raw), ["salesorderid"], ["row_no"], LINES_PER_PAGE + 1, "line_no")
+    invoices = invoiced_orders(raw, "salesorderid", flag=flag)
+    lines = priced(lookup(invoices, first_lines.drop("row_no"), "salesorderid", how="inner"), raw)
     shortened = F.concat(F.left("name", F.lit(NAME_WIDTH - 1)), F.lit("\N{HORIZONTAL ELLIPSIS}"))
     item = F.concat_ws(
         " ",
@@ -38,13 +40,8 @@ def print_lines(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
         print_discount(F.col("discount")),
         or_empty(print_money(F.col("line_total"))),
     )
-    rows = priced(first_lines, raw).select(
-        "salesorderid",
-        F.col("line_no").cast("bigint"),
-        F.when(F.col("line_no") > LINES_PER_PAGE, TRUNCATION_ROW).otherwise(item).alias("printed"),
-    )
-    invoices = invoiced_orders(raw, "salesorderid", flag=flag)
-    return lookup(invoices, rows, "salesorderid", how="inner").select("row_no", "line_no", "printed")
+    printed = F.when(F.col("line_no") > LINES_PER_PAGE, TRUNCATION_ROW).otherwise(item)
+    return lines.select("row_no", F.col("line_no").cast("bigint"), printed.alias("printed"))
 
 
 def print_pages(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:

@@ -19,11 +19,19 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), list(key), how)
 
 
+def lookup_if_read(rows: DataFrame, grouped: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in the result of a ``groupBy(key)``, which Spark drops if none of its columns is read.
+
+    The optimizer has to see that the key is unique, so here a rebalance gives the table its own shuffle.
+    """
+    return rows.join(grouped.hint("rebalance"), key, "left")
+
+
 def unseen(offered: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """The offered rows whose key is not stored yet.
 
     An anti join can only broadcast the stored side, which grows without end. Narrowing that side to
     the offered keys first means that a small batch scans the stored keys but never shuffles them.
     """
-    seen = stored.select(*key).join(offered.select(*key), list(key), "left_semi")
+    seen = stored.select(*key).join(offered.select(*key).distinct(), list(key), "left_semi")
     return lookup(offered, seen, *key, how="left_anti")

@@ -45,19 +45,18 @@ def duplicate_keys(raw: Tables) -> DataFrame:
 def unreadable_cells(raw: Tables) -> DataFrame:
     """The cells that hold something but read as null, so that typing loses their value."""
 
-    def rejected(export: Export, rows: DataFrame) -> DataFrame:
-        findings = [
-            F.when(
-                CELL_RULES[rule](name).isNull() & (F.trim(as_text(name)) != ""),
-                F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("expected"), F.col(name).alias("raw_value")),
-            )
-            for name, rule in export.columns.items()
-            if rule in _LOSSY_RULES
-        ]
-        cells = export_cells(rows, export).select("row_no", F.explode(F.array(*findings)).alias("finding"))
-        return cells.where(F.col("finding").isNotNull()).select("row_no", "finding.*")
-
-    return _for_each_export(raw, rejected)
+    def typed_cells(export: Export, rows: DataFrame) -> DataFrame:
+        rules = {name: rule for name, rule in export.columns.items() if rule in _LOSSY_RULES}
+        cells = export_cells(rows, export).select("row_no", F.posexplode(F.array(*rules)).alias("place", "raw_value"))
+        return cells.select(
+            "row_no",
+            F.get(F.lit(list(rules)), "place").alias("column_name"),
+            F.get(F.lit(list(rules.values())), "place").alias("expected"),
+            "raw_value",
+        )
+
+    reads_as_null = [F.when(F.col("expected") == rule, CELL_RULES[rule]("raw_value").isNull()) for rule in _LOSSY_RULES]
+    return _for_each_export(raw, typed_cells).where(F.coalesce(*reads_as_null) & (F.trim(as_text("raw_value")) != ""))
 
 
 def column_profile(raw: Tables) -> DataFrame:

@@ -15,9 +15,8 @@ def identity_groups(products: DataFrame) -> DataFrame:
     Every product is linked only to the lowest one with its number or name. That connects the same
     groups as linking all pairs, with two links per product at most.
     """
-    labels = F.array("productnumber", match_name("name"))
-    identified = products.where(F.col("productid").isNotNull()).select(F.col("productid").alias("node"), labels.alias("labels"))
-    identified = stage(identified).table
+    labels = F.array("productnumber", match_name("name")).alias("labels")
+    identified = stage(products.select(F.col("productid").alias("node"), labels).dropna()).table
     bearers = identified.select("node", F.posexplode("labels").alias("kind", "label")).dropna()
     lowest = bearers.groupBy("kind", "label").agg(F.min("node").alias("lowest"))
     joined = connected_components(lookup(bearers, lowest, "kind", "label").select("node", "lowest"))

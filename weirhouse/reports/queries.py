@@ -1,38 +1,48 @@
 """The reports, run on a folder of raw tables. Each derives only the gold tables that it reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.gold.view import derive_gold, gold_tables
 from weirhouse.gold.window import ALL_DAYS
 from weirhouse.reports import cross_fact, revenue, sentiment, stock, trends
 from weirhouse.silver.view import silver_tables
+from weirhouse.sources.tables import Tables
+
 
-_SALES_AND_TWEETS = ("fact_sales", "fact_sentiment", "dim_product")
+def _sales_and_tweets(
+    spark: SparkSession, data_dir: str, *more_tables: str, sales_columns: Sequence[str] = ("line_total", "order_qty")
+) -> Tables:
+    """Both facts by day and product. The sales also set the period for tweets, so they are computed once."""
+    names = ("fact_sales", "fact_sentiment", "dim_product", *more_tables)
+    return gold_tables(spark, data_dir, *names, sales_columns=["order_date", "product_id", *sales_columns])
 
 
 def revenue_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue beside mean tweet sentiment and tweet count, per product category."""
-    return cross_fact.revenue_vs_sentiment(gold_tables(spark, data_dir, *_SALES_AND_TWEETS))
+    return cross_fact.revenue_vs_sentiment(_sales_and_tweets(spark, data_dir))
 
 
 def category_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories sorted into champions, at risk, niche and weak."""
-    return cross_fact.category_quadrants(gold_tables(spark, data_dir, *_SALES_AND_TWEETS))
+    return cross_fact.category_quadrants(_sales_and_tweets(spark, data_dir))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, sentiment and stock of every product."""
-    return cross_fact.product_scorecard(gold_tables(spark, data_dir, *_SALES_AND_TWEETS, "fact_inventory"))
+    return cross_fact.product_scorecard(_sales_and_tweets(spark, data_dir, "fact_inventory"))
 
 
 def category_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers and tweeting authors per category, by year and overall."""
-    return cross_fact.category_reach(gold_tables(spark, data_dir, *_SALES_AND_TWEETS, "dim_customer", "dim_author"))
+    gold = _sales_and_tweets(spark, data_dir, "dim_customer", "dim_author", sales_columns=["customer_id"])
+    return cross_fact.category_reach(gold)
 
 
 def daily_revenue_and_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and sentiment per category and day, with trailing figures."""
-    return trends.daily_revenue_and_sentiment(gold_tables(spark, data_dir, *_SALES_AND_TWEETS))
+    return trends.daily_revenue_and_sentiment(_sales_and_tweets(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

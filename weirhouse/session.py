@@ -16,6 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cells and pages are parsed after a shuffle, where few bytes already mean much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A build compiles several hundred small stages, and every batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of each column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 16
@@ -40,3 +47,8 @@ def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dic
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def run_all(steps: Mapping[Item, Callable[[], Result]]) -> dict[Item, Result]:
+    """Run unlike steps ``concurrently``."""
+    return concurrently(lambda name: steps[name](), steps)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import lookup, lookup_if_read
 from weirhouse.silver.invoices import PAGE_KEY
 from weirhouse.sources.tables import Tables
 
@@ -24,7 +24,8 @@ def online_lines(headers: DataFrame, order_lines: DataFrame, products: DataFrame
     """The lines of online orders, with dates and customer from the header."""
     orders = headers.where("onlineorderflag").select("salesorderid", "orderdate", "shipdate", "customerid")
     sold = lookup(order_lines, orders, "salesorderid", how="inner")
-    return lookup(sold, products.select("productid", "productnumber", "name"), "productid").select(
+    described = products.groupBy("productid").agg(*[F.first(name).alias(name) for name in ("productnumber", "name")])
+    return lookup_if_read(sold, described, "productid").select(
         F.col("salesorderdetailid").cast("string").alias("sales_line_id"),
         "salesorderid",
         "salesorderdetailid",
@@ -52,7 +53,7 @@ def offline_lines(invoice_items: DataFrame, products: DataFrame) -> DataFrame:
     product_ids = products.groupBy(F.col("productnumber").alias("product_number")).agg(
         F.min_by("productid", "row_no").alias("product_id")
     )
-    return lookup(invoice_items, product_ids, "product_number").select(
+    return lookup_if_read(invoice_items, product_ids, "product_number").select(
         F.concat_ws("-", "salesorderid", "line_no").alias("sales_line_id"),
         "salesorderid",
         F.lit(None).cast("bigint").alias("salesorderdetailid"),

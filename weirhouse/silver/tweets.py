@@ -31,12 +31,11 @@ def distinct_records(tweets: DataFrame) -> DataFrame:
 def clean_tweets(tweets: DataFrame) -> DataFrame:
     """One flat row per tweet id, from the first record collected; tweets without an id share the id ''.
 
-    Everything is derived after the repeats are gone, so a reader of a few columns pays for no others.
+    The time is parsed before the repeats are dropped: Spark would otherwise copy its parsing into
+    every date filter that follows.
     """
     kept = first_per_key(_flatten(tweets), ["tweet_id"], RECORD_KEY)
-    labelled = kept.withColumns(
-        {"created_at": as_instant(F.col("created_at")), "sentiment": fold("sentiment"), "aspect": fold("aspect")}
-    )
+    labelled = kept.withColumns({"sentiment": fold("sentiment"), "aspect": fold("aspect")})
     return labelled.select(
         "tweet_id",
         "created_at",
@@ -72,7 +71,7 @@ def _flatten(tweets: DataFrame) -> DataFrame:
     return tweets.select(
         *RECORD_KEY,
         or_empty("id_str").alias("tweet_id"),
-        "created_at",
+        as_instant(F.col("created_at")).alias("created_at"),
         "text",
         "lang",
         "source",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.text import decode_utf8, fold, null_if_empty, or_empty, strip
+from weirhouse.functions.text import decode_utf8, fold, or_empty, strip, tidy
 
 # With these options quotes, backslashes, line breaks and outer white space survive a round trip.
 _DIALECT = {
@@ -62,8 +62,11 @@ def csv_headers(files: DataFrame) -> DataFrame:
 
 
 def csv_cells(records: DataFrame) -> DataFrame:
-    """One row per cell, with each record padded by '' or cut to the width of its header."""
-    cells = records.select("path", "record_no", "cells", F.posexplode("header").alias("index", "column_name"))
+    """One row per cell, with each record padded by '' or cut to the width of its header.
+
+    A header is never empty. The outer explode keeps Spark from parsing each file again to check that.
+    """
+    cells = records.select("path", "record_no", "cells", F.posexplode_outer("header").alias("index", "column_name"))
     return cells.select(
         "path",
         "record_no",
@@ -73,15 +76,20 @@ def csv_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def cell_named(*names: str) -> Column:
-    """A record's cell in the first of these columns that its file has; null if there is none."""
+def cell_named(name: str) -> Column:
+    """A record's cell in the column of this name; null if its file or the record lacks it."""
+    return F.get("cells", F.array_position("header", name).cast("int") - 1)
+
+
+def first_present(names: Sequence[str]) -> Column:
+    """A record's cell in the first of these columns that its file has, filled or not."""
     places = F.array_remove(F.array(*[F.array_position("header", name) for name in names]), 0)
     return F.try_element_at("cells", F.get(places, 0).cast("int"))
 
 
 def first_filled(names: Sequence[str]) -> Column:
     """A record's first non-blank cell among these columns, trimmed; '' if there is none."""
-    return F.coalesce(*[null_if_empty(strip(cell_named(name))) for name in names], F.lit(""))
+    return or_empty(F.get(F.array_remove(F.array(*[tidy(cell_named(name)) for name in names]), ""), 0))
 
 
 def _tables(files: DataFrame, repair: bool) -> DataFrame:

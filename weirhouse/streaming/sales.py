@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup, unseen
+from weirhouse.operators.profile import labelled
 from weirhouse.silver.exports import EXPORTS, clean_export, export_cells
 from weirhouse.silver.invoices import PAGE_KEY, invoice_pages, last_issued, parse_items
 from weirhouse.silver.sales import offline_lines, online_lines
@@ -21,6 +22,11 @@ _LINE_SCHEMA = (
 _PAGE_SCHEMA = "source_file string, source_page bigint"
 
 
+def _of_orders_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the orders that a batch mentions; for a small batch that is a scan without a shuffle."""
+    return lookup(stored, batch.select("salesorderid").distinct(), "salesorderid", how="left_semi")
+
+
 class InvoiceSales(StreamingLoad):
     """Offline sales lines from invoice pages that arrive in any order; an order's last page replaces the others.
 
@@ -40,7 +46,7 @@ class InvoiceSales(StreamingLoad):
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         arrived, page = invoice_pages(batch), F.struct(*PAGE_KEY)
-        earlier = change.base["accepted_pages"].join(arrived, "salesorderid", "left_semi")
+        earlier = _of_orders_in(arrived, change.base["accepted_pages"])
         standing = last_issued(earlier).select("salesorderid", page.alias("standing"))
         compared = last_issued(arrived).join(standing, "salesorderid", "left")
         accepted = stage(compared.where(F.isnull("standing") | (page > F.col("standing")))).table
@@ -92,7 +98,7 @@ class OnlineSales(StreamingLoad):
     def combine(headers: DataFrame, order_lines: DataFrame) -> DataFrame:
         """The two raw streams as the one that ``start`` takes; each keeps its own progress and speed."""
         sides = {"salesorderheader": headers, "salesorderdetail": order_lines}
-        return stack(export_cells(rows, EXPORTS[name]).withColumn("export", F.lit(name)) for name, rows in sides.items())
+        return stack(labelled(export_cells(rows, EXPORTS[name]), export=name) for name, rows in sides.items())
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         """A pair is delivered by the batch that brings its later half, which happens exactly once."""
@@ -105,8 +111,8 @@ class OnlineSales(StreamingLoad):
 
         new = change.append_all(**{name: first_seen(name) for name in ("salesorderheader", "salesorderdetail")})
         new_headers, new_lines = new["salesorderheader"].table, new["salesorderdetail"].table
-        awaited = change.base["salesorderheader"].join(new_lines, "salesorderid", "left_semi")
-        waiting = lookup(change.base["salesorderdetail"], new_headers, "salesorderid", how="left_semi")
+        awaited = _of_orders_in(new_lines, change.base["salesorderheader"])
+        waiting = _of_orders_in(new_headers, change.base["salesorderdetail"])
         change.append("lines", online_lines(stack([new_headers, awaited]), stack([new_lines, waiting]), self._products))
 
     def lines(self) -> DataFrame:

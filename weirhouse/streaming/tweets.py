@@ -13,6 +13,7 @@ from weirhouse.sources.raw import TWEET_SCHEMA
 from weirhouse.streaming.sink import StreamingLoad
 
 _DAY = ("event_date", "aspect_en")
+_DAY_SCHEMA = "event_date date, aspect_en string"
 _DAILY_SUMS = ("tweets", "positive", "negative", "engagement")
 
 
@@ -54,8 +55,8 @@ class DailySentiment(StreamingLoad):
     """Keeps tweet counts and engagement per day and aspect current; a late tweet corrects its own day."""
 
     SCHEMAS = {
-        "counted": "tweet_id string, event_date date, aspect_en string, sentiment_score bigint, engagement_total bigint",
-        "daily": "event_date date, aspect_en string, tweets bigint, positive bigint, negative bigint, engagement bigint",
+        "counted": f"tweet_id string, {_DAY_SCHEMA}, sentiment_score bigint, engagement_total bigint",
+        "daily": f"{_DAY_SCHEMA}, tweets bigint, positive bigint, negative bigint, engagement bigint",
     }
 
     def merge(self, batch: DataFrame, change: Change) -> None:

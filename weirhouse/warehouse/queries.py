@@ -1,8 +1,8 @@
 """Batch loads into a scratch warehouse, run on a folder of raw tables."""
 
+import tempfile
 from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from weirhouse.operators.profile import labelled
 from weirhouse.reports import trends
 from weirhouse.silver.exports import daily_stock_counts
 from weirhouse.silver.view import silver_tables
+from weirhouse.sources import storage
 from weirhouse.sources.jdbc import Database
 from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.scratch import scratch_folder, stage
@@ -125,18 +126,23 @@ def inventory_snapshot_history(
 
 
 def warehouse_database_load(spark: SparkSession, data_dir: str, request: WindowRequest = WindowRequest()) -> DataFrame:
-    """Load one batch into a database and count, from its tables, what each batch has added.
-
-    The database is the one that the session setting ``spark.weirhouse.database.url`` names. Without
-    it, a local session uses the embedded Derby engine that comes with Spark, in memory. Columns are
-    created wide enough for the data.
-    """
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url is None and spark.sparkContext.master.partition("[")[0] != "local":
-        raise MissingInput(f"set {DATABASE_SETTING}: executors cannot reach an embedded database")
-    database = Database(spark, url or f"jdbc:derby:memory:warehouse_{uuid4().hex};create=true")
-    backfill = Backfill(silver_tables(spark, data_dir))
+    """Load one batch into a database, with columns wide enough for the data, and count what it then holds."""
+    database, backfill = _configured_database(spark), Backfill(silver_tables(spark, data_dir))
     window = backfill.window(request)
     model = cut_to(window, backfill.tables)
     load_database(database, model, window, specs=widened_to_fit(model))
     return verify.rows_by_batch(database)
+
+
+def _configured_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name.
+
+    Without one, a local session falls back on the embedded Derby engine that comes with Spark. Only
+    this process can see such a database, so it serves for trying the load out and for nothing else.
+    """
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        return Database(spark, url)
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise MissingInput(f"set {DATABASE_SETTING}: executors cannot reach an embedded database")
+    folder = storage.make_session_folder(spark, f"file:{tempfile.gettempdir()}").removeprefix("file:")
+    return Database(spark, f"jdbc:derby:{folder}/warehouse;create=true")
