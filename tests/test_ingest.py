@@ -165,3 +165,10 @@ def test_an_export_in_parts_travels_to_bronze_as_one_table_in_its_order(spark, t
     assert tuples(read_manifest(spark, landing), "row_count") == [(5,), (300,)]
     in_order = tuples(bronze_tables(spark, target)["salescustomer"], "row_no", "customerid")
     assert [customer for _, customer in in_order] == [str(number) for number in range(300)]
+
+
+@pytest.mark.parametrize("header", ["LocationID, Name ", '"LocationID","Name"'])
+def test_a_bronze_export_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, header):
+    content = f'\ufeff{header}\r\n2,"Quay\r\nShed"\r\n1,Loft\r\n'.encode()
+    locations = bronze_tables(spark, lay_out(spark, tmp_path, {"csv/location.csv": content}))["stocklocation"]
+    assert tuples(locations, "row_no", "locationid", "name") == [(1, "2", "Quay\nShed"), (2, "1", "Loft")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import export, staged_files, tuples
 from weirhouse.errors import MissingInput
-from weirhouse.invoicing import assemble, catalog, printing, queries
+from weirhouse.invoicing import assemble, catalog, parties, printing, queries
 from weirhouse.silver.invoices import invoice_headers, invoice_lines
 from weirhouse.sources.lake import Layer
 
@@ -87,3 +87,25 @@ def test_unsellable_products_are_kept_only_on_request(raw):
         (1, "Long Oar, XL", "Unknown", "sea oars", "Long Oar", "SeaOars"),
         (2, "Rivet", "Unknown", "Unknown", "Rivet", "Unknown"),
     ]
+
+
+def test_exports_may_use_other_headers_and_state_their_own_totals(spark, raw):
+    columns = "Order_ID productid Quantity unit_price Discount LineTotal"
+    raw["salesorderdetail"] = export(spark, columns, ("7", "1", "2", None, "0", "9.5"), ("7", "1", "2", None, "0", ""))
+    raw["product"] = export(spark, "id name ProductName sku price", ("1", " ", "Oar", "LO-1", "5"))
+    lines = assemble.assemble_invoices(raw).first().lines
+    assert lines == [("Oar", "LO-1", 2, 5, 0, Decimal("9.5")), ("Oar", "LO-1", 2, 5, 0, 10)]
+    with pytest.raises(MissingInput, match="listprice"):
+        assemble.assemble_invoices({**raw, "product": raw["product"].drop("price")})
+
+
+def test_state_ids_are_hidden_unless_they_can_be_resolved(spark):
+    files = staged_files(
+        spark,
+        {
+            "exports/address/a.csv": b"id,city,state\n1,Ely,7\n2,Ely,8",
+            "exports/stateprovince/a.csv": b"id,code,name\n7,,Fenland",
+        },
+    )
+    assert tuples(parties.address_blocks(files)) == [("1", ["Ely"]), ("2", ["Ely"])]
+    assert tuples(parties.address_blocks(files, resolve_states=True)) == [("1", ["Ely, Fenland"]), ("2", ["Ely"])]

@@ -27,18 +27,19 @@ def test_a_hot_key_is_cut_down_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_a_lookup_in_a_deduplicated_table_splits_a_hot_key(spark, as_if_large, settings):
+def test_a_lookup_between_steps_on_the_same_key_still_splits_a_hot_key(spark, as_if_large, settings):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 10 > 0, 1, id) AS k", "id")
     table = first_per_key(spark.range(0, 100, numPartitions=2).selectExpr("id % 50 AS k", "id AS v"), ["k"], ["v"])
-    joined = lookup(rows, table, "k")
-    assert "skew=true" in final_plan(joined)
-    assert joined.count() == 60_000
+    totals = lookup(rows, table, "k").groupBy("k").agg(F.sum("v"), F.max("id"))
+    assert "skew=true" in final_plan(totals)
+    assert tuples(totals)[1] == (1, 54_000, 59_999)
 
 
 def test_a_small_batch_never_shuffles_the_stored_keys(spark, settings):

@@ -1,5 +1,7 @@
 """Failures that a job reports instead of writing a misleading result."""
 
+from pyspark.sql import DataFrame
+
 
 class WeirhouseError(Exception):
     """Base of every error that this library raises on purpose."""
@@ -10,7 +12,11 @@ class MissingInput(WeirhouseError):
 
 
 class ConstraintViolation(WeirhouseError):
-    """The model breaks a declared key or type, so it must not be shipped."""
+    """The model breaks a declared key or type, so it must not be shipped; ``checks`` lists every check made."""
+
+    def __init__(self, message: str, checks: DataFrame):
+        super().__init__(message)
+        self.checks = checks
 
 
 class ConcurrentWrite(WeirhouseError):

@@ -46,6 +46,13 @@ def tidy(text: Column | str) -> Column:
     return strip(or_empty(text))
 
 
+def first_non_blank(*texts: Column) -> Column:
+    """The first text that holds more than white space, trimmed; '' if none does."""
+    if len(texts) == 1:
+        return tidy(texts[0])
+    return or_empty(F.get(F.array_remove(F.array(*map(tidy, texts)), ""), 0))
+
+
 def fold(text: Column | str) -> Column:
     """Trimmed, lower-cased text that is never null: the form in which labels are compared."""
     return F.lower(tidy(text))

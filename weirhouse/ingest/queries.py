@@ -78,13 +78,14 @@ def csv_tolerant_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of all staged product lists, under whichever headers they come."""
-    return readers.read_product_lists(raw_tables(spark, data_dir)["source_files"].where(path_matches("catalog/*.csv")))
+    files = raw_tables(spark, data_dir)["source_files"]
+    return readers.read_product_lists(files.where(path_matches("catalog/*.csv"))).rows
 
 
 def tweet_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every readable tweet in the staged JSON and JSON-lines files."""
     is_tweet_file = path_matches("social/tweets_*.json") | path_matches("social/tweets_*.ndjson")
-    return readers.read_tweets(raw_tables(spark, data_dir)["source_files"].where(is_tweet_file)).select(
+    return readers.read_tweets(raw_tables(spark, data_dir)["source_files"].where(is_tweet_file)).rows.select(
         F.col("source_file").alias("path"),
         "record_no",
         "id_str",

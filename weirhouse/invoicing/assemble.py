@@ -7,11 +7,10 @@ from weirhouse.errors import MissingInput
 from weirhouse.functions.cells import as_amount
 from weirhouse.functions.dates import as_day
 from weirhouse.functions.money import line_total, without_commas
-from weirhouse.functions.text import fold, or_empty
+from weirhouse.functions.text import or_empty
 from weirhouse.invoicing.cells import current, trimmed
 from weirhouse.operators.joins import lookup
 from weirhouse.sources.lake import JobReport, Layer
-from weirhouse.sources.raw import with_plain_headers
 from weirhouse.sources.tables import Tables
 
 OFFLINE_FLAG = "false"
@@ -24,20 +23,25 @@ _TOTALS = {"subtotal": "subtotal", "tax": "taxamt", "freight": "freight", "total
 
 def invoiced_orders(raw: Tables, *columns: str, flag: str = OFFLINE_FLAG) -> DataFrame:
     """Columns of the header rows whose online flag is ``flag``. Each row, also a repeated one, is an invoice."""
-    headers = with_plain_headers(raw["salesorderheader"])
-    return trimmed(headers.where(fold("onlineorderflag") == flag.strip().lower()), *columns)
+    headers = trimmed(raw, "salesorderheader", "onlineorderflag", *columns)
+    return headers.where(F.lower("onlineorderflag") == flag.strip().lower()).drop("onlineorderflag")
 
 
 def detail_rows(raw: Tables) -> DataFrame:
     """The still unpriced order lines, repeats included."""
-    return trimmed(raw["salesorderdetail"], "salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
+    columns = ("salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
+    return trimmed(raw, "salesorderdetail", *columns, optional=("linetotal",))
 
 
 def priced(lines: DataFrame, raw: Tables) -> DataFrame:
-    """Add the fields of an invoice line. An unreadable price falls back to the list price, all else to 0."""
-    products = current(trimmed(raw["product"], "productid", "name", "productnumber", "listprice"), "productid")
+    """Add the fields of an invoice line. An unreadable price falls back to the list price, all else to 0.
+
+    A line's total is computed unless the export states one.
+    """
+    products = current(trimmed(raw, "product", "productid", "name", "productnumber", "listprice"), "productid")
     joined = lookup(lines, _with_amounts(products, "listprice"), "productid")
-    described = _with_amounts(joined, "orderqty", "unitprice", "unitpricediscount").withColumns(
+    stated = [name for name in lines.columns if name == "linetotal"]
+    described = _with_amounts(joined, "orderqty", "unitprice", "unitpricediscount", *stated).withColumns(
         {
             "name": F.coalesce("name", F.concat(F.lit("Product "), "productid")),
             "number": F.coalesce("productnumber", "productid"),
@@ -46,14 +50,15 @@ def priced(lines: DataFrame, raw: Tables) -> DataFrame:
             "discount": F.zeroifnull("unitpricediscount"),
         }
     )
-    return described.withColumn("line_total", line_total(F.col("qty"), F.col("unit"), F.col("discount")))
+    computed = line_total(F.col("qty"), F.col("unit"), F.col("discount"))
+    return described.withColumn("line_total", F.coalesce(*stated, computed))
 
 
 def invoice_heads(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     """Each invoice without its lines: order number, purchase order, dates, territory and totals."""
     columns = ("salesorderid", "purchaseordernumber", "territoryid", *_DATES.values(), *_TOTALS.values())
     orders = _with_amounts(invoiced_orders(raw, *columns, flag=flag), *_TOTALS.values())
-    territories = current(trimmed(raw["salesterritory"], "territoryid", "name"), "territoryid")
+    territories = current(trimmed(raw, "salesterritory", "territoryid", "name"), "territoryid")
     return lookup(orders, territories, "territoryid").select(
         "row_no",
         "salesorderid",

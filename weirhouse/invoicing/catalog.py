@@ -25,12 +25,12 @@ def build_catalog(raw: Tables, keep_unsellable: bool = False) -> Written:
     """
 
     def hierarchy(table: str, label: str, *ids: str) -> DataFrame:
-        rows = current(with_integers(trimmed(raw[table], "name", *ids), *ids), ids[0])
+        rows = current(with_integers(trimmed(raw, table, "name", *ids), *ids), ids[0])
         return rows.select(*ids, null_if_empty("name").alias(label))
 
     subcategories = hierarchy("productsubcategory", "subcategory", "productsubcategoryid", "productcategoryid")
     categories = hierarchy("productcategory", "category", "productcategoryid")
-    products = trimmed(raw["product"], "name", "finishedgoodsflag", "productsubcategoryid")
+    products = trimmed(raw, "product", "name", "finishedgoodsflag", "productsubcategoryid")
     products = lookup(with_integers(products, "productsubcategoryid"), subcategories, "productsubcategoryid")
     products = lookup(products, categories, "productcategoryid").fillna(UNKNOWN, ["category"])
 

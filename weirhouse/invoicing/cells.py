@@ -1,16 +1,49 @@
 """How invoicing reads raw exports: as trimmed text, with the last of repeated rows being the current one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from weirhouse.errors import MissingInput
 from weirhouse.functions.cells import as_integer
-from weirhouse.functions.text import tidy
+from weirhouse.functions.text import first_non_blank
 from weirhouse.operators.dedupe import last_per_key
 from weirhouse.sources.raw import with_plain_headers
-
-
-def trimmed(export: DataFrame, *columns: str) -> DataFrame:
-    """``row_no`` and the given columns, trimmed and with '' for null. Words like 'N/A' are ordinary text."""
-    return with_plain_headers(export).select("row_no", *[tidy(name).alias(name) for name in columns])
+from weirhouse.sources.tables import Tables
+
+# Other headers under which an export may hold a column.
+HEADER_ALIASES = {
+    "salesorderheader": {"salesorderid": ("orderid",)},
+    "salesorderdetail": {"salesorderid": ("orderid",), "orderqty": ("quantity",), "unitpricediscount": ("discount",)},
+    "salescustomer": {"customerid": ("id",)},
+    "salesterritory": {"territoryid": ("id",)},
+    "product": {
+        "productid": ("id",),
+        "name": ("productname", "product"),
+        "productnumber": ("sku",),
+        "listprice": ("price",),
+        "productsubcategoryid": ("subcategoryid",),
+    },
+    "productsubcategory": {"productsubcategoryid": ("id",)},
+    "productcategory": {"productcategoryid": ("id",)},
+}
+
+
+def trimmed(raw: Tables, table: str, *columns: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """``row_no`` and the given columns of an export, trimmed and with '' for null; 'N/A' is ordinary text.
+
+    Each is the first non-blank cell under its name or an alias, whatever spaces or underscores a
+    header has. An ``optional`` column that the export lacks is left out.
+    """
+    export = with_plain_headers(raw[table])
+    headers = {header.replace(" ", "").replace("_", ""): header for header in export.columns}
+
+    def found(column: str) -> list[Column]:
+        names = (column, *HEADER_ALIASES[table].get(column, ()))
+        return [export[headers[name]] for name in names if name in headers]
+
+    cells = {column: found(column) for column in (*columns, *optional)}
+    if lacking := [column for column in columns if not cells[column]]:
+        raise MissingInput(f"export '{table}' lacks the columns {', '.join(lacking)}")
+    return export.select("row_no", *[first_non_blank(*own).alias(column) for column, own in cells.items() if own])
 
 
 def with_integers(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who an invoice goes to and who handles it, from staged exports whose columns go by several names."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,30 @@ ADDRESS_HEADERS = {
     "state": ("stateprovinceid", "stateprovince", "state"),
     "postal_code": ("postalcode", "zip"),
 }
+STATE_HEADERS = {"state": ("stateprovinceid", "id"), "state_name": ("stateprovincecode", "code", "name")}
 PARTY_ID_HEADERS = ("businessentityid", "storeid", "personid", "shipmethodid", "id")
 PERSON_NAME_HEADERS = ("firstname", "middlename", "lastname")
 
 _RECORD = ("path", "record_no")
 
 
-def address_blocks(files: DataFrame) -> DataFrame:
+def address_blocks(files: DataFrame, resolve_states: bool = False) -> DataFrame:
     """The printable lines of each address, from its latest record.
 
-    A state of digits only is an id that was never resolved to a name, and is left out.
+    A state of digits only is an id and is left out, unless ``resolve_states`` finds its code or name
+    in the staged ``stateprovince`` exports.
     """
-    fields = [first_filled(headers).alias(name) for name, headers in ADDRESS_HEADERS.items()]
-    latest = last_per_key(repaired_records(files, "address").select(*_RECORD, *fields), ["address_id"], _RECORD)
+    latest = _latest(files, "address", ADDRESS_HEADERS)
     state = F.when(~F.col("state").rlike(r"\A[0-9]+\z"), F.col("state"))
+    if resolve_states:
+        latest = lookup(latest, _latest(files, "stateprovince", STATE_HEADERS), "state")
+        state = F.coalesce("state_name", state)
     city_line = join_filled(" ", join_filled(", ", F.col("city"), state), F.col("postal_code"))
     lines = F.array_remove(F.array("line1", "line2", city_line), "")
-    return latest.where(F.col("address_id") != "").select("address_id", lines.alias("address_lines"))
+    return latest.select("address_id", lines.alias("address_lines"))
 
 
-def bill_to(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
+def bill_to(raw: Tables, flag: str = OFFLINE_FLAG, resolve_states: bool = False) -> DataFrame:
     """For each invoice, its addressee, address, carrier and salesperson.
 
     The addressee is the customer's store if that is known, else its person, else its number.
@@ -49,7 +55,7 @@ def bill_to(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     name = first_filled(["name"])
     persons = _names(files, "person", join_filled(" ", *[first_filled([part]) for part in PERSON_NAME_HEADERS]))
     ids = ("customerid", "personid", "storeid")
-    customers = current(with_integers(trimmed(raw["salescustomer"], *ids), *ids), "customerid")
+    customers = current(with_integers(trimmed(raw, "salescustomer", *ids), *ids), "customerid")
 
     order_ids = ("customerid", "shipmethodid", "salespersonid")
     orders = invoiced_orders(raw, *order_ids, "accountnumber", "billtoaddressid", flag=flag)
@@ -61,7 +67,7 @@ def bill_to(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
         persons.toDF("personid", "person"),
         persons.toDF("salespersonid", "salesperson"),
         _names(files, "shipmethod", name).toDF("shipmethodid", "ship_via"),
-        address_blocks(files).toDF("billtoaddressid", "bill_to"),
+        address_blocks(files, resolve_states).toDF("billtoaddressid", "bill_to"),
     ):
         resolved = lookup(resolved, table, table.columns[0])
     return resolved.select(
@@ -73,6 +79,14 @@ def bill_to(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     )
 
 
+def _latest(files: DataFrame, table: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The fields of the latest record for each non-empty value of the first field."""
+    key = next(iter(headers))
+    fields = [first_filled(names).alias(field) for field, names in headers.items()]
+    latest = last_per_key(repaired_records(files, table).select(*_RECORD, *fields), [key], _RECORD)
+    return latest.where(F.col(key) != "").drop(*_RECORD)
+
+
 def _names(files: DataFrame, table: str, name: Column) -> DataFrame:
     """``id`` and ``name`` from the latest record of each party."""
     fields = [first_filled(PARTY_ID_HEADERS).alias("id"), name.alias("name")]

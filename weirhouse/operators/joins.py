@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equal key columns, in a way that lets Spark split a hot key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    A table that was just deduplicated or grouped by the key would be joined where it lies, and the
-    hot key would land in one task. Restating the key as ``greatest(key, key)`` keeps its value but
-    gives the table a shuffle of its own; a broadcast join pays nothing for that.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    no later step counts on the join's partitioning. Next to a deduplication or grouping by the same
+    key, the hot key would thus land in one task. Restating the key as ``greatest(key, key)`` keeps its
+    value but hides how it is partitioned; a broadcast join pays nothing for that.
     """
-    return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), list(key), how)
+    restated = {name: F.expr(f"greatest(`{name}`, `{name}`)") for name in key}
+    return rows.join(table.withColumns(restated), list(key), how).withColumns(restated)
 
 
 def lookup_if_read(rows: DataFrame, grouped: DataFrame, key: str) -> DataFrame:

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from weirhouse.functions.text import decode_utf8, fold, or_empty, strip, tidy
+from weirhouse.functions.text import decode_utf8, first_non_blank, fold, or_empty, strip
 
 # With these options quotes, backslashes, line breaks and outer white space survive a round trip.
 _DIALECT = {
@@ -32,12 +32,23 @@ def write_csv(rows: DataFrame, path: str, *folders_by: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n").partitionBy(*folders_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of uniform ones. Without a schema, the header names text columns.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file, or a folder of uniform ones; a file whose header differs from the schema is an error.
 
-    Quoted line breaks mean that a file cannot be split, so a large table should come in several.
+    Quoted line breaks mean that a file cannot be split, so a large table should come in several. In a
+    file whose records end in CRLF, Spark reads a quoted CRLF as LF.
     """
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path, schema)
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path, schema)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder; only the first record is read."""
+    return spark.read.options(**_DIALECT, multiLine=True, inferSchema=False).csv(path).columns
+
+
+def text_schema(columns: Sequence[str]) -> StructType:
+    """The schema of an export: every cell is text until the cell rules have read it."""
+    return StructType([StructField(name, StringType()) for name in columns])
 
 
 def csv_records(files: DataFrame, repair: bool = False) -> DataFrame:
@@ -89,7 +100,7 @@ def first_present(names: Sequence[str]) -> Column:
 
 def first_filled(names: Sequence[str]) -> Column:
     """A record's first non-blank cell among these columns, trimmed; '' if there is none."""
-    return or_empty(F.get(F.array_remove(F.array(*[tidy(cell_named(name)) for name in names]), ""), 0))
+    return first_non_blank(*map(cell_named, names))
 
 
 def _tables(files: DataFrame, repair: bool) -> DataFrame:

@@ -9,7 +9,6 @@ from weirhouse.silver.exports import EXPORTS, clean_export, export_cells
 from weirhouse.silver.invoices import PAGE_KEY, invoice_pages, last_issued, parse_items
 from weirhouse.silver.sales import offline_lines, online_lines
 from weirhouse.sources.commits import Change
-from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import Tables, stack
 from weirhouse.streaming.sink import StreamingLoad
 
@@ -30,13 +29,12 @@ def _of_orders_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
 class InvoiceSales(StreamingLoad):
     """Offline sales lines from invoice pages that arrive in any order; an order's last page replaces the others.
 
-    A reissue does not rewrite the line table. It appends its own lines and lists the page that it
+    A reissue does not rewrite the line table. It appends its own lines and names the page that it
     supersedes, whose lines readers then leave out and ``purge`` takes out for good.
     """
 
     SCHEMAS = {
-        "accepted_pages": f"salesorderid bigint, {_PAGE_SCHEMA}",
-        "superseded_pages": _PAGE_SCHEMA,
+        "pages": f"salesorderid bigint, {_PAGE_SCHEMA}, text string, supersedes struct<{_PAGE_SCHEMA}>",
         "lines": f"{_LINE_SCHEMA}, {_PAGE_SCHEMA}",
     }
 
@@ -46,15 +44,11 @@ class InvoiceSales(StreamingLoad):
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         arrived, page = invoice_pages(batch), F.struct(*PAGE_KEY)
-        earlier = _of_orders_in(arrived, change.base["accepted_pages"])
-        standing = last_issued(earlier).select("salesorderid", page.alias("standing"))
+        standing = last_issued(_of_orders_in(arrived, change.base["pages"]))
+        standing = standing.select("salesorderid", page.alias("supersedes"))
         compared = last_issued(arrived).join(standing, "salesorderid", "left")
-        accepted = stage(compared.where(F.isnull("standing") | (page > F.col("standing")))).table
-        change.append_all(
-            accepted_pages=accepted,
-            superseded_pages=accepted.where(F.isnotnull("standing")).select("standing.*"),
-            lines=offline_lines(parse_items(accepted.drop("standing")), self._products),
-        )
+        accepted = change.append("pages", compared.where(F.isnull("supersedes") | (page > F.col("supersedes"))))
+        change.append("lines", offline_lines(parse_items(accepted.table), self._products))
 
     def lines(self) -> DataFrame:
         """The lines of each order's last invoice so far."""
@@ -64,12 +58,12 @@ class InvoiceSales(StreamingLoad):
         """Rewrite the line table without the superseded lines. Run it while the stream is stopped."""
         change = self.tables.begin()
         change.replace("lines", _standing_lines(change.base))
-        change.replace("superseded_pages", change.base["superseded_pages"].where(F.lit(False)))
         change.commit()
 
 
 def _standing_lines(tables: Tables) -> DataFrame:
-    return tables["lines"].join(tables["superseded_pages"], list(PAGE_KEY), "left_anti")
+    superseded = tables["pages"].select("supersedes.*").dropna()
+    return tables["lines"].join(superseded, list(PAGE_KEY), "left_anti")
 
 
 class OnlineSales(StreamingLoad):
