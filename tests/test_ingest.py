@@ -12,8 +12,9 @@ from weirhouse.ingest.bronze_tables import bronze_tables
 from weirhouse.ingest.extract import ExtractFailed, extract_tables
 from weirhouse.ingest.landing import land_files, read_manifest
 from weirhouse.ingest.orders import FALLBACK_PERIOD, order_period, split_by_channel
-from weirhouse.sources.files import read_files, write_files
+from weirhouse.sources.files import move_files, read_files, write_files
 from weirhouse.sources.jdbc import Database
+from weirhouse.sources.tables import literal_table
 
 STAGED = {
     "exports/store/store_202401010000.csv": b"id\n1\n",
@@ -172,3 +173,12 @@ def test_a_bronze_export_may_have_a_byte_order_mark_and_windows_line_ends(spark,
     content = f'\ufeff{header}\r\n2,"Quay\r\nShed"\r\n1,Loft\r\n'.encode()
     locations = bronze_tables(spark, lay_out(spark, tmp_path, {"csv/location.csv": content}))["stocklocation"]
     assert tuples(locations, "row_no", "locationid", "name") == [(1, "2", "Quay\nShed"), (2, "1", "Loft")]
+
+
+def test_a_move_task_that_runs_twice_moves_once(spark, tmp_path):
+    lay_out(spark, tmp_path, {"new": b"new", "current": b"old"})
+    places = [f"file:{tmp_path}/{name}" for name in ("new", "current", "earlier")]
+    moves = literal_table(spark, [places], "location string, target string, displaced string")
+    move_files(moves)
+    move_files(moves)
+    assert folder_contents(tmp_path) == {"current": b"new", "earlier": b"old"}

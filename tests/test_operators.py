@@ -10,7 +10,7 @@ from weirhouse.operators.dedupe import first_per_key, last_per_key, top_per_key
 from weirhouse.operators.graph import connected_components, page_rank
 from weirhouse.operators.joins import lookup, unseen
 from weirhouse.operators.numbering import number_in_order, number_stored_rows
-from weirhouse.operators.profile import row_counts, value_counts
+from weirhouse.operators.profile import per_table, value_counts
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import literal_table
 
@@ -72,7 +72,7 @@ def test_stored_rows_are_numbered_without_gaps_or_a_shuffle(spark, count):
 def test_profiles_count_nulls_and_empty_tables(spark):
     rows = literal_table(spark, [(1, None), (1, 2)], "a int, b int")
     assert tuples(value_counts(rows, ["a", "b"])) == [("a", 1, 2), ("b", None, 1), ("b", 2, 1)]
-    assert tuples(row_counts({"full": rows, "empty": rows.where("a = 0")})) == [("empty", 0), ("full", 2)]
+    assert tuples(per_table({"full": rows, "empty": rows.where("a = 0")})) == [("empty", 0), ("full", 2)]
 
 
 def brute_force_components(edges):

@@ -73,6 +73,15 @@ def test_new_members_that_sort_first_shift_no_stored_key(spark, warehouse):
     assert first_batch.items() <= folder_contents(warehouse.tables.root).items()
 
 
+def test_shifted_keys_are_translated_again_when_the_same_dimension_is_offered_again(spark, warehouse):
+    product_ids = list(range(10, 30))
+    warehouse.load(stock_model(spark, *product_ids), WINDOW)
+    for stock_keys in (["5", "10"], ["5 again", "10 again"]):
+        warehouse.load(stock_model(spark, 5, *product_ids, stock_keys=stock_keys), WINDOW)
+    stock = stock_by_product_id(warehouse.read())
+    assert len(stock) == 23 and all(natural_key.split()[0] == str(product_id) for natural_key, product_id in stock)
+
+
 def test_rows_without_a_natural_key_are_set_aside_and_repeats_load_once(spark, warehouse):
     report = warehouse.load(stock_model(spark, 1, 2, 3, 4, stock_keys=["a", "a", "", None]), WINDOW)
     assert (report.rows_added["fact_inventory"], report.rows_rejected["fact_inventory"]) == (1, 2)

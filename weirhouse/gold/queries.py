@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.money import TOTAL, sum_or_zero, total_or_zero
+from weirhouse.functions.money import sum_or_zero, total_or_zero
 from weirhouse.gold import jobs
 from weirhouse.gold.dimensions import CODE_DIMENSIONS
 from weirhouse.gold.view import FACT_SOURCES, derive_gold, gold_tables, resolve_window, staged_for
 from weirhouse.gold.window import PRESETS, SalesPeriod, WindowRequest
 from weirhouse.model.schema import CONTROL_MEASURES, DIMENSIONS, FACTS
+from weirhouse.operators.profile import per_table
 from weirhouse.session import concurrently
 from weirhouse.silver.jobs import INVENTORY_EXPORTS
 from weirhouse.silver.view import silver_tables
@@ -98,7 +99,7 @@ def batch_windows(
     counts = {"sales_rows": "fact_sales", "tweet_rows": "fact_sentiment", "inventory_rows": "fact_inventory"}
     rows_of = {fact: F.when(F.col("fact") == fact, F.col("count")) for fact in FACTS}
 
-    def described(request: WindowRequest):
+    def described(request: WindowRequest) -> Column:
         window = request.resolve(lambda: period)
         days = {"anchor": request.as_of or period.last, "start_date": window.start, "end_date": window.end}
         inside = window.admits("day")
@@ -130,17 +131,14 @@ def gold_galaxy_build(
     concurrently(silver.__getitem__, ("sales", "sentiment"))
     written = jobs.build_galaxy(silver, gold, resolve_window(request, silver))
 
-    def measured(name: str) -> DataFrame:
-        key = "product_key" if name in FACTS else DIMENSIONS[name].primary_key
-        measure = total_or_zero(CONTROL_MEASURES[name]) if name in FACTS else F.lit(None).cast(TOTAL)
-        return gold[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(key).alias("key_total"),
-            measure.alias("measure_total"),
-        )
+    def summed(name: str) -> DataFrame:
+        if name in FACTS:
+            return gold[name].select("product_key", CONTROL_MEASURES[name]).toDF("key", "measure")
+        return gold[name].select(DIMENSIONS[name].primary_key).toDF("key")
 
-    return stack(map(measured, written))
+    measure_total = F.when(F.col("table_name").isin(*FACTS), total_or_zero("measure"))
+    tables = {name: summed(name) for name in written}
+    return per_table(tables, key_total=sum_or_zero("key"), measure_total=measure_total)
 
 
 def gold_inventory_build(

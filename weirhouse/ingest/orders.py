@@ -14,7 +14,7 @@ from weirhouse.operators.joins import lookup
 from weirhouse.session import concurrently
 from weirhouse.sources.csv_files import read_csv, write_csv
 from weirhouse.sources.raw import with_plain_headers
-from weirhouse.sources.tables import Tables, Written
+from weirhouse.sources.tables import Measured, Tables
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ CHANNEL_OF_FLAG = {"true": "online", "false": "offline"}
 FALLBACK_PERIOD = (date(2026, 6, 1), date(2026, 6, 19))
 
 
-def split_by_channel(raw: Tables, export_dir: str, stamp: str | None = None) -> dict[str, Written]:
+def split_by_channel(raw: Tables, export_dir: str, stamp: str | None = None) -> dict[str, Measured]:
     """Write orders and their related rows as CSV to ``<export_dir>/<table>_<stamp>/channel=<channel>``.
 
     A related row goes once to each channel that has a header with its order id, however often that
@@ -50,12 +50,12 @@ def split_by_channel(raw: Tables, export_dir: str, stamp: str | None = None) ->
         else:
             log.warning("related table %s is missing and is not split", name)
 
-    def write(name: str) -> Written:
+    def write(name: str) -> Measured:
         rows, path, counts = routed[name], f"{export_dir}/{name}_{stamp}", Observation()
         per_channel = [F.count_if(F.col("channel") == channel).alias(channel) for channel in CHANNEL_OF_FLAG.values()]
         write_csv(rows.observe(counts, *per_channel), path, "channel")
         log.info("split %s: %s", name, counts.get)
-        return Written(read_csv(rows.sparkSession, path, rows.schema), counts.get)
+        return Measured(read_csv(rows.sparkSession, path, rows.schema), counts.get)
 
     return concurrently(write, routed)
 

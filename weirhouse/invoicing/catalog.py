@@ -10,7 +10,7 @@ from weirhouse.invoicing.cells import current, trimmed, with_integers
 from weirhouse.model.schema import UNKNOWN
 from weirhouse.operators.joins import lookup
 from weirhouse.sources.scratch import stage
-from weirhouse.sources.tables import Tables, Written
+from weirhouse.sources.tables import Measured, Tables
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 FINISHED_WORDS = ("true", "1", "yes")
 
 
-def build_catalog(raw: Tables, keep_unsellable: bool = False) -> Written:
+def build_catalog(raw: Tables, keep_unsellable: bool = False) -> Measured:
     """One row per named, sellable product row, with the counts of ``kept`` and ``skipped`` rows.
 
     A sellable product is finished and has a named subcategory; ``keep_unsellable`` waives both.
@@ -47,4 +47,4 @@ def build_catalog(raw: Tables, keep_unsellable: bool = False) -> Written:
         short_name("name").alias("short_name"),
         hashtag(F.coalesce("subcategory", "category")).alias("hashtag"),
     )
-    return Written(catalog, counts)
+    return Measured(catalog, counts)

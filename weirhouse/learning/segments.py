@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.model.schema import UNKNOWN_KEY
 from weirhouse.sources.scratch import stage
-from weirhouse.sources.tables import Written
+from weirhouse.sources.tables import Measured
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ _MAX_ITERATIONS = 50
 _TOLERANCE = 0.005
 
 
-def standardised_features(scorecard: DataFrame) -> Written:
+def standardised_features(scorecard: DataFrame) -> Measured:
     """Each known product's three features as z-scores. Logarithms keep best sellers from being a segment each."""
 
     def damped(measure: str) -> Column:
@@ -40,10 +40,10 @@ def standardised_features(scorecard: DataFrame) -> Written:
         return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
     summary = {"rows": metrics["rows"], "vary": any(metrics[name][1] for name in FEATURES)}
-    return Written(features.withColumns({name: z_score(name) for name in FEATURES}), summary)
+    return Measured(features.withColumns({name: z_score(name) for name in FEATURES}), summary)
 
 
-def segment_products(scorecard: DataFrame) -> Written:
+def segment_products(scorecard: DataFrame) -> Measured:
     """Cluster the products with k-means; the metrics give the ``size`` and ``centre`` of each segment.
 
     Segments are numbered from 1 by falling revenue, so their numbers mean the same from run to run.
@@ -51,7 +51,7 @@ def segment_products(scorecard: DataFrame) -> Written:
     features, summary = standardised_features(scorecard)
     if not summary["vary"]:
         only = {"size": summary["rows"], "centre": dict.fromkeys(FEATURES, 0.0)}
-        return Written(features.withColumn("segment", F.lit(1).cast("bigint")), {"segment_1": only})
+        return Measured(features.withColumn("segment", F.lit(1).cast("bigint")), {"segment_1": only})
     points = features.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = KMeans(k=SEGMENTS, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
 
@@ -63,4 +63,4 @@ def segment_products(scorecard: DataFrame) -> Written:
     }
     log.info("product segments: %s", described)
     segment = F.array_position(F.lit(by_revenue), F.col("prediction"))
-    return Written(model.transform(points).select(*features.columns, segment.alias("segment")), described)
+    return Measured(model.transform(points).select(*features.columns, segment.alias("segment")), described)

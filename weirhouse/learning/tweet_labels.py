@@ -16,7 +16,7 @@ from weirhouse.functions.text import WORD_CHARACTER, translate_label
 from weirhouse.silver.tweets import ASPECT_NAMES, DEFAULT_ASPECT, SENTIMENT_SCORES
 from weirhouse.sources import storage
 from weirhouse.sources.scratch import stage
-from weirhouse.sources.tables import Written
+from weirhouse.sources.tables import Measured
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def predict(texts: DataFrame, model_dir: str) -> DataFrame:
     return scored.select(*texts.columns, predicted.alias("predicted"), best.alias("confidence"))
 
 
-def learn_and_label(tweets: DataFrame, task: Task, model_dir: str) -> Written:
+def learn_and_label(tweets: DataFrame, task: Task, model_dir: str) -> Measured:
     """Train on the earlier labelled tweets and label all tweets with the saved model.
 
     The metrics are the accuracy on the held-out tweets: 'all', and one for each class.
@@ -94,9 +94,13 @@ def learn_and_label(tweets: DataFrame, task: Task, model_dir: str) -> Written:
 def _with_features(texts: DataFrame) -> DataFrame:
     """Hashed words, pairs and triples; the longer runs tell 'not bad' from 'bad' in either language."""
 
-    def runs(length: int) -> Column:
-        return F.transform("words", lambda _, start: F.array_join(F.slice("words", start + 1, length), " "))
+    def extended(runs: str, length: int) -> Column:
+        return F.zip_with(runs, F.slice("words", length, F.size("words")), lambda run, word: F.hash(run, word))
 
     words = F.regexp_extract_all(F.lower("clean_text"), F.lit(f"{WORD_CHARACTER}+"), 0)
-    terms = texts.withColumn("words", words).withColumn("terms", F.concat("words", runs(2), runs(3)))
+    terms = (
+        texts.withColumn("words", F.transform(words, lambda word: F.hash(word)))
+        .withColumn("pairs", extended("words", 2))
+        .withColumn("terms", F.concat("words", "pairs", extended("pairs", 3)))
+    )
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(terms)

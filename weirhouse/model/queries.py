@@ -9,10 +9,11 @@ from weirhouse.gold.window import WindowRequest
 from weirhouse.model.checks import type_fit, unknown_members
 from weirhouse.model.publish import publish_model
 from weirhouse.model.schema import MODEL
+from weirhouse.operators.profile import per_table
 from weirhouse.session import concurrently
 from weirhouse.silver.view import silver_tables
 from weirhouse.sources.lake import scratch_lake
-from weirhouse.sources.tables import literal_table, stack
+from weirhouse.sources.tables import literal_table
 
 
 def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,25 +25,19 @@ def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     build_gold(silver, lake.gold, window)
     publish_model(lake.gold, lake.model, window)
 
-    keys = stack(
-        lake.model[name].select(F.lit(name).alias("table_name"), F.col(spec.primary_key).alias("key"))
-        for name, spec in MODEL.items()
-    )
-    measured = keys.groupBy("table_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("key").alias("distinct_keys"),
-        F.min("key").alias("min_key"),
-        F.max("key").alias("max_key"),
+    measured = per_table(
+        {name: lake.model[name].select(spec.primary_key).toDF("key") for name, spec in MODEL.items()},
+        distinct_keys=F.count_distinct("key"),
+        min_key=F.min("key"),
+        max_key=F.max("key"),
     )
     declared = literal_table(
         spark,
         [(name, spec.primary_key, len(spec.foreign_keys)) for name, spec in MODEL.items()],
         "table_name string, primary_key string, foreign_keys bigint",
     )
-    return (
-        declared.join(measured, "table_name", "left")
-        .fillna(0, ["row_count", "distinct_keys"])
-        .select("table_name", "primary_key", "row_count", "distinct_keys", "min_key", "max_key", "foreign_keys")
+    return declared.join(measured, "table_name").select(
+        "table_name", "primary_key", "row_count", "distinct_keys", "min_key", "max_key", "foreign_keys"
     )
 
 

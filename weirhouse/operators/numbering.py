@@ -1,4 +1,4 @@
-"""Gapless row numbers without moving the rows through one task."""
+"""Row numbers without moving the rows through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -33,7 +33,7 @@ def _close_gaps(placed: DataFrame) -> Column:
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
     start_of = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    return start_of[partition] + F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    return start_of[partition] + _within_partition(F.col("_place"))
 
 
 def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
     starts = zip(sizes, accumulate(sizes.values(), initial=1))
     first_numbers = literal_table(table.sparkSession, starts, "_file string, _first bigint")
     return placed.join(first_numbers, "_file").select((F.col("_first") + F.col("_row")).alias(name), *table.columns)
+
+
+def position_in_parts(part: Column) -> Column:
+    """A number from 1, with gaps, that ascends by ``part`` and within a part in the order of reading.
+
+    Each part must be read by one task from its start, as a file that cannot be split is.
+    """
+    return F.shiftleft(part, _POSITION_BITS) + _within_partition(F.monotonically_increasing_id()) + 1
+
+
+def _within_partition(place: Column) -> Column:
+    return place.bitwiseAND((1 << _POSITION_BITS) - 1)

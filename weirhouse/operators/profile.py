@@ -1,4 +1,4 @@
-"""Figures about every column of a table, each from a single scan."""
+"""Figures about each column of a table, or each table of a layer, from a single scan."""
 
 from collections.abc import Callable, Sequence
 
@@ -27,11 +27,15 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counted.select(F.get(F.lit(list(columns)), "position").alias("column_name"), "value", "occurrences")
 
 
-def row_counts(tables: Tables) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included, from a single aggregation."""
-    marked = [rows.selectExpr(f"'{name}' AS table_name", "true AS is_row") for name, rows in tables.items()]
+def per_table(tables: Tables, **figures: Column) -> DataFrame:
+    """``table_name``, ``row_count`` and the aggregates of each table, empty ones included.
+
+    The tables share one aggregation, in which a column that a table lacks is null.
+    """
+    marked = [labelled(rows, table_name=name, is_row=True) for name, rows in tables.items()]
     names = literal_table(marked[0].sparkSession, [(name,) for name in tables], "table_name string")
-    return stack([names, *marked]).groupBy("table_name").agg(F.count("is_row").alias("row_count"))
+    aggregates = [figure.alias(name) for name, figure in {"row_count": F.count("is_row"), **figures}.items()]
+    return stack([names, *marked]).groupBy("table_name").agg(*aggregates)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

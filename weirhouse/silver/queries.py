@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.money import TOTAL, total
+from weirhouse.functions.money import total
 from weirhouse.functions.text import clean_text
+from weirhouse.operators.profile import per_table
+from weirhouse.session import concurrently
 from weirhouse.silver import jobs
 from weirhouse.silver.exports import EXPORTS
 from weirhouse.silver.tweets import RECORD_KEY, distinct_records
 from weirhouse.silver.view import silver_tables
 from weirhouse.sources.lake import scratch_lake
 from weirhouse.sources.raw import raw_tables
-from weirhouse.sources.tables import literal_table, stack
+from weirhouse.sources.tables import stack
 
 LOOKUP_TABLES = ("productsubcategory", "productcategory", "salesterritory", "location")
 
@@ -99,25 +101,14 @@ def silver_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales job; per written table, its rows, the repeats it dropped and its control total."""
     raw, silver = raw_tables(spark, data_dir), scratch_lake(spark).silver
-    jobs.build_invoices(raw, silver)
-
-    def tallied(name: str) -> DataFrame:
-        amount = F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
-        return silver[name].select(
-            F.lit(name).alias("table_name"), F.lit(1).alias("kept"), amount.cast(TOTAL).alias("amount")
-        )
-
-    def exported(name: str) -> DataFrame:
-        return raw[EXPORTS[name].source].agg(F.lit(name).alias("table_name"), F.count("*").alias("exported"))
-
-    written = jobs.build_sales(raw, silver)
-    names = literal_table(spark, [(name,) for name in written], "table_name string")
-    return (
-        stack([names, *map(tallied, written), *map(exported, jobs.SALES_EXPORTS)])
-        .groupBy("table_name")
-        .agg(
-            F.count("kept").alias("row_count"),
-            (F.sum("exported") - F.count("kept")).alias("repeats_dropped"),
-            total("amount").alias("amount_total"),
-        )
+    written = [name for name in jobs.build_invoices_and_sales(raw, silver) if name not in jobs.INVOICE_TABLES]
+
+    def amounts(name: str) -> DataFrame:
+        control = [F.col(CONTROL_AMOUNTS[name]).alias("amount")] if name in CONTROL_AMOUNTS else []
+        return silver[name].select(*control)
+
+    stored = per_table({name: amounts(name) for name in written}, amount_total=total("amount"))
+    exported = per_table(concurrently(lambda name: raw[EXPORTS[name].source].select(), jobs.SALES_EXPORTS))
+    return stored.join(exported.withColumnRenamed("row_count", "exported"), "table_name", "left").select(
+        "table_name", "row_count", (F.col("exported") - F.col("row_count")).alias("repeats_dropped"), "amount_total"
     )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from weirhouse.errors import ConcurrentWrite, MissingInput
 from weirhouse.session import concurrently
 from weirhouse.sources import storage
-from weirhouse.sources.tables import Tables, Written, literal_table, write_table
+from weirhouse.sources.tables import Measured, Tables, literal_table, write_table
 
 
 class TableSet:
@@ -117,7 +117,7 @@ class Change:
         self._tables = base.table_set
         self._folders = {name: list(folders) for name, folders in base.folders.items()}
 
-    def append(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
+    def append(self, name: str, rows: DataFrame, **metrics: Column) -> Measured:
         """Add rows to a table; return just those rows, as stored."""
         folder = f"{self.number:010d}-{uuid.uuid4().hex[:12]}"
         declared = rows.select(*self._tables.schemas[name].names).to(self._tables.schemas[name])
@@ -126,11 +126,11 @@ class Change:
             self._folders.setdefault(name, []).append(folder)
         return written
 
-    def append_all(self, **rows: DataFrame) -> dict[str, Written]:
+    def append_all(self, **rows: DataFrame) -> dict[str, Measured]:
         """Add rows to several tables side by side."""
         return concurrently(lambda name: self.append(name, rows[name]), rows)
 
-    def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
+    def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Measured:
         """Make these rows the whole table. They may be computed from the table itself."""
         self._folders[name] = []
         return self.append(name, rows, **metrics)

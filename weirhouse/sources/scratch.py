@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from weirhouse.errors import MissingInput
 from weirhouse.sources import storage
-from weirhouse.sources.tables import Written, write_table
+from weirhouse.sources.tables import Measured, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +36,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Written:
+def stage(rows: DataFrame, **metrics: Column) -> Measured:
     """Compute the rows once into a scratch table, taking the given aggregates on the way."""
     return write_table(rows, scratch_folder(rows.sparkSession, "stage"), **metrics)

@@ -19,19 +19,19 @@ Tables = Mapping[str, DataFrame]
 _SUFFIX = ".parquet"
 
 
-class Written(NamedTuple):
-    """A table as it was just stored, with ``rows`` and the other aggregates taken while writing it."""
+class Measured(NamedTuple):
+    """A table with the figures that were taken while it was made."""
 
     table: DataFrame
     metrics: dict[str, Any]
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", **metrics: Column) -> Written:
-    """Write Parquet and measure it in the same pass, so that reports cost no second scan."""
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", **metrics: Column) -> Measured:
+    """Write Parquet and take ``rows`` and the given aggregates in the same pass; return the stored table."""
     observation = Observation()
     measures = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
     rows.observe(observation, *measures).write.mode(mode).parquet(path)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+    return Measured(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
