@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.errors import WeirhouseError
+from weirhouse.errors import MissingInput, WeirhouseError
 from weirhouse.gold.window import PRESETS, WindowRequest
 from weirhouse.ingest.bronze import drain_landing
 from weirhouse.ingest.bronze_tables import bronze_tables
@@ -18,6 +18,9 @@ from weirhouse.model import checks
 from weirhouse.model.publish import published_window
 from weirhouse.model.schema import MODEL
 from weirhouse.plans import builds
+from weirhouse.quality import exports, reconcile
+from weirhouse.quality.columns import audit_columns
+from weirhouse.quality.products import identity_groups
 from weirhouse.reports import cross_fact, revenue, sentiment, stock, trends
 from weirhouse.session import build_session
 from weirhouse.sources.files import read_files
@@ -52,15 +55,29 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "batches": verify.batches,
     "rows_by_batch": verify.rows_by_batch,
     "control_totals": verify.control_totals,
-    "key_checks": checks.key_checks,
-    "unknown_members": checks.unknown_members,
-    "type_fit": checks.type_fit,
+}
+
+# Each audit with the layer of the lake that it examines.
+AUDITS: dict[str, tuple[str, Callable[[Tables], DataFrame]]] = {
+    "duplicate_keys": ("bronze", exports.duplicate_keys),
+    "unreadable_cells": ("bronze", exports.unreadable_cells),
+    "column_profile": ("bronze", exports.column_profile),
+    "channel_coverage": ("silver", reconcile.channel_coverage),
+    "invoice_reconciliation": ("silver", reconcile.invoice_reconciliation),
+    "product_identity_groups": ("silver", lambda silver: identity_groups(silver["product"])),
+    "column_audit": ("gold", audit_columns),
+    "key_checks": ("gold", checks.key_checks),
+    "unknown_members": ("gold", checks.unknown_members),
+    "type_fit": ("gold", checks.type_fit),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit code is 1 if a job refused its input or failed."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _build and args.window != "custom" and (args.start or args.end):
+        parser.error("--start and --end need --window custom")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weirhouse").setLevel(logging.INFO)
     try:
@@ -121,12 +138,37 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report on the warehouse, or write all of it as Parquet."""
     location = args.warehouse
-    tables = Database(spark, location) if _is_database(location) else Warehouse(spark, location).read()
-    report = REPORTS[args.name](tables)
+    tables = Database(spark, location) if _is_database(location) else _loaded_warehouse(spark, location).read()
+    _present(REPORTS[args.name](tables), args)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of an audit of the lake, or write all of it as Parquet."""
+    lake, (layer, audit) = Lake(spark, args.lake), AUDITS[args.name]
+    layers = {"bronze": bronze_tables(spark, lake.bronze_dir), "silver": lake.silver, "gold": lake.gold}
+    _present(audit(layers[layer]), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the folders that many batches have left, and list those that no reader needs any more."""
+    tables = _loaded_warehouse(spark, args.warehouse).tables
+    tables.compact()
+    print(*tables.unreferenced_folders(), sep="\n")
+
+
+def _loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A mistyped folder would otherwise read as a warehouse whose tables are all empty."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.read().number:
+        raise MissingInput(f"no batch has been loaded into {root}")
+    return warehouse
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        report.write.parquet(args.output)
+        result.write.parquet(args.output)
     else:
-        report.show(args.rows, truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 def _is_database(location: str) -> bool:
@@ -175,8 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--full-refresh", action="store_true", help="discard the warehouse and load as batch 1")
     load.add_argument("--widen", action="store_true", help="create database columns wide enough for the data")
 
-    report = command("report", _report, "warehouse")
-    report.add_argument("name", choices=list(REPORTS))
-    report.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    report.add_argument("--output", help="a new folder to write the whole report to")
+    command("compact", _compact).add_argument("warehouse", help="the root folder of the warehouse")
+
+    report, audit = command("report", _report, "warehouse"), command("audit", _audit, "lake")
+    for viewer, names in ((report, REPORTS), (audit, AUDITS)):
+        viewer.add_argument("name", choices=list(names))
+        viewer.add_argument("--rows", type=int, default=50, help="how many rows to show")
+        viewer.add_argument("--output", help="a new folder to write the whole result to")
     return parser
