@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import brute_force_page_rank
 from tests.support import assert_same_rows, sql_rows, tuples
-from tests.test_operators import brute_force_page_rank
 from weirhouse.check_sql import check_sql
 from weirhouse.learning import queries as learning
 from weirhouse.learning.segments import segment_products

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import brute_force_components, brute_force_page_rank
 from tests.support import final_plan, tuples
 from weirhouse.operators.dedupe import first_per_key, last_per_key, top_per_key
 from weirhouse.operators.graph import connected_components, page_rank
@@ -75,14 +76,6 @@ def test_profiles_count_nulls_and_empty_tables(spark):
     assert tuples(per_table({"full": rows, "empty": rows.where("a = 0")})) == [("empty", 0), ("full", 2)]
 
 
-def brute_force_components(edges):
-    group = {node: node for edge in edges for node in edge}
-    for a, b in edges:
-        low, high = sorted((group[a], group[b]))
-        group = {node: low if label == high else label for node, label in group.items()}
-    return sorted((node, label) for node, label in group.items() if node != label)
-
-
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     rng = random.Random(4)
     chain = rng.sample(range(-150, 150), 300)
@@ -96,18 +89,6 @@ def test_components_of_no_edges(spark):
     assert tuples(connected_components(literal_table(spark, [], "a bigint, b bigint"))) == []
 
 
-def brute_force_page_rank(nodes, links, iterations=20):
-    targets = {node: [target for source, target in links if source == node] for node in nodes}
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(score for node, score in scores.items() if not targets[node])
-        updated = dict.fromkeys(nodes, (0.15 + 0.85 * stranded) / len(nodes))
-        for source, target in links:
-            updated[target] += 0.85 * scores[source] / len(targets[source])
-        scores = updated
-    return scores
-
-
 @pytest.mark.parametrize("link_count, iterations", [(0, 2), (60, 7)])
 def test_page_rank_with_a_hub_and_nodes_without_links(spark, link_count, iterations):
     rng = random.Random(5)

@@ -4,6 +4,7 @@ import hashlib
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import invoice, page, tweet
 from tests.support import export, folder_contents, records, tuples
@@ -13,6 +14,7 @@ from weirhouse.sources.files import read_files
 from weirhouse.sources.raw import PAGE_SCHEMA, TWEET_SCHEMA
 from weirhouse.sources.tables import literal_table
 from weirhouse.streaming.bronze import BronzeIngest
+from weirhouse.streaming.inputs import raw_stream
 from weirhouse.streaming.sales import InvoiceSales, OnlineSales
 from weirhouse.streaming.tweets import DailySentiment, SentimentLoad
 
@@ -42,7 +44,7 @@ def run_over_tweets(spark, make_load, inbox):
     for tweets in (FIRST_TWEETS, LATE_TWEETS, []):
         if tweets:
             records(spark, TWEET_SCHEMA, tweets).write.mode("append").parquet(inbox)
-        stream = spark.readStream.schema(TWEET_SCHEMA).parquet(inbox)
+        stream = raw_stream(spark, inbox, "tweets")
         make_load().start(stream, until_caught_up=True).awaitTermination()
     return make_load()
 
@@ -81,11 +83,30 @@ def test_late_tweets_correct_their_day_and_a_replay_changes_nothing(spark, tmp_p
     assert tuples(load.daily()) == [(date(2024, 3, 1), "General", 2, 1, 0, 3, 0.5)]
 
 
+def test_a_batch_that_dies_before_its_commit_is_loaded_once_by_the_restart(spark, tmp_path):
+    class Dying(DailySentiment):
+        def merge(self, batch, change):
+            super().merge(batch, change)
+            if change.number == 2:
+                raise ConnectionError("outage")
+
+    inbox, root = str(tmp_path / "in"), str(tmp_path / "daily")
+    for tweets in (FIRST_TWEETS, LATE_TWEETS):
+        records(spark, TWEET_SCHEMA, tweets).coalesce(1).write.mode("append").parquet(inbox)
+    stream = raw_stream(spark, inbox, "tweets", files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        Dying(spark, root).start(stream, until_caught_up=True).awaitTermination()
+    load = DailySentiment(spark, root)
+    assert tuples(load.daily(), "tweets", "engagement") == [(1, 1)]
+    load.start(stream, until_caught_up=True).awaitTermination()
+    assert tuples(load.daily(), "tweets", "engagement") == [(2, 3)]
+
+
 def test_a_load_whose_progress_is_lost_refuses_to_start(spark, tmp_path):
     load = DailySentiment(spark, str(tmp_path / "daily"))
     load.apply(records(spark, TWEET_SCHEMA, FIRST_TWEETS), batch_id=0)
     with pytest.raises(MissingInput, match="progress"):
-        load.start(spark.readStream.schema(TWEET_SCHEMA).parquet(str(tmp_path)))
+        load.start(raw_stream(spark, str(tmp_path), "tweets"))
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2, 1)])

@@ -33,12 +33,12 @@ FEED_TO_TABLE_NAMES = {"user": "user_info", "_meta": "meta"}
 TWEET_SCHEMA = f"source_file string, record_no bigint, {_tweet_fields('user_info', 'meta')}"
 PAGE_SCHEMA = "source_file string, page_no bigint, text string, modified_at timestamp"
 FILE_SCHEMA = "path string, modified_at timestamp, content binary"
+RECORD_SCHEMAS = {"tweets": TWEET_SCHEMA, "invoice_pages": PAGE_SCHEMA, "source_files": FILE_SCHEMA}
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> TableFolder:
     """The raw inputs kept as Parquet tables in one folder."""
-    schemas = {"tweets": TWEET_SCHEMA, "invoice_pages": PAGE_SCHEMA, "source_files": FILE_SCHEMA}
-    return TableFolder(spark, data_dir, schemas)
+    return TableFolder(spark, data_dir, RECORD_SCHEMAS)
 
 
 def with_plain_headers(export: DataFrame) -> DataFrame:
