@@ -14,8 +14,9 @@ from weirhouse.model.schema import CONTROL_MEASURES, DIMENSIONS, FACTS
 from weirhouse.operators.profile import per_table
 from weirhouse.session import concurrently
 from weirhouse.silver.jobs import INVENTORY_EXPORTS
-from weirhouse.silver.view import silver_tables
+from weirhouse.silver.view import silver_tables, silver_view
 from weirhouse.sources.lake import scratch_lake
+from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import DerivedTables, stack
 
@@ -147,7 +148,7 @@ def gold_inventory_build(
     request: WindowRequest = WindowRequest("custom", start=date(2021, 1, 1), end=YEAR_END),
 ) -> DataFrame:
     """Add the stock fact to a gold layer that was built before any inventory arrived, and return it."""
-    silver, gold = silver_tables(spark, data_dir), scratch_lake(spark).gold
+    silver, gold = silver_view(raw_tables(spark, data_dir), every_sale=False), scratch_lake(spark).gold
     before_inventory = DerivedTables([name for name in silver if name not in INVENTORY_EXPORTS], silver.__getitem__)
     shared = derive_gold(before_inventory, ("dim_product", "dim_date"))
     concurrently(lambda name: gold.write(name, shared[name]), shared)

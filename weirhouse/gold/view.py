@@ -11,7 +11,8 @@ from weirhouse.gold.window import BatchWindow, WindowRequest, sales_period
 from weirhouse.model.schema import DIMENSIONS
 from weirhouse.session import concurrently
 from weirhouse.silver.tweets import RECORD_KEY
-from weirhouse.silver.view import silver_tables
+from weirhouse.silver.view import silver_view
+from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import DerivedTables, Tables
 
@@ -95,4 +96,5 @@ def gold_tables(
     spark: SparkSession, data_dir: str, *names: str, sales_columns: Sequence[str] = _SALES_COLUMNS
 ) -> dict[str, DataFrame]:
     """The named gold tables over the whole sales period, from a folder of raw tables."""
-    return derive_gold(staged_for(names, silver_tables(spark, data_dir), sales_columns), names)
+    silver = silver_view(raw_tables(spark, data_dir), every_sale="fact_sales" in names)
+    return derive_gold(staged_for(names, silver, sales_columns), names)

@@ -20,8 +20,12 @@ _PARSED = {
 SILVER_TABLES = (*EXPORTS, *_PARSED, "sales")
 
 
-def silver_view(raw: Tables) -> Tables:
-    """The same tables that the silver jobs store, as unevaluated DataFrames."""
+def silver_view(raw: Tables, every_sale: bool = True) -> Tables:
+    """The same tables that the silver jobs store, as unevaluated DataFrames.
+
+    Without ``every_sale``, one line stands for each online order in ``sales``. That gives the same
+    days and source types, and a huge order shrinks before its lines meet their header.
+    """
 
     def build(name: str) -> DataFrame:
         if name in EXPORTS:
@@ -29,15 +33,17 @@ def silver_view(raw: Tables) -> Tables:
         if name in _PARSED:
             parse, source = _PARSED[name]
             return parse(raw[source])
-        return _sales(raw, silver)
+        return _sales(raw, silver, every_sale)
 
     silver = DerivedTables(SILVER_TABLES, build)
     return silver
 
 
-def _sales(raw: Tables, silver: Tables) -> DataFrame:
+def _sales(raw: Tables, silver: Tables, every_sale: bool) -> DataFrame:
     """With no parsed invoices at hand, only each order's last page needs to be parsed at all."""
     exports = concurrently(silver.__getitem__, ("salesorderheader", "salesorderdetail", "product"))
+    if not every_sale:
+        exports["salesorderdetail"] = exports["salesorderdetail"].dropDuplicates(["salesorderid"])
     return sales_lines(exports, parse_items(last_issued(invoice_pages(raw["invoice_pages"]))))
 
 
