@@ -64,7 +64,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``content`` to its ``path`` below the root, unless that file exists. Safe to repeat."""
     base = storage.qualified(files.sparkSession, root)
-    _run(_for_each_row(files.select("path", "content"), lambda *file: _write_new(base, *file), "path string"))
+    _run(_for_each_row(files.select("path", "content"), lambda *file: write_new_file(base, *file), "path string"))
 
 
 def move_files(moves: DataFrame) -> None:
@@ -78,6 +78,26 @@ def move_files(moves: DataFrame) -> None:
     _run(_for_each_row(spread, _move, "path string"))
 
 
+def write_new_file(root: str, path: str, content: bytes) -> None:
+    """Inside a task: make the whole file appear at once below a qualified root, unless it exists."""
+    if ".." in path.split("/"):
+        raise ValueError(f"'{path}' points outside {root}")
+    fs, target = _resolve(f"{root}/{path}")
+    if not _exists(fs, target):
+        folder = posixpath.dirname(target)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+        fs.create_dir(folder)
+        with fs.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
+        fs.move(unfinished, target)
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """Inside a task: the bytes of the file at a qualified location, as a stream."""
+    fs, path = _resolve(location)
+    return fs.open_input_stream(path, compression=None)
+
+
 def _existing(spark: SparkSession, folder: str) -> str:
     if not storage.exists(spark, folder):
         raise MissingInput(f"folder {folder} is missing")
@@ -131,19 +151,6 @@ def _expand(location: str, path: str, size: int | None, is_folder: bool, levels:
         yield from _expand(f"{location}/{name}", posixpath.join(path, name), child.size, not child.is_file, levels - 1)
 
 
-def _write_new(root: str, path: str, content: bytes) -> None:
-    if ".." in path.split("/"):
-        raise ValueError(f"'{path}' points outside {root}")
-    fs, target = _resolve(f"{root}/{path}")
-    if not _exists(fs, target):
-        folder = posixpath.dirname(target)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-        fs.create_dir(folder)
-        with fs.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
-        fs.move(unfinished, target)
-
-
 def _move(location: str, target: str, displaced: str) -> None:
     fs, source = _resolve(location)
     if not _exists(fs, source):
