@@ -83,6 +83,19 @@ def map_chunks(
     return texts.mapInArrow(apply, schema)
 
 
+def filled_lists(sized_items: Iterable[tuple[int, object]], size: int) -> Iterator[list]:
+    """Consecutive items in lists, each ending with the item that brings it to ``size``."""
+    items, filled = [], 0
+    for item_size, item in sized_items:
+        items.append(item)
+        filled += item_size
+        if filled >= size:
+            yield items
+            items, filled = [], 0
+    if items:
+        yield items
+
+
 def lists_by_text(owners: np.ndarray, texts: int, **fields: np.ndarray | pa.Array) -> pa.Array:
     """One list of structs for each of so many ``texts``, from entries whose ``owners`` ascend."""
     entries = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -5,16 +5,67 @@ text) and ``pages`` (page_id, url, html). Where an operator makes files or token
 them back and returns checksums, which is what one compares between two runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.llm.credentials import scan_secrets
+from weirhouse.llm.decontamination import find_contamination
+from weirhouse.llm.language import identify_languages, train_language_model
+from weirhouse.llm.near_duplicates import near_duplicate_classes
 from weirhouse.llm.packing import cut_into_pieces, pack_pieces
+from weirhouse.llm.repetition import judge_repetition
 from weirhouse.llm.token_files import read_token_files, write_token_files
+from weirhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from weirhouse.llm.warc import read_warc, write_warc
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import TableFolder
 
 
+def is_held_out() -> Column:
+    """The third of the documents from which no model learns, so that it can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near duplicates of each document."""
+    return near_duplicate_classes(TableFolder(spark, sf_dir)["documents"])
+
+
+def repetition_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether it is kept."""
+    return judge_repetition(TableFolder(spark, sf_dir)["documents"])
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in each document."""
+    return scan_secrets(TableFolder(spark, sf_dir)["documents"])
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by a model learned from those that are not held out."""
+    documents = TableFolder(spark, sf_dir)["documents"]
+    predicted = identify_languages(documents, train_language_model(documents.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out(), "lang_pred", "score", "spans")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model learned from those that are not held out."""
+    tables = TableFolder(spark, sf_dir)
+    scored = score_toxicity(tables["documents"], toxicity_model(tables["documents"], tables["labels"]))
+    return scored.select("doc_id", is_held_out(), "score", "predicted")
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen no label of a held-out document."""
+    return train_toxicity_model(documents, labels.where(~is_held_out()))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that each document gives away."""
+    tables = TableFolder(spark, sf_dir)
+    return find_contamination(tables["documents"], tables["benchmark"])
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as range-coded token files; from these, each one's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")

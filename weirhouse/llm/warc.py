@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import arrow_schema
+from weirhouse.llm.corpus import arrow_schema, filled_lists
 from weirhouse.llm.manifests import files_in_tasks, read_manifest, write_manifest
 from weirhouse.operators.joins import lookup
 from weirhouse.sources import storage
@@ -85,7 +85,7 @@ def write_warc(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
         records = (page_record(date=date, **row) for rows in slices for row in rows.to_pylist())
-        for number, group in enumerate(_filling(((len(record), record) for record in records), archive_bytes)):
+        for number, group in enumerate(filled_lists(((len(record), record) for record in records), archive_bytes)):
             content = compress_archive([_info_record(date, group[0]), *group], level)
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}-{xxhash.xxh3_64_hexdigest(content)}.warc.zst"
             write_new_file(root, name, content)
@@ -124,25 +124,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (name for batch in batches for name in batch["file"].to_pylist()):
-            for rows in _filling(sized_rows(file), _BATCH_BYTES):
+            for rows in filled_lists(sized_rows(file), _BATCH_BYTES):
                 yield pa.record_batch(list(zip(*rows)), output)
 
     return files_in_tasks(manifest.select("file"), manifest.count()).mapInArrow(read, _RECORDS)
 
 
-def _filling[Item](sized_items: Iterable[tuple[int, Item]], size: int) -> Iterator[list[Item]]:
-    """Consecutive items in lists, each ending with the item that brings it to ``size``."""
-    items, filled = [], 0
-    for item_size, item in sized_items:
-        items.append(item)
-        filled += item_size
-        if filled >= size:
-            yield items
-            items, filled = [], 0
-    if items:
-        yield items
-
-
 def page_record(
     page_id: int | None, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None, date: str
 ) -> bytes:
