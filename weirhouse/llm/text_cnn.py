@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from weirhouse.llm.words import hash_strings
 
-STEM_LENGTHS = (3, 4, 5, 7)
+STEM_LENGTHS = (4, 5, 7)
 
 # Row 0 of the embeddings stays zero. It stands for padding and for features that own no row.
 _BLANK = 0
