@@ -1,10 +1,10 @@
 """One block of token ids, compressed by an adaptive context-mixing range coder.
 
 Three models predict the next id. Order 2 and order 1 each name the id that has lately followed the
-last two ids, or the last one, with a confidence. Order 0 gives every id its frequency so far. The
-coder divides its range among the three by weights that it learns separately for each combination of
-confidences. The decoder repeats the same learning, so no statistics are stored, and each block starts
-from nothing.
+last two ids, or the last one, with a confidence. Order 0 gives every id its frequency among those
+that the other two missed. The coder divides its range among the three by weights that it learns
+separately for each combination of confidences. The decoder repeats the same learning, so no statistics
+are stored, and each block starts from nothing.
 
 A block is cut into lanes that share the models and advance together, each with its own range. One
 step is thus a few array operations for thousands of ids.
@@ -24,7 +24,8 @@ MAX_BLOCK_IDS = 1 << 20
 
 _HEADER = "<5I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_LANE_IDS = 256
+# Not a power of two, at which lanes would compete for the same cache lines.
+_LANE_IDS = 250
 _WEIGHT_BITS = 10
 _ORDER_2_BITS = 17
 _REFRESH_STEPS = 32
@@ -93,7 +94,7 @@ class _Models:
             table[contexts] = old + steps.take(events) + (fresh - old) * (small_events & standing == 0)
         self._context_2 = (self._context_1 * 40503 + wide_symbols) & ((1 << _ORDER_2_BITS) - 1)
         self._context_1 = wide_symbols
-        self._uncounted.append((wide_symbols, events))
+        self._uncounted.append((entries, events))
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
@@ -108,8 +109,8 @@ class _Models:
     def _refresh(self) -> None:
         """Turn the counts so far into order-0 frequencies and mixing weights."""
         if self._uncounted:
-            symbols, events = map(np.concatenate, zip(*self._uncounted))
-            self._symbol_counts += np.bincount(symbols, minlength=self.alphabet)
+            entries, events = map(np.concatenate, zip(*self._uncounted))
+            self._symbol_counts += np.bincount(entries, minlength=self.alphabet + 1)[1:]
             self._event_counts += np.bincount(events, minlength=len(_EVENTS)) - self._event_counts // 4
             self._uncounted = []
         frequencies = _shares(4 * self._symbol_counts + 1, self.frequency_bits)
@@ -136,18 +137,18 @@ def encode_block(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, ID_TYPE)
     lanes = -(-len(ids) // _LANE_IDS)
     steps = -(-len(ids) // lanes)
-    is_used = np.bincount(ids) > 0
-    alphabet = np.flatnonzero(is_used)
-    symbols = np.zeros(lanes * steps, np.int32)
-    symbols[: len(ids)] = (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
+    by_lane = np.pad(ids, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps)
+    is_used = np.zeros(int(ids.max()) + 1, bool)
+    is_used[ids] = True
+    alphabet, symbol_of = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
 
     models = _Models(len(alphabet), lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     # One column for each lane. A carry out of ``low`` is noted beside the next word and belongs to the one before.
     words, carries = np.zeros((steps + 1) * lanes, np.uint32), np.zeros((steps + 1) * lanes, bool)
     cursor, carried = np.arange(lanes), np.zeros(lanes, bool)
-    for step_symbols in np.ascontiguousarray(symbols.reshape(lanes, steps).T):
-        starts, sizes = models.interval(models.predict(), step_symbols)
+    for step_ids in by_lane.T:
+        starts, sizes = models.interval(models.predict(), symbol_of.take(step_ids))
         span >>= models.total_bits
         starts *= span
         span *= sizes
@@ -184,7 +185,7 @@ def decode_block(block: bytes) -> np.ndarray:
     models = _Models(distinct, lanes)
     offset, span = words[0].astype(np.uint64) << _WORD_BITS | words[1], np.full(lanes, ~np.uint64(0))
     cursor = np.arange(lanes) + 2 * lanes
-    symbols = np.empty((steps, lanes), np.int32)
+    ids = np.empty((steps, lanes), ID_TYPE)
     for step in range(steps):
         missed = models.predict()
         events = missed.astype(np.intp)
@@ -193,7 +194,7 @@ def decode_block(block: bytes) -> np.ndarray:
         found = models.symbol_at((points // models.weights.take(events)).view(np.int64))
         found += (models.guess_1 - found) * (points >= models.weight_starts[1:].take(events))
         found += (models.guess_2 - found) * (points >= models.weight_starts[2:].take(events))
-        symbols[step] = found
+        ids[step] = alphabet.take(found)
         starts, sizes = models.interval(missed, found)
         offset -= starts * span
         span *= sizes
@@ -202,7 +203,7 @@ def decode_block(block: bytes) -> np.ndarray:
         offset[narrow] = offset.take(narrow) << _WORD_BITS | words.take(places)
         cursor[narrow], span[narrow] = places + lanes, span.take(narrow) << _WORD_BITS
 
-    ids = alphabet.take(symbols).T.ravel()[:count]
+    ids = ids.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise ValueError("a block of token ids does not match its checksum")
     return ids

@@ -16,15 +16,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from weirhouse.llm.piece_cache import PieceCache
 from weirhouse.llm.words import bounds_of, bytes_of, cut_bytes
 
 # How ids stand in binary columns and checksums.
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers so many pieces of at most so many bytes, which takes about 100 MB.
-_REMEMBERED_PIECES = 690_000
-_REMEMBERED_PIECE_BYTES = 32
 _PIECES_PER_STRING = 64
 
 
@@ -55,7 +53,7 @@ class TextEncoder:
             tokenizer = Tokenizer.from_str(state["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, token_bytes=_token_bytes(tokenizer), known={})
+            state.update(tokenizer=tokenizer, token_bytes=_token_bytes(tokenizer), known=PieceCache())
         return state
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,24 +66,14 @@ class TextEncoder:
         is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids, piece_offsets = bytes_of(self._packed_ids(pieces.dictionary).take(pieces.indices))
-        return ids.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each piece, as bytes."""
         known = self._state()["known"]
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(known.get, pieces), object, len(pieces))
-        missing = np.flatnonzero(~packed.astype(bool))
-        if len(missing):
-            data, offsets = bytes_of(distinct.take(missing))
-            packed[missing] = self._encode_pieces(data, offsets).to_numpy(zero_copy_only=False)
-            short = missing[np.diff(offsets) <= _REMEMBERED_PIECE_BYTES]
-            if len(known) + len(short) > _REMEMBERED_PIECES:
-                known.clear()
-            known.update(zip(pieces[short], packed[short]))
-        return pa.array(packed, pa.large_binary())
+        entries = known.find(data, cuts)
+        if len(missing := np.flatnonzero(entries == 0)):
+            new = cut_bytes(data, cuts).take(missing).dictionary_encode()
+            pieces = bytes_of(new.dictionary)
+            entries[missing] = known.add(*pieces, *bytes_of(self._encode_pieces(*pieces)))[new.indices.to_numpy()]
+        ids, piece_offsets = bytes_of(known.values(entries))
+        return ids.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Pieces go to the library joined wherever it will part them again. Tokens spell out their bytes,
