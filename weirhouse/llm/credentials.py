@@ -20,6 +20,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 200
 REDACTION = "[REDACTED]"
 
+_BLOCK_CHARS = 256
+
 
 class Kind(NamedTuple):
     """Matches of ``pattern`` are taken leftmost and without overlap; then those without ``required`` are dropped."""
@@ -33,12 +35,19 @@ class Kind(NamedTuple):
 
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
+_PORT = "(?::[0-9]{1,5})?"
+_HOST = f"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9]{_PORT}"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # What is looked for. Findings that start at the same place are listed in this order.
 KINDS = (
-    Kind("assign", SECRET, True, rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}+", rf"^\w+{_IS}{_VALUE}{{8}}"),
+    Kind(
+        "assign",
+        SECRET,
+        True,
+        rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}+",
+        rf"^\w+{_IS}{_VALUE}{{8}}",
+    ),
     Kind("access", IDENTIFIER, True, "AKIA[A-Z0-9]{12,}"),
     Kind("hex", SECRET, True, "[0-9a-f]{32,}"),
     Kind(
@@ -64,7 +73,7 @@ KINDS = (
     ),
     Kind("url", ENDPOINT, False, rf"(?<![a-z])[a-z][a-z0-9+]{{1,19}}+://(?:[^\s/@]+@)?{_HOST}"),
     Kind("host", ENDPOINT, False, rf"(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){_IS}(?![a-z0-9+]+://){_HOST}"),
-    Kind("address", ENDPOINT, False, rf"(?=[0-9])(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?::[0-9]{{1,5}})?(?!\w|\.[0-9])"),
+    Kind("address", ENDPOINT, False, rf"(?=[0-9])(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}{_PORT}(?!\w|\.[0-9])"),
 )
 _SCOPE_BREAK = Kind("break", None, False, r"\n(?=[ \t\r]*\n|\[[^\]\n]+\][ \t\r]*\n)")
 
@@ -103,19 +112,28 @@ def redact_secrets(documents: DataFrame, reach: int = REACH, mark: str = REDACTI
     A text without spans, null included, stays as it is. A column ``n_chars`` follows a changed text.
     """
     clean, suspects = split_by_findings(documents, find_secrets(documents, reach))
-    text, spans = text_of("document.text"), F.col("spans")
+    # Finding a place in UTF-8 takes a walk from the start, so a long text with many spans is walked in blocks.
+    blocks = F.regexp_extract_all(text_of("document.text"), F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    spans = F.col("spans")
+
+    def text_between(start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+        around = F.array_join(F.slice("blocks", first + 1, last - first + 1), "")
+        return F.substr(around, start % _BLOCK_CHARS + 1, end - start)
 
     def text_before(span: Column) -> Column:
         resumes = F.zeroifnull(span["covered_to"])
-        gap = F.concat(F.substr(text, resumes + 1, span["start"] - resumes), F.lit(mark))
-        return F.when(span["covered_to"].isNull() | (span["start"] > resumes), gap)
+        is_apart = span["covered_to"].isNull() | (span["start"] > resumes)
+        return F.when(is_apart, F.concat(text_between(resumes, span["start"]), F.lit(mark)))
 
-    redacted = F.concat(F.array_join(F.transform(spans, text_before), ""), F.substr(text, F.array_max("spans.end") + 1))
+    rest = text_between(F.array_max("spans.end"), F.size("blocks").cast("long") * _BLOCK_CHARS)
+    redacted = F.when(spans.isNotNull(), F.concat(F.array_join(F.transform(spans, text_before), ""), rest))
     changed = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.length("redacted").cast(documents.schema["n_chars"].dataType))
-    revised = F.when(spans.isNull(), F.col("document")).otherwise(changed).alias("document")
-    return clean.union(suspects.withColumn("redacted", redacted).select(revised).select("document.*"))
+    revised = F.when(spans.isNull(), F.col("document")).otherwise(changed)
+    suspects = suspects.withColumn("blocks", blocks).withColumn("redacted", redacted)
+    return clean.union(suspects.select(F.inline(F.array(revised))))
 
 
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
@@ -127,7 +145,8 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     reported = parts.where("is_strong").unionByName(_linked(parts.where("NOT is_strong"), parts, reach))
     # A weak match that only restates a strong one adds nothing.
     first_kind = F.min("rank").over(Window.partitionBy("row", "start", "end"))
-    distinct = reported.repartition("row").distinct().withColumn("first_kind", first_kind).where("is_strong OR rank = first_kind")
+    distinct = reported.repartition("row").distinct().withColumn("first_kind", first_kind)
+    distinct = distinct.where("is_strong OR rank = first_kind")
     earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     span = F.struct("start", "rank", "end", "kind", "is_strong", "covered_to")
     ordered = distinct.withColumn("covered_to", F.max("end").over(earlier))
@@ -172,10 +191,11 @@ def _steps(kind: Kind, rank: int, matches: Column) -> Column:
 
 
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts, some more than once, within ``reach`` of a complement: a secret and any other role complete each other.
+    """The weak parts, some more than once, within ``reach`` of a complement.
 
-    This is an interval join on cells of that width. The parts of a cell are reduced to their hull first,
-    so a text full of matches makes no pairs. No gap in a hull is wide enough to hide a miss.
+    A secret and any other role complete each other. This is an interval join on cells as wide as the
+    reach. The parts of a cell are reduced to their hull first, so a text full of matches makes no pairs.
+    No gap in a hull is wide enough to hide a miss.
     """
     width = max(reach, 1)
 
