@@ -2,7 +2,7 @@
 
 After Ding et al., "Fewer Truncations Improve Language Modeling" (2024): a document is cut only if it is
 longer than the window, and the pieces go, longest first, into the fullest window that still has room.
-Three steps: ``cut_into_pieces``, ``pack_pieces`` and ``assemble_sequences``.
+``pack_documents`` does both, and ``assemble_sequences`` joins the pieces of each window.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from weirhouse.functions.money import sum_or_zero
 from weirhouse.llm.corpus import map_chunks, texts_of
 from weirhouse.llm.tokens import ID_TYPE, TextEncoder
 from weirhouse.llm.words import bounds_of, cut_bytes, places_in_runs
-from weirhouse.sources.scratch import stage
 
 WINDOW = 2048
 
@@ -26,6 +26,15 @@ _PLACEMENT = ("sequence_id", "offset")
 _SEQUENCE_BITS = 32
 
 
+def pack_documents(
+    documents: DataFrame, vocabulary: str | None = None, end_id: int = 1, window: int = WINDOW
+) -> DataFrame:
+    """The pieces of ``cut_into_pieces`` with their ids, placed by ``pack_pieces``. The ids are shuffled once."""
+    # No token is shorter than a byte.
+    most_pieces = texts_of(documents).agg(sum_or_zero(F.floor(F.octet_length("text") / window) + 1)).first()[0]
+    return pack_pieces(cut_into_pieces(documents, vocabulary, end_id, window), most_pieces, window)
+
+
 def cut_into_pieces(
     documents: DataFrame, vocabulary: str | None = None, end_id: int = 1, window: int = WINDOW
 ) -> DataFrame:
@@ -49,16 +58,15 @@ def cut_into_pieces(
     return map_chunks(texts_of(documents), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = 8192) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and a ``length`` from 1 to ``window``.
+def pack_pieces(pieces: DataFrame, count: int, window: int = WINDOW, group_pieces: int = 8192) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to about ``count`` pieces with ``doc_id``, ``start`` and ``length``.
 
     Other columns travel along, but any of those two names is replaced. Pieces are dealt at random into
     groups of about ``group_pieces``, each packed by itself, so every group sees the corpus's mix of
     lengths and a task's memory does not grow with it. Ties go by ``doc_id`` and ``start``. Sequence
     ids are unique but have gaps, and no pieces give no sequences.
     """
-    pieces, metrics = stage(pieces.drop(*_PLACEMENT))
-    groups = max(1, -(-metrics["rows"] // group_pieces))
+    pieces, groups = pieces.drop(*_PLACEMENT), max(1, -(-count // group_pieces))
     schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
@@ -80,8 +88,8 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("filled"))
-    missing = F.when(F.bit_count("filled") == 1, 0).otherwise(window - F.col("filled"))
-    padding = F.substring(F.lit(np.full(window, pad_id, ID_TYPE).tobytes()), 1, (missing * ID_TYPE.itemsize).cast("int"))
+    missing = F.when(F.bit_count("filled") == 1, 0).otherwise(window - F.col("filled")).cast("int")
+    padding = F.substring(F.lit(np.full(window, pad_id, ID_TYPE).tobytes()), 1, missing * ID_TYPE.itemsize)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return sequences.select("sequence_id", F.col("pieces.length").alias("lengths"), F.concat(ids, padding).alias("ids"))
 

@@ -17,7 +17,7 @@ from weirhouse.llm.repetition import judge_repetition
 from weirhouse.llm.token_files import read_token_files, write_token_files
 from weirhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from weirhouse.llm.warc import read_warc, write_warc
-from weirhouse.sources.scratch import scratch_folder
+from weirhouse.sources.scratch import scratch_folder, stage
 from weirhouse.sources.tables import TableFolder
 
 
@@ -81,11 +81,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(TableFolder(spark, sf_dir)["documents"])
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids, so that no ids are shuffled."""
-    pieces = cut_into_pieces(documents, end_id=1)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(TableFolder(spark, sf_dir)["documents"], end_id=1)
+    summed, metrics = stage(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(summed, metrics["rows"])
