@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their own
-columns; the last returns where each piece of each document lies in the sequences. ``sf_dir`` is a
+columns; the last returns the token ids of each piece and its place in the sequences. ``sf_dir`` is a
 folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
 
 A null or empty text passes the filters and is packed as its end id; all such texts are duplicates of
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.llm.credentials import redact_secrets
 from weirhouse.llm.decontamination import drop_contaminated
 from weirhouse.llm.near_duplicates import drop_near_duplicates
-from weirhouse.llm.queries import packing_plan, toxicity_model
+from weirhouse.llm.packing import pack_documents
+from weirhouse.llm.queries import toxicity_model
 from weirhouse.llm.toxicity import drop_toxic
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import TableFolder
@@ -42,7 +43,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
-    return packing_plan(docs)
+    return pack_documents(docs)
 
 
 STAGES = [
