@@ -35,7 +35,10 @@ _MEANINGS = {"|": "<|", "\\": "<\\", "n": "\n"}
 # Ever more is escaped: nothing, what would break the grammar, and also what looks like an escape.
 _VERBATIM, _STRUCTURE, _EVERYTHING = range(3)
 
-_PARTS = "conv_id bigint, block bigint, part bigint, n_turns bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+_PARTS = (
+    "conv_id bigint, block bigint, part bigint, n_turns bigint, text string,"
+    " loss_spans array<struct<start: bigint, end: bigint>>"
+)
 _SUMMARIES = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )

@@ -65,7 +65,10 @@ class Matching(NamedTuple):
 
 
 class Reading(NamedTuple):
-    """The tokens of a chunk of texts. ``values`` has a hash of each slot's words with its type in the low two bits, else 0."""
+    """The tokens of a chunk of texts.
+
+    For a slot, ``values`` has a hash of its words with its type in the low two bits; for a plain word, 0.
+    """
 
     tokens: np.ndarray
     values: np.ndarray

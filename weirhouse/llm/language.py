@@ -84,7 +84,9 @@ _MOST_EVIDENCE = 6.0
 _RULED_OUT = 1000.0
 
 _COUNTS = "lang string, feature bigint, count bigint"
-_PREDICTIONS = "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+_PREDICTIONS = (
+    "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+)
 
 
 class LanguageModel(NamedTuple):
@@ -161,7 +163,7 @@ def _check_language_count(count: int, most: int) -> None:
 
 
 def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the buckets of all n-grams of the words, with a mark around each word, and how many each word has."""
+    """For each order, the buckets of the n-grams of the words, their ends marked, and how many each word has."""
     folded = pc.utf8_lower(vocabulary)
     lengths = pc.utf8_length(folded).to_numpy()
     bounds = bounds_of(lengths)
@@ -215,8 +217,8 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
 
     edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
     firsts, lasts = edges[:-1], edges[1:] - 1
-    ends = words.starts[lasts] + lengths[lasts]
-    spans = lists_by_text(owners[firsts], len(texts), start=words.starts[firsts], end=ends, lang=names.take(labels[firsts]))
+    starts, ends = words.starts[firsts], words.starts[lasts] + lengths[lasts]
+    spans = lists_by_text(owners[firsts], len(texts), start=starts, end=ends, lang=names.take(labels[firsts]))
     return [names.take(winners), share * confidence, spans]
 
 

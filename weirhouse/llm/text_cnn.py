@@ -77,6 +77,10 @@ class TextCnn(NamedTuple):
         """The vector of each word, given the rows of its features."""
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
+    def logit_of(self, text: Text) -> float:
+        """The log odds for one text."""
+        return self.logit(self.vectors_of(self.rows_of(text.features))[text.codes])
+
     def logit(self, vectors: np.ndarray) -> float:
         """The log odds for one text, given the vectors of all its words."""
         padded, pooled = self.pad(vectors), self.output.shape[1]

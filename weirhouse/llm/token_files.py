@@ -69,7 +69,8 @@ def write_token_files(
             content = file.content()
             name = f"{part:07d}-{number:05d}-{xxhash.xxh3_64_hexdigest(content)}.cmrc"
             write_new_file(root, name, content)
-            yield pa.record_batch([[name], [part], [start], [file.n_documents], [file.n_tokens], [len(content)]], output)
+            entry = (name, part, start, file.n_documents, file.n_tokens, len(content))
+            yield pa.record_batch([[value] for value in entry], output)
             start += file.n_tokens
 
     ordered = texts_of(documents).orderBy("doc_id", F.xxhash64("text"))

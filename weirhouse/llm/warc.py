@@ -8,7 +8,7 @@ while the headers and markup that records share are stored once.
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -83,7 +83,7 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        slices = (batch.slice(row, _ROWS_AT_ONCE) for batch in batches for row in range(0, len(batch), _ROWS_AT_ONCE))
         records = (page_record(date=date, **row) for rows in slices for row in rows.to_pylist())
         for number, group in enumerate(filled_lists(((len(record), record) for record in records), archive_bytes)):
             content = compress_archive([_info_record(date, group[0]), *group], level)
@@ -131,7 +131,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_record(
-    page_id: int | None, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    digest: str,
+    size: int,
+    payload: bytes | None,
+    refers_to: int | None,
+    date: str,
 ) -> bytes:
     """A response record, or a revisit if it ``refers_to`` another page. Both keep the HTTP headers."""
     fields = {
@@ -201,11 +207,12 @@ def compress_archive(records: list[bytes], level: int) -> bytes:
     dictionary = _build_dictionary(records, level)
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
-    return b"".join([struct.pack(_SKIPPABLE, DICTIONARY_MAGIC, len(packed)), packed, *map(compressor.compress, records)])
+    leading_frame = struct.pack(_SKIPPABLE, DICTIONARY_MAGIC, len(packed)) + packed
+    return b"".join([leading_frame, *map(compressor.compress, records)])
 
 
 def _build_dictionary(records: list[bytes], level: int) -> zstandard.ZstdCompressionDict:
-    """Train on records from all over the archive. The trainer needs a few samples, so a tiny archive repeats its own."""
+    """Train on records from all over the archive. A tiny one repeats its records, as the trainer needs several."""
     total = sum(map(len, records))
     size = min(_DICTIONARY_BYTES, max(1024, total // 100))
     stride = max(1, total // (size * _SAMPLE_BYTES_PER_DICTIONARY_BYTE))
