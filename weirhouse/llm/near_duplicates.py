@@ -16,12 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.bag_minhash import overlaps, shingle_bags, signatures
 from weirhouse.llm.corpus import ROW_KEY_FIELD, map_chunks, row_key, split_by_findings, texts_of
-from weirhouse.llm.words import window_hashes
+from weirhouse.llm.count_sketch import cells_of, count_hashes
+from weirhouse.llm.words import places_in_runs, window_hashes
 from weirhouse.operators.dedupe import first_per_key
 from weirhouse.operators.graph import connected_components
 from weirhouse.operators.joins import lookup
@@ -36,7 +37,7 @@ class Similarity(NamedTuple):
     """What counts as a near duplicate, and how candidates are found.
 
     With the default bands, a pair exactly at the threshold is missed once in 20 million times.
-    ``block_shingles`` bounds a task's memory and has no influence on the result.
+    The size of a block, in shingles and in texts, bounds a task's work and has no influence on the result.
     """
 
     threshold: float = 0.8
@@ -44,6 +45,7 @@ class Similarity(NamedTuple):
     bands: int = 32
     band_slots: int = 4
     block_shingles: int = 1 << 18
+    block_texts: int = 192
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,7 +105,8 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
         bags = shingle_bags(chunk["text"], similarity.shingle_words)
         digests = [xxhash.xxh3_128_digest(bag) for bag in np.split(bags.shingles, bags.bounds[1:-1])]
         buckets = window_hashes(signatures(bags, bands * band_slots).ravel(), band_slots)[::band_slots].view(np.int64)
-        return [chunk["row"], digests, bags.weights, pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * bands, buckets)]
+        by_text = pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * bands, buckets)
+        return [chunk["row"], digests, bags.weights, by_text]
 
     schema = f"{ROW_KEY_FIELD}, digest binary, weight bigint, bands array<bigint>"
     return map_chunks(texts_of(documents, row_key()), sign, schema)
@@ -124,8 +127,7 @@ def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks_filled(counted: Column, similarity: Similarity) -> Column:
-    """A short text is charged more than its weight, because a tile also needs a cell for each two texts."""
-    charge = F.greatest("weight", F.lit(int(similarity.block_shingles**0.5)))
+    charge = F.greatest("weight", F.lit(similarity.block_shingles // similarity.block_texts))
     return F.ceil(F.sum(F.when(counted, charge).otherwise(0)) / similarity.block_shingles)
 
 
@@ -199,21 +201,25 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``bucket`` for each shingle that can be the rarest one which the text shares with a similar text.
 
     Two texts overlap in at most that shingle and the more common ones, which limits the weight of a
-    partner to ``heaviest_partner``. A text with enough shingles of its own gets no bucket at all.
+    partner to ``heaviest_partner``. That holds for any order that all texts agree on, so rough counts
+    are enough. A text with enough shingles of its own shares no bucket.
     """
-
-    def list_levels(chunk: pa.RecordBatch) -> list:
-        bags = shingle_bags(chunk["text"], similarity.shingle_words)
-        levels = pa.ListArray.from_arrays(bags.bounds, bags.levels().view(np.int64))
-        return [chunk["doc_id"], chunk["component"], bags.weights, levels]
-
-    listed = map_chunks(texts, list_levels, "doc_id bigint, component bigint, weight bigint, levels array<bigint>")
-    shingles = listed.select(F.explode("levels").alias("bucket"), "doc_id", "component", "weight")
-    shared = lookup(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket", how="inner")
-    most_overlap = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
-    heaviest = most_overlap * (1 + 1 / similarity.threshold) - F.col("weight") + _SLACK
-    limited = shared.select("bucket", "doc_id", "component", "weight", heaviest.alias("heaviest_partner"))
-    return limited.where(F.col("heaviest_partner") >= similarity.threshold * F.col("weight"))
+    width, threshold = similarity.shingle_words, similarity.threshold
+    sketch = count_hashes(texts, lambda chunk: shingle_bags(chunk, width).levels())
+    shared = texts.sparkSession.sparkContext.broadcast(sketch)
+
+    def list_rare(chunk: pa.RecordBatch) -> list:
+        bags = shingle_bags(chunk["text"], width)
+        owners, levels = bags.owners(), bags.levels()
+        counts, weights = shared.value[cells_of(levels)], bags.weights[owners]
+        rarest_first = np.lexsort((levels, counts, owners))
+        heaviest = (weights - places_in_runs(bags.weights)) * (1 + 1 / threshold) - weights + _SLACK
+        kept = np.flatnonzero((heaviest >= threshold * weights) & (counts[rarest_first] > 1))
+        holders = chunk.select(["doc_id", "component"]).take(owners[kept])
+        return [levels[rarest_first[kept]].view(np.int64), *holders.columns, weights[kept], heaviest[kept]]
+
+    schema = "bucket bigint, doc_id bigint, component bigint, weight bigint, heaviest_partner double"
+    return map_chunks(texts, list_rare, schema)
 
 
 def _crossing_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
