@@ -178,6 +178,8 @@ _FILES = {
     "social/tweets_e.ndjson": "\n".join(
         [f"{_RECORD}\r", " ", _RECORD[:-1], "[]", "{'id_str': 'x'}", _RECORD + _RECORD, "{}"]
     ).encode(),
+    "social/tweets_f.ndjson": b'{"id_str":"1"},"x":1\n{"id_str":"2"},{}\n{"id_str":"3"}]\nnull\n5\n{"id_str":"4"}',
+    "social/tweets_g.json": b'[{"id_str":"1"}],["x"]',
     "upload/a_123456789012_123456789012.Csv": b"1",
     "upload/a_1234567890123.csv": b"2",
     "upload/x y/100%.tar.JSON": b"3",
@@ -192,6 +194,7 @@ def write_awkward_tables(sample_dir: str, target: Path) -> None:
         **{name: [{**row, "row_no": 10**6 + n} for n, row in enumerate(rows)] for name, rows in _EXPORTS.items()},
         "tweets": _TWEETS,
         "invoice_pages": _PAGES,
+        "invoice_pdfs": [],
         "source_files": [{"path": path, "modified_at": LATE, "content": content} for path, content in _FILES.items()],
     }
     for name, rows in added.items():

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from datetime import UTC
 from fnmatch import fnmatchcase
 
 import pytest
@@ -50,6 +51,19 @@ def repaired_records(content):
     return [list(zip(names, cells + [""] * len(names))) for cells in rows[1:] if "".join(cells).strip()]
 
 
+def parsed(text, kind):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, kind) else None
+
+
+def reported_rejects(spark, caplog):
+    """The table that the log points to."""
+    return tuples(spark.read.parquet(re.search(r"listed in (\S+)", caplog.text)[1]), "path", "record_no")
+
+
 def test_any_cells_that_python_writes_are_read_back(spark):
     rng = random.Random(6)
 
@@ -106,7 +120,8 @@ def test_product_lists_are_read_under_any_known_header(spark, data_dir, caplog):
     ]
     with caplog.at_level(logging.WARNING):
         assert tuples(queries.catalog_file_read(spark, data_dir)) == expected
-    assert "catalog/nameless.csv" in caplog.text and "catalog/z.csv" not in caplog.text
+    reported = reported_rejects(spark, caplog)
+    assert ("catalog/nameless.csv", 0) in reported and ("catalog/z.csv", 0) not in reported
 
 
 def test_addresses_and_addressees_match_a_row_by_row_resolution(spark, data_dir):
@@ -157,13 +172,6 @@ def test_addresses_and_addressees_match_a_row_by_row_resolution(spark, data_dir)
 
 
 def test_tweet_files_give_what_python_can_parse_and_report_the_rest(spark, data_dir, caplog):
-    def parsed(text, kind):
-        try:
-            value = json.loads(text)
-        except ValueError:
-            return None
-        return value if isinstance(value, kind) else None
-
     expected = []
     for path, content in files_like(data_dir, "social/tweets_*json").items():
         lines = [parsed(line, dict) for line in content.decode().split("\n") if line.strip()]
@@ -175,7 +183,31 @@ def test_tweet_files_give_what_python_can_parse_and_report_the_rest(spark, data_
                 expected.append((path, number, *own, *user, *labels))
     with caplog.at_level(logging.WARNING):
         assert tuples(queries.tweet_files_read(spark, data_dir)) == expected
-    assert "social/tweets_d.json" in caplog.text and "social/tweets_e.ndjson:2" in caplog.text
+    assert {("social/tweets_d.json", 0), ("social/tweets_e.ndjson", 2)} <= set(reported_rejects(spark, caplog))
+
+
+@pytest.mark.parametrize("sample", ["awkward", "sf0.1"])
+def test_every_damaged_file_and_line_is_stored_however_many_there_are(spark, data_root, data_dir, sample):
+    folder = data_dir if sample == "awkward" else f"{data_root}/{sample}"
+
+    def faults(path, content):
+        if fnmatchcase(path, "catalog/*.csv"):
+            header = [name.strip().lower() for name in next(iter(parse_csv(content.decode("utf-8-sig"))), [])]
+            return [] if set(header) & set(readers.PRODUCT_LIST_HEADERS["name"]) else [(0, "no_name_column")]
+        if fnmatchcase(path, "social/tweets_*.json"):
+            return [(0, "bad_json_file")] * (parsed(content, list) is None)
+        if fnmatchcase(path, "social/tweets_*.ndjson"):
+            lines = enumerate((line for line in content.decode(errors="replace").split("\n") if line.strip()), 1)
+            return [(number, "bad_json_line") for number, line in lines if parsed(line, dict) is None]
+        is_whole = content.startswith(b"%PDF-") and content.rstrip().endswith(b"%%EOF")
+        return [(0, "bad_pdf")] * (path.lower().endswith(".pdf") and not is_whole)
+
+    expected = sorted(
+        (file["path"], *fault, len(file["content"]), file["modified_at"].replace(tzinfo=UTC))
+        for file in table_rows(folder, "source_files") + table_rows(folder, "invoice_pdfs")
+        for fault in faults(file["path"], file["content"])
+    )
+    assert tuples(queries.ingest_rejects(spark, folder)) == expected and len({row[2] for row in expected}) == 4
 
 
 def test_daily_export_keeps_nesting_orders_by_instant_and_replaces_itself(spark, tmp_path):
@@ -226,12 +258,40 @@ def test_pdf_pages_follow_the_page_tree_and_the_layout(spark):
         stream(b"not compressed", b"/Filter /FlateDecode"),
     )
     pages = pdf_pages(staged_files(spark, {"book.pdf": book, "junk.pdf": b"no objects", "empty.pdf": b""}))
-    texts = ["Dock (East) … Invoice #: SO7\nSubtotal $1.00\ncafé", "", "", "first\nsecond"]
+    texts = ["Dock (East) … Invoice #: SO7\nSubtotal $1.00\ncafé", "", None, "first\nsecond"]
     assert tuples(pages, "source_file", "page_no", "text") == [("book.pdf", *page) for page in enumerate(texts, 1)]
 
 
+def test_every_pdf_gives_its_pages_or_is_set_aside(spark):
+    def one_page(*content):
+        tree = b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [ 3 0 R ] >>"
+        return pdf_file(*tree, *content)
+
+    page, text = b"<< /Type /Page /Contents 4 0 R >>", b"BT (text) Tj ET"
+    # Made-up damage, and features that the decoder lacks.
+    files = {
+        "cut off": (one_page(page, stream(text))[:-3], (0, "bad_pdf")),
+        "empty": (b"", (0, "bad_pdf")),
+        "no page tree": (pdf_file(b"<< /Type /ObjStm >>"), (0, "no_pdf_pages")),
+        "missing page": (one_page(), (1, "bad_pdf_page")),
+        "missing content": (one_page(page), (1, "bad_pdf_page")),
+        "unknown filter": (one_page(page, stream(text, b"/Filter /LZWDecode")), (1, "bad_pdf_page")),
+        "moved text": (one_page(page, stream(b"1 0 0 1 0 20 cm " + text)), (1, "bad_pdf_page")),
+        "moved logo": (one_page(page, stream(b"1 0 0 1 0 0 cm q 9 0 0 9 0 20 cm /Logo Do Q " + text)), None),
+    }
+    reading = readers.read_pdfs(staged_files(spark, {path: content for path, (content, _) in files.items()}))
+    assert tuples(reading.rows, "source_file", "text") == [("moved logo", "text")]
+    expected = sorted((path, *fault) for path, (_, fault) in files.items() if fault)
+    assert tuples(reading.set_aside, "path", "record_no", "reason") == expected
+
+
 def test_staged_pdfs_parse_as_the_invoices_that_their_names_announce(spark, data_dir):
     pages = queries.invoice_pdf_text(spark, data_dir)
+    runs = {row["path"]: row["content"] for row in table_rows(data_dir, "invoice_pdfs") if "resent" not in row["path"]}
+    counted = dict(tuples(pages.where("source_file LIKE 'printroom/%'").groupBy("source_file").count()))
+    assert counted == {path: int(re.search(rb"/Count (\d+)", content)[1]) for path, content in runs.items()}
+
+    pages = pages.where("source_file NOT LIKE 'printroom/%'")
     headers = tuples(invoice_headers(pages), "source_file", "salesorderid", "line_item_count")
     announced = {path: int(re.search(r"SO(\d+)", path)[1]) for path in files_like(data_dir, "documents/*")}
     assert Counter(row[:2] for row in headers) == Counter(announced.items())

@@ -9,9 +9,11 @@ from tests.support import export, folder_contents, staged_files, tuples
 from weirhouse.errors import MissingInput
 from weirhouse.ingest import bronze
 from weirhouse.ingest.bronze_tables import bronze_tables
-from weirhouse.ingest.extract import ExtractFailed, extract_tables
+from weirhouse.ingest.extract import ExtractFailed, extract_schemas, extract_tables
 from weirhouse.ingest.landing import land_files, read_manifest
 from weirhouse.ingest.orders import FALLBACK_PERIOD, order_period, split_by_channel
+from weirhouse.ingest.registry import registry_status
+from weirhouse.silver.exports import clean_export
 from weirhouse.sources.files import move_files, read_files, write_files
 from weirhouse.sources.jdbc import Database
 from weirhouse.sources.tables import literal_table
@@ -63,6 +65,60 @@ def test_tables_of_a_database_are_discovered_and_read_in_ranges(spark, tmp_path)
     assert {name: outcome.read(spark).count() for name, outcome in exports.items()} == {"notes": 1, "orders": 100}
 
 
+def test_typed_tables_of_several_schemas_are_exported_in_one_run(spark, tmp_path):
+    database = Database(spark, "jdbc:derby:memory:schemas;create=true")
+    with database.transaction() as transaction:
+        for schema, number in (("s_les", 1), ("sales", 2), ("production", 3)):
+            transaction.execute(f'CREATE TABLE "{schema}"."item" ("id" INT, "at" TIMESTAMP)')
+            transaction.execute(f"""INSERT INTO "{schema}"."item" VALUES ({number}, '2024-03-10 02:30:00.25')""")
+        transaction.execute('CREATE TABLE "sales"."other" ("id" INT)')
+        transaction.execute('CREATE VIEW "s_les"."view" AS SELECT * FROM "s_les"."item"')
+    listed = {"production.item": "shared", "absent.item": "lost"}
+    with pytest.raises(ExtractFailed, match="1 of 3.*absent.item") as failure:
+        extract_schemas(database.schema, str(tmp_path), ["s_les"], listed, "202401010000")
+    for name, folder, number in (("s_les.item", "item", "1"), ("production.item", "shared", "3")):
+        exported = failure.value.exports[name]
+        assert exported.path == f"{tmp_path}/{folder}/item_202401010000"
+        assert tuples(exported.read(spark)) == [(number, "2024-03-10 02:30:00.250000")]
+    with pytest.raises(ValueError, match="item/item"):
+        extract_schemas(database.schema, str(tmp_path), ["sales", "production"])
+
+
+def test_empty_and_hidden_files_are_read_and_an_empty_newest_export_wins(spark, tmp_path):
+    contents = {**STAGED, "exports/store/store_202403010000.csv": b"", "documents/_draft.pdf": b"1", ".a/b": b"2"}
+    files = read_files(spark, lay_out(spark, tmp_path / "staging", contents))
+    assert dict(tuples(files.dropna(), "path", "content")) == contents
+    land_files(files, str(tmp_path / "landing"), ["OLTP", "document"])
+    landed = data_files(tmp_path / "landing")
+    assert set(landed) == {"OLTP/store_202403010000.csv", "document/_draft.pdf", "document/100% é.pdf"}
+
+
+def test_a_folder_of_parts_is_just_its_files_unless_declared_otherwise(spark, tmp_path):
+    contents = {f"exports/store/store_202501010000/{name}": b"id\n1" for name in ("part-0.csv", "_SUCCESS")}
+    for in_parts, exports in ((False, 0), (True, 1)):
+        status = registry_status(staged_files(spark, contents), in_parts)
+        assert tuples(status.where("table_name = 'store'"), "export_count") == [(exports,)]
+    drained = bronze.drain_landing(spark, lay_out(spark, tmp_path / "landing", contents), str(tmp_path / "bronze"))
+    assert dict(tuples(drained.table, "path", "outcome")) == dict(zip(contents, ("stored", "unsupported")))
+
+
+def test_a_build_stores_what_it_could_not_read_from_bronze(spark, tmp_path):
+    tables = bronze_tables(spark, lay_out(spark, tmp_path, {"json/tweets_1.json": b"", "pdf/a.pdf": b"no PDF"}))
+    for name, reason in (("tweets", "bad_json_file"), ("invoice_pages", "bad_pdf")):
+        assert tables[name].isEmpty()
+        assert tuples(spark.read.parquet(f"{tmp_path}/rejects/{name}.parquet"), "reason") == [(reason,)]
+
+
+def test_one_large_export_is_shared_by_several_tasks_with_the_same_first_rows(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    content = "locationid,name,costrate\n" + "".join(f'{n * n % 701},"bay, {n}",1\n' for n in range(3000))
+    folder = lay_out(spark, tmp_path, {"csv/location.csv": content.encode()})
+    whole, shared = (bronze_tables(spark, folder, declared)["stocklocation"] for declared in ((), ["location"]))
+    assert whole.rdd.getNumPartitions() == 1 and shared.rdd.getNumPartitions() > 8
+    assert [row[1:] for row in tuples(shared, "row_no", "name")] == [row[1:] for row in tuples(whole, "row_no", "name")]
+    assert tuples(clean_export("location", shared), "name") == tuples(clean_export("location", whole), "name")
+
+
 def test_split_needs_the_flag_but_not_the_related_tables(spark, tmp_path, caplog):
     with pytest.raises(MissingInput, match="onlineorderflag"):
         split_by_channel({"salesorderheader": export(spark, "salesorderid", ["1"])}, str(tmp_path))
@@ -160,9 +216,9 @@ def test_an_export_in_parts_travels_to_bronze_as_one_table_in_its_order(spark, t
     for stamp, rows in (("202401010000", 5), ("202402010000", 300)):
         customers = spark.range(0, rows, numPartitions=12).toDF("CustomerID")
         extract_tables({"customer": customers}, f"{staging}/exports", stamp=stamp)
-        land_files(read_files(spark, staging), landing)
-        assert land_files(read_files(spark, staging), landing)["OLTP"] == {"copied": 0, "skipped": 1}
-        bronze.drain_landing(spark, landing, target)
+        land_files(read_files(spark, staging), landing, in_parts=True)
+        assert land_files(read_files(spark, staging), landing, in_parts=True)["OLTP"] == {"copied": 0, "skipped": 1}
+        bronze.drain_landing(spark, landing, target, in_parts=True)
     assert tuples(read_manifest(spark, landing), "row_count") == [(5,), (300,)]
     in_order = tuples(bronze_tables(spark, target)["salescustomer"], "row_no", "customerid")
     assert [customer for _, customer in in_order] == [str(number) for number in range(300)]

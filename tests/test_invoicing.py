@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import export, staged_files, tuples
 from weirhouse.errors import MissingInput
 from weirhouse.invoicing import assemble, catalog, parties, printing, queries
+from weirhouse.invoicing.staged import invoices_from_staging
 from weirhouse.silver.invoices import invoice_headers, invoice_lines
+from weirhouse.sources.files import write_files
 from weirhouse.sources.lake import Layer
 
 HEADER_COLUMNS = (
@@ -62,6 +64,37 @@ def test_a_printed_page_parses_back_to_its_order(raw):
     assert tuples(invoice_lines(pages)) == [("printed.pdf", 1, 7, 1, *item)]
 
 
+def test_addressed_pages_of_the_sample_parse_like_plain_ones(spark, data_dir):
+    plain = queries.invoice_round_trip(spark, data_dir)
+    assert tuples(printing.read_back(queries.invoice_page_text(spark, data_dir)), *plain.columns) == tuples(plain)
+    assert plain.dropna(subset=["customer_id", "territory"]).count() > 0.8 * plain.count()
+
+
+def test_invoices_come_from_the_newest_staged_exports_however_damaged(spark, tmp_path, caplog):
+    def staged(folder, **contents):
+        files = {f"{name.partition('_')[0]}/{name}.csv": content for name, content in contents.items()}
+        write_files(staged_files(spark, files), str(tmp_path / folder))
+        return str(tmp_path / folder)
+
+    # Made-up damage: a byte order mark, wholly quoted records, invalid UTF-8, and blank, short and long rows.
+    header = HEADER_COLUMNS.replace(" ", ",").encode()
+    needed = {
+        "salesorderheader_202502010000": b'\xef\xbb\xbf"%s"\r\n"7, False"\r\n" , "\r\n"8,false"\r\n' % header,
+        "salesorderheader_202501010000": header,
+        "product_202501010000": b'ID,Product Name,SKU,Price\n1,"Oar\xff, long",LO-1,5,extra\n\n',
+    }
+    lines = b"Sales_Order_ID,productid,orderqty,unitprice,unitpricediscount\n7,1,2\n 7,1,3,1,0\n"
+    invoices = invoices_from_staging(spark, staged("all", **needed, salesorderdetail_202501010000=lines))
+    assert tuples(invoices, "salesorderid", "name", "line_total") == [("7", "Oar\ufffd, long", 10), ("8", None, None)]
+
+    assert tuples(invoices_from_staging(spark, staged("few", **needed)), "territory", "name") == [("", None)] * 2
+    assert "salesorderdetail is missing" in caplog.text
+    with pytest.raises(MissingInput, match="no order"):
+        invoices_from_staging(spark, staged("none", **needed, salesorderheader_202503010000=header))
+    with pytest.raises(MissingInput, match="salesorderheader"):
+        invoices_from_staging(spark, staged("bare", product_202501010000=b"id"))
+
+
 def test_every_page_holds_its_item_rows_in_order(spark, data_dir):
     expected = {}
     for row_no, _, printed in tuples(queries.invoice_print_lines(spark, data_dir)):

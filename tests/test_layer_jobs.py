@@ -8,20 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import LATE, invoice, page, tweet
-from tests.support import export, folder_contents, records, tuples
+from tests.support import export, folder_contents, records, rows_scanned, tuples
 from weirhouse.errors import ConstraintViolation, MissingInput, StageFailed
 from weirhouse.gold import jobs as gold_jobs
+from weirhouse.gold.view import resolve_window, rows_in_window
 from weirhouse.gold.window import ALL_DAYS, BatchWindow, SalesPeriod, WindowRequest
+from weirhouse.ingest.bronze_tables import write_records
+from weirhouse.ingest.landing import RECORD_FOLDERS
+from weirhouse.model import publish
 from weirhouse.model.checks import key_checks
 from weirhouse.model.publish import publish_model, published_window
-from weirhouse.model.schema import MODEL
+from weirhouse.model.schema import FACTS, MODEL
 from weirhouse.plans import builds
 from weirhouse.silver import jobs as silver_jobs
-from weirhouse.silver.exports import clean_export
+from weirhouse.silver.exports import EXPORTS, clean_export, typed_rows
 from weirhouse.sources.jdbc import Database
 from weirhouse.sources.lake import Lake
 from weirhouse.sources.raw import PAGE_SCHEMA, TWEET_SCHEMA, raw_tables
 from weirhouse.sources.tables import DerivedTables
+from weirhouse.warehouse.store import Warehouse
 
 ITEM = "Oar ZZ-1 1 $1.00 - $1.00"
 
@@ -119,6 +124,59 @@ def test_a_window_is_pushed_into_the_scan(built):
     assert "GreaterThanOrEqual(event_date" in plan.toString()
 
 
+def test_branches_build_in_turn_and_a_week_skips_most_of_silver(spark, data_dir, built, lake, settings):
+    raw, request = raw_tables(spark, data_dir), WindowRequest("last7", date(2024, 6, 30))
+    with pytest.raises(StageFailed, match="'silver'.*document branch"):
+        builds.build_sales_branch(raw, lake, request)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    parsed = builds.build_document_branch(raw, lake) | builds.build_social_branch(raw, lake)
+    assert parsed.items() <= built[1].layers["silver"].items() and len(parsed) == 3
+    with pytest.raises(StageFailed, match="'model'.*inventory branch"):
+        builds.build_sales_branch(raw, lake, request)
+
+    week = built[0].gold["fact_sales"].where("date_key BETWEEN 20240624 AND 20240630")
+    assert tuples(lake.gold["fact_sales"]) == tuples(week) != []
+    for fact, table in (("fact_sales", "sales"), ("fact_sentiment", "sentiment")):
+        admitted = rows_in_window(fact, lake.silver, resolve_window(request, lake.silver))
+        assert 0 < rows_scanned(admitted) < 0.3 * lake.silver[table].count()
+
+
+def test_a_typed_source_gives_the_facts_of_its_text_form(spark, data_dir, built, lake, tmp_path):
+    raw, staging, warehouse = raw_tables(spark, data_dir), f"{tmp_path}/staging", Warehouse(spark, f"{tmp_path}/dw")
+    source = {name: typed_rows(raw[export.source], export) for name, export in EXPORTS.items()}
+    with_zone = F.concat(F.col("modifieddate").cast("string"), F.lit("Z")).cast("timestamp")
+    source["productinventory"] = source["productinventory"].withColumn("modifieddate", with_zone)
+    for name, folder in zip(("tweets", "invoice_pages"), RECORD_FOLDERS.values()):
+        write_records(raw[name], f"{staging}/{folder}")
+    request = WindowRequest("full", date(2024, 12, 31))
+    report = builds.extract_and_load(source, staging, f"{tmp_path}/landing", lake, warehouse, request)
+    for name in FACTS:
+        assert tuples(lake.gold[name]) == tuples(built[0].gold[name])
+        assert warehouse.read()[name].count() + report.rows_rejected[name] == lake.gold[name].count()
+
+
+def test_sales_without_a_member_are_written_and_reported(spark, lake, caplog):
+    rows = [{"date_key": 1, "territory_key": -1, "product_key": -1}, {"date_key": 2, "channel_key": 1}, {}]
+    fact, calendar = records(spark, MODEL["fact_sales"].schema.toDDL(), rows), spark.range(2).toDF("date_key")
+    report = gold_jobs.orphan_report(spark, gold_jobs.write_fact("fact_sales", fact, lake.gold, {"dim_date": calendar}))
+    flagged = {"channel": 2, "customer": 3, "date": 2, "product": 2, "source": 3, "territory": 1}
+    assert tuples(report) == [(f"{name}_key", 3, count) for name, count in flagged.items()]
+    assert lake.gold["fact_sales"].count() == 3 and "channel_key: 2" in caplog.text
+
+
+def test_a_failed_republish_leaves_the_earlier_model(built, lake, monkeypatch):
+    gold, window = built[0].gold, built[1].window
+    publish_model(gold, lake.model, window)
+    published = folder_contents(lake.model.root)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="outage"):
+        outage = F.raise_error("outage").cast("bigint")
+        patch.setattr(publish, "number_stored_rows", lambda rows, key: rows.withColumn(key, outage))
+        publish_model(gold, lake.model, ALL_DAYS)
+    assert published.items() <= folder_contents(lake.model.root).items() and published_window(lake.model) == window
+    publish_model(gold, lake.model, ALL_DAYS)
+    assert published_window(lake.model) == ALL_DAYS and set(lake.model) == set(MODEL)
+
+
 def test_a_build_reports_what_it_stored(built):
     lake, build = built
     sales, facts = build.layers["silver"]["sales"], build.layers["gold"]["fact_sales"]
@@ -146,6 +204,7 @@ def test_a_broken_or_incomplete_model_is_not_published(built, lake):
     gold = built[0].gold
     broken = {
         "dim_aspect": gold["dim_aspect"].unionByName(gold["dim_aspect"].where("aspect_key = 1")),
+        "dim_product": gold["dim_product"].union(gold["dim_product"].limit(1).withColumn("product_key", F.lit(None))),
         "fact_sales": gold["fact_sales"].limit(2).withColumn("channel_key", F.lit(None).cast("bigint")),
         "fact_inventory": gold["fact_inventory"].limit(3).withColumn("location_key", F.lit(404).cast("bigint")),
     }
@@ -157,6 +216,7 @@ def test_a_broken_or_incomplete_model_is_not_published(built, lake):
         publish_model(lake.gold, lake.model, ALL_DAYS)
     for finding in ("dim_aspect.aspect_key: 1 duplicate", "fact_sales.channel_key: 2 null", "location_key: 3 orphan"):
         assert finding in str(refusal.value)
+    assert "dim_product.product_key: 1 null_key" in str(refusal.value)
     assert folder_contents(lake.model.root) == {}
     with pytest.raises(MissingInput):
         published_window(lake.model)

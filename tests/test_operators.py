@@ -10,9 +10,11 @@ from tests.support import final_plan, tuples
 from weirhouse.operators.dedupe import first_per_key, last_per_key, top_per_key
 from weirhouse.operators.graph import connected_components, page_rank
 from weirhouse.operators.joins import lookup, unseen
+from weirhouse.operators.key_filter import KeyFilter
 from weirhouse.operators.numbering import number_in_order, number_stored_rows
 from weirhouse.operators.profile import per_table, value_counts
-from weirhouse.sources.scratch import stage
+from weirhouse.sources import storage
+from weirhouse.sources.scratch import Passes, stage
 from weirhouse.sources.tables import literal_table
 
 
@@ -96,3 +98,18 @@ def test_page_rank_with_a_hub_and_nodes_without_links(spark, link_count, iterati
     table = literal_table(spark, links, "source bigint, target bigint")
     scores = dict(tuples(page_rank(spark.range(40).toDF("node"), table, iterations)))
     assert scores == pytest.approx(brute_force_page_rank(range(40), links, iterations), rel=1e-10)
+
+
+@pytest.mark.parametrize("count", [0, 5000])
+def test_a_key_filter_passes_all_its_keys_and_few_strangers(spark, count):
+    keys = KeyFilter.of(spark.range(count), F.xxhash64("id"), count)
+    passed = spark.range(100_000).where(keys.might_hold(spark, F.xxhash64("id")))
+    assert passed.where(F.col("id") < count).count() == count and passed.count() < count + 100
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(3)).table
+    files = first.inputFiles()
+    assert passes.stage(first.where("id > 0")).table.count() == 2
+    assert files and not any(storage.exists(spark, file) for file in files)

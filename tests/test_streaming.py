@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import invoice, page, tweet
-from tests.support import export, folder_contents, records, tuples
+from tests.support import counting_reads, export, folder_contents, records, rows_scanned, tuples
 from weirhouse.errors import MissingInput
 from weirhouse.silver.exports import EXPORTS
-from weirhouse.sources.files import read_files
+from weirhouse.sources.files import watch_files
 from weirhouse.sources.raw import PAGE_SCHEMA, TWEET_SCHEMA
 from weirhouse.sources.tables import literal_table
 from weirhouse.streaming.bronze import BronzeIngest
 from weirhouse.streaming.inputs import raw_stream
 from weirhouse.streaming.sales import InvoiceSales, OnlineSales
+from weirhouse.streaming.sink import StreamingLoad, key_ranges
 from weirhouse.streaming.tweets import DailySentiment, SentimentLoad
 
 ITEM = "Oar ZZ-1 1 $1.00 - $1.00"
@@ -53,16 +54,45 @@ def test_bronze_keeps_every_version_of_a_watched_folder_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     bronze = BronzeIngest(spark, str(tmp_path / "bronze"))
-    for names in (["t_202401010000.csv", "notes.txt"], ["t_202402010000.csv"], []):
-        for name in names:
-            (inbox / name).write_text(name)
-        bronze.start(read_files(spark, str(inbox), streaming=True), until_caught_up=True).awaitTermination()
+    deliveries = [{"t_202401010000.csv": b"1", "notes.txt": b"2"}, {"t_202402010000.csv": b"", "_c.csv": b"3"}, {}]
+    for files in deliveries:
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+        bronze.start(watch_files(spark, str(inbox)), until_caught_up=True).awaitTermination()
+    stored = [("_c.csv", "_c.csv", b"3"), ("t_202401010000.csv", "t.csv", b"1"), ("t_202402010000.csv", "t.csv", b"")]
     assert tuples(bronze.checksums()) == [
-        (name, "csv", "t.csv", len(name), hashlib.sha256(name.encode()).hexdigest())
-        for name in ("t_202401010000.csv", "t_202402010000.csv")
+        (path, "csv", name, len(content), hashlib.sha256(content).hexdigest()) for path, name, content in stored
     ]
 
 
+def test_each_batch_is_read_once_and_its_folders_are_merged(spark, tmp_path):
+    load = SentimentLoad(spark, str(tmp_path), literal_table(spark, [], "product_key bigint, product_name string"))
+    for batch_id in range(5):
+        tweets = [tweet(id_str, f"{batch_id}.json", n) for n, id_str in enumerate(["0", str(batch_id), None])]
+        batch, reads = counting_reads(records(spark, TWEET_SCHEMA, tweets))
+        load.apply(batch, batch_id)
+        assert reads.value == len(tweets)
+    assert tuples(load.facts(), "tweet_id", "source_file") == [(str(n), f"{n}.json") for n in range(5)]
+    assert [len(folders) for folders in load.tables.current().folders.values()] == [2, 2]
+
+
+def test_folders_stay_few_over_many_batches_and_new_keys_skip_the_old_ones(spark, tmp_path):
+    class Numbers(StreamingLoad):
+        SCHEMAS, ORDER = {"numbers": "id bigint"}, {"numbers": ["id"]}
+
+        def merge(self, batch, change):
+            change.append("numbers", batch)
+
+    load, folders = Numbers(spark, str(tmp_path)), []
+    for batch_id in range(32):
+        batch = spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=1)
+        load.apply(batch, batch_id)
+        folders.append(len(load.tables.current().folders["numbers"]))
+    stored = load.tables.current()["numbers"]
+    assert (max(folders), folders[-1]) == (7, 2) and tuples(stored) == [(number,) for number in range(3200)]
+    assert rows_scanned(stored.where(key_ranges(spark.range(3200, 3300), "id")["id"])) == 0
+
+
 def test_sentiment_load_keeps_first_records_and_sets_idless_ones_aside(spark, tmp_path):
     dim_product = literal_table(spark, [(3, "Oar")], "product_key bigint, product_name string")
     root = str(tmp_path / "fact")

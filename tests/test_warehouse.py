@@ -8,16 +8,27 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, export, folder_contents, records, sql_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    export,
+    folder_contents,
+    records,
+    rows_scanned,
+    sql_rows,
+    tuples,
+)
 from weirhouse.check_sql import check_sql
-from weirhouse.errors import ConcurrentWrite, ConstraintViolation
+from weirhouse.errors import ConcurrentWrite, ConstraintViolation, MissingInput
 from weirhouse.gold.history import ProductHistory
-from weirhouse.gold.window import BatchWindow
-from weirhouse.model.schema import DIMENSIONS, MODEL
+from weirhouse.gold.window import BatchWindow, WindowRequest
+from weirhouse.model.schema import DIMENSIONS, FACTS, MODEL, roomy_model
+from weirhouse.silver.view import silver_tables
 from weirhouse.sources.commits import TableSet
 from weirhouse.sources.jdbc import Database
 from weirhouse.sources.tables import literal_table
 from weirhouse.warehouse import queries, verify
+from weirhouse.warehouse.backfill import Backfill, cut_to
 from weirhouse.warehouse.database import load_database
 from weirhouse.warehouse.store import StableDimension, Warehouse
 
@@ -105,6 +116,30 @@ def test_a_failed_load_is_invisible_and_its_retry_needs_no_clean_up(spark, wareh
     assert tuples(recorded) == [(batch_id, DAY, WINDOW.label) for batch_id in batches]
 
 
+def test_an_offered_fact_is_read_once(spark, warehouse):
+    warehouse.load(stock_model(spark, *range(30)), WINDOW)
+    model = stock_model(spark, 1, 2, stock_keys=["new", None])
+    model["fact_inventory"], reads = counting_reads(model["fact_inventory"])
+    assert warehouse.load(model, WINDOW).rows_added["fact_inventory"] == 1 and reads.value == 2
+
+
+def test_a_backfill_skips_most_of_its_facts_for_a_week(spark, data_dir, as_if_large):
+    backfill = Backfill(silver_tables(spark, data_dir))
+    week = cut_to(backfill.window(WindowRequest("last7", date(2024, 6, 30))), backfill.tables)
+    assert all(0 < rows_scanned(week[name]) < 0.3 * backfill.tables[name].count() for name in FACTS)
+
+
+def test_as_of_a_batch_every_table_is_that_of_a_warehouse_stopped_there(spark, warehouse):
+    warehouse.load(stock_model(spark, 20), WINDOW)
+    stopped = warehouse.read()
+    warehouse.load(stock_model(spark, 5, 20, 7, stock_keys=["5", "20", ""]), WINDOW)
+    earlier = warehouse.as_of(1)
+    assert list(earlier) == list(stopped) and all(tuples(earlier[name]) == tuples(stopped[name]) for name in stopped)
+    assert all(stock_by_product_id(warehouse.as_of(latest)) == [("20", 20), ("5", 5)] for latest in (2, None))
+    with pytest.raises(MissingInput, match="batch 3"):
+        warehouse.as_of(3)
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path), {"numbers": "id bigint"})
     first, second = tables.begin(), tables.begin()
@@ -183,3 +218,12 @@ def test_a_database_rolls_back_a_batch_that_breaks_a_key_or_does_not_fit(spark,
         load_database(database, model, WINDOW, full_refresh=True)
     assert set(database) == {*MODEL, "dim_batch"}
     assert stock_by_product_id(database) == [("1", 1)]
+
+
+def test_values_must_fit_the_columns_that_the_database_really_has(spark, database):
+    long_key = stock_model(spark, 2, stock_keys=["k" * 41], whole=True)
+    load_database(database, stock_model(spark, 1, whole=True), WINDOW)
+    with pytest.raises(ConstraintViolation, match="fact_inventory.inv_bk: 1 over 40"):
+        load_database(database, long_key, WINDOW, specs=roomy_model())
+    load_database(database, long_key, WINDOW, full_refresh=True, specs=roomy_model())
+    assert load_database(database, long_key, WINDOW).batch_id == 2

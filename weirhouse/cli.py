@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,29 +12,34 @@ from weirhouse.errors import MissingInput, WeirhouseError
 from weirhouse.gold.window import PRESETS, WindowRequest
 from weirhouse.ingest.bronze import drain_landing
 from weirhouse.ingest.bronze_tables import bronze_tables
-from weirhouse.ingest.extract import extract_tables
+from weirhouse.ingest.extract import extract_schemas, extract_tables
 from weirhouse.ingest.landing import SOURCE_SYSTEMS, land_files
 from weirhouse.ingest.orders import split_by_channel
+from weirhouse.ingest.staging import staged_exports
+from weirhouse.invoicing.staged import invoices_from_staging
 from weirhouse.model import checks
 from weirhouse.model.publish import published_window
-from weirhouse.model.schema import MODEL
+from weirhouse.model.schema import MODEL, roomy_model
 from weirhouse.plans import builds
 from weirhouse.quality import exports, reconcile
 from weirhouse.quality.columns import audit_columns
 from weirhouse.quality.products import identity_groups
 from weirhouse.reports import cross_fact, revenue, sentiment, stock, trends
+from weirhouse.reports.standings import standings
 from weirhouse.session import build_session
 from weirhouse.sources.files import read_files
 from weirhouse.sources.jdbc import Database
 from weirhouse.sources.lake import Lake
 from weirhouse.sources.raw import raw_tables
-from weirhouse.sources.tables import Tables
+from weirhouse.sources.tables import CatalogSchema, Tables
 from weirhouse.warehouse import verify
 from weirhouse.warehouse.database import load_database
-from weirhouse.warehouse.store import Warehouse
+from weirhouse.warehouse.store import Warehouse, as_of_batch
 
 log = logging.getLogger(__name__)
 
+CATALOG = "catalog:"
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -52,6 +58,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "inventory_turnover": stock.inventory_turnover,
     "daily_revenue_and_sentiment": trends.daily_revenue_and_sentiment,
     "batch_growth_by_category": trends.batch_growth_by_category,
+    "standings": standings,
     "batches": verify.batches,
     "rows_by_batch": verify.rows_by_batch,
     "control_totals": verify.control_totals,
@@ -76,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit code is 1 if a job refused its input or failed."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _build and args.window != "custom" and (args.start or args.end):
+    if args.run in (_build, _run) and args.window != "custom" and (args.start or args.end):
         parser.error("--start and --end need --window custom")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weirhouse").setLevel(logging.INFO)
@@ -90,30 +97,50 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export source tables as CSV into a staging folder."""
-    extract_tables(_source(spark, args.source), f"{args.staging}/exports", args.tables)
+    export_dir = f"{args.staging}/exports"
+    if args.schemas or any("." in name for name in args.tables or ()):
+        listed = (name.partition("=") for name in args.tables or ())
+        folders = {name: folder or name.rpartition(".")[2] for name, _, folder in listed}
+        extract_schemas(partial(_source, spark, args.source), export_dir, args.schemas, folders)
+    else:
+        extract_tables(_source(spark, args.source), export_dir, args.tables)
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the source's orders and their related rows into online and offline CSV."""
-    split_by_channel(_source(spark, args.source), args.target)
+    raw = staged_exports(spark, f"{args.source}/exports") if args.staged else _source(spark, args.source)
+    split_by_channel(raw, args.target)
+
+
+def _invoices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the newest staged exports by channel and assemble the offline invoices."""
+    invoices_from_staging(spark, f"{args.staging}/exports", args.target)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy new staged files into the landing zone."""
-    land_files(read_files(spark, args.staging), args.landing, args.only)
+    land_files(read_files(spark, args.staging), args.landing, args.only, in_parts=True)
 
 
 def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move the landed files into the lake's bronze layer."""
-    drain_landing(spark, args.landing, Lake(spark, args.lake).bronze_dir)
+    drain_landing(spark, args.landing, Lake(spark, args.lake).bronze_dir, in_parts=True)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract, land, build and load in one go."""
+    if _is_database(args.warehouse):
+        raise MissingInput("'run' needs a warehouse folder; load a database with 'load'")
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    builds.extract_and_load(_source(spark, args.source), args.staging, args.landing, lake, warehouse, _request(args))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build silver, gold and the model, or one branch, from bronze or from raw Parquet tables."""
-    lake, request = Lake(spark, args.lake), WindowRequest(args.window, args.as_of, args.start, args.end)
+    lake, request = Lake(spark, args.lake), _request(args)
     if args.landing:
         _drain(spark, args)
-    raw = raw_tables(spark, args.raw) if args.raw else bronze_tables(spark, lake.bronze_dir)
+    raw = raw_tables(spark, args.raw) if args.raw else bronze_tables(spark, lake.bronze_dir, args.one_line)
     branches = {
         "all": lambda: builds.build_from_raw(raw, lake, request),
         "document": lambda: builds.build_document_branch(raw, lake),
@@ -129,7 +156,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     model = Lake(spark, args.lake).model
     window = published_window(model)
     if _is_database(args.warehouse):
-        specs = checks.widened_to_fit(model) if args.widen else MODEL
+        specs = roomy_model() if args.roomy else MODEL
         load_database(Database(spark, args.warehouse), model, window, args.full_refresh, specs)
     else:
         Warehouse(spark, args.warehouse).load(model, window, args.full_refresh)
@@ -139,7 +166,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report on the warehouse, or write all of it as Parquet."""
     location = args.warehouse
     tables = Database(spark, location) if _is_database(location) else _loaded_warehouse(spark, location).read()
-    _present(REPORTS[args.name](tables), args)
+    _present(REPORTS[args.name](as_of_batch(tables, args.batch)), args)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,15 +202,24 @@ def _is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def _source(spark: SparkSession, location: str) -> Tables:
-    return Database(spark, location) if _is_database(location) else raw_tables(spark, location)
+def _source(spark: SparkSession, location: str, schema: str = "") -> Tables:
+    """The tables of one schema; in a folder of Parquet tables, a schema is a subfolder."""
+    if _is_database(location):
+        return Database(spark, location, schema=schema or None)
+    if location == CATALOG:
+        return CatalogSchema(spark, schema or spark.catalog.currentDatabase())
+    return raw_tables(spark, f"{location}/{schema}")
+
+
+def _request(args: argparse.Namespace) -> WindowRequest:
+    return WindowRequest(args.window, args.as_of, args.start, args.end)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
     places = {
-        "source": "a JDBC URL or a folder of Parquet tables",
+        "source": f"a JDBC URL, a folder of Parquet tables, or '{CATALOG}' for the session's catalog",
         "staging": "the folder that holds exports/, social/ and documents/",
         "landing": "the landing zone",
         "lake": "the root folder of the lake",
@@ -198,8 +234,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(place, help=places[place])
         return own
 
-    command("extract", _extract, "source", "staging").add_argument("--tables", nargs="+", help="default: all")
-    command("split", _split, "source", "target")
+    extract = command("extract", _extract, "source", "staging")
+    extract.add_argument("--schemas", nargs="+", default=[], help="export every base table of these schemas")
+    extract.add_argument("--tables", nargs="+", help="TABLE or SCHEMA.TABLE[=FOLDER]; default: all")
+    split = command("split", _split, "source", "target")
+    split.add_argument("--staged", action="store_true", help="the source is a staging folder of CSV exports")
+    command("invoices", _invoices, "staging").add_argument("--target", help="default: beside the exports")
     land = command("land", _land, "staging", "landing")
     land.add_argument("--only", nargs="+", choices=list(SOURCE_SYSTEMS), default=list(SOURCE_SYSTEMS))
     command("drain", _drain, "landing", "lake")
@@ -209,17 +249,20 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--landing", help="drain this landing zone first")
     origin.add_argument("--raw", help="read this folder of Parquet tables instead of bronze")
     build.add_argument("--branch", choices=["all", "document", "social", "sales", "inventory"], default="all")
-    build.add_argument("--window", choices=PRESETS, default="full")
-    for day in ("--as-of", "--start", "--end"):
-        build.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    build.add_argument("--one-line", nargs="+", default=[], metavar="TABLE", help="exports whose cells are one line")
+    for windowed in (build, command("run", _run, "source", "staging", "landing", "lake", "warehouse")):
+        windowed.add_argument("--window", choices=PRESETS, default="full")
+        for day in ("--as-of", "--start", "--end"):
+            windowed.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     load = command("load", _load, "lake", "warehouse")
     load.add_argument("--full-refresh", action="store_true", help="discard the warehouse and load as batch 1")
-    load.add_argument("--widen", action="store_true", help="create database columns wide enough for the data")
+    load.add_argument("--roomy", action="store_true", help="create database columns far wider than declared")
 
     command("compact", _compact).add_argument("warehouse", help="the root folder of the warehouse")
 
     report, audit = command("report", _report, "warehouse"), command("audit", _audit, "lake")
+    report.add_argument("--batch", type=int, help="show the report as it stood after this batch; default: the last")
     for viewer, names in ((report, REPORTS), (audit, AUDITS)):
         viewer.add_argument("name", choices=list(names))
         viewer.add_argument("--rows", type=int, default=50, help="how many rows to show")

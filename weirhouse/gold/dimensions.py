@@ -10,7 +10,7 @@ from weirhouse.model.schema import DIMENSIONS, UNKNOWN, UNKNOWN_KEY
 from weirhouse.operators.dedupe import first_per_key
 from weirhouse.operators.joins import lookup
 from weirhouse.operators.numbering import number_in_order
-from weirhouse.silver.sales import OFFLINE, ONLINE
+from weirhouse.silver.sales import OFFLINE, ONLINE, sales_outline
 from weirhouse.silver.tweets import ASPECT_NAMES, RECORD_KEY, SENTIMENT_SCORES
 from weirhouse.sources.tables import Tables, literal_table, stack
 
@@ -37,7 +37,7 @@ def build_dimension(name: str, silver: Tables) -> DataFrame:
 
 def dim_date(silver: Tables) -> DataFrame:
     """Every day with a sale, a tweet or a stock count; gaps are not filled. Inventory may be absent."""
-    dated = [silver["sales"].select("order_date"), silver["sentiment"].select("event_date")]
+    dated = [sales_outline(silver).select("order_date"), silver["sentiment"].select("event_date")]
     if "productinventory" in silver:
         dated.append(silver["productinventory"].select("modifieddate"))
     return calendar(*dated)
@@ -106,7 +106,7 @@ def dim_location(silver: Tables) -> DataFrame:
 
 def dim_source(silver: Tables) -> DataFrame:
     """The ways in which sales lines have reached the lake; there is at most one for each channel."""
-    sales = silver["sales"]
+    sales = sales_outline(silver)
     occurring = sorted(sales.agg(F.collect_set("source_type")).first()[0])
     members = [(UNKNOWN_KEY, UNKNOWN), *enumerate(occurring, start=1)]
     return literal_table(sales.sparkSession, members, DIMENSIONS["dim_source"].schema)

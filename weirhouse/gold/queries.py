@@ -14,6 +14,7 @@ from weirhouse.model.schema import CONTROL_MEASURES, DIMENSIONS, FACTS
 from weirhouse.operators.profile import per_table
 from weirhouse.session import concurrently
 from weirhouse.silver.jobs import INVENTORY_EXPORTS
+from weirhouse.silver.sales import OUTLINE
 from weirhouse.silver.view import silver_tables, silver_view
 from weirhouse.sources.lake import scratch_lake
 from weirhouse.sources.raw import raw_tables
@@ -89,13 +90,16 @@ def batch_windows(
     spark: SparkSession, data_dir: str, as_of: date = YEAR_END, custom_start: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Each window preset, without and with an as-of date, and the rows it would admit to each fact."""
-    silver = silver_tables(spark, data_dir)
-    dated = stack(
-        silver[source.table].select(F.lit(fact).alias("fact"), F.col(source.day).cast("date").alias("day"))
-        for fact, source in FACT_SOURCES.items()
-    )
+    silver = silver_view(raw_tables(spark, data_dir), every_sale=False)
+
+    def days_of(fact: str) -> DataFrame:
+        source = FACT_SOURCES[fact]
+        rows = silver[OUTLINE] if fact == "fact_sales" else silver[source.table].withColumn("lines", F.lit(1))
+        return rows.select(F.lit(fact).alias("fact"), F.col(source.day).cast("date").alias("day"), "lines")
+
+    per_day = stack(map(days_of, FACT_SOURCES)).groupBy("fact", "day").agg(F.sum("lines").alias("count"))
     sales_day = F.when(F.col("fact") == "fact_sales", F.col("day"))
-    daily, span = stage(dated.groupBy("fact", "day").count(), first=F.min(sales_day), last=F.max(sales_day))
+    daily, span = stage(per_day, first=F.min(sales_day), last=F.max(sales_day))
     period = SalesPeriod(span["first"], span["last"])
     counts = {"sales_rows": "fact_sales", "tweet_rows": "fact_sentiment", "inventory_rows": "fact_inventory"}
     rows_of = {fact: F.when(F.col("fact") == fact, F.col("count")) for fact in FACTS}
@@ -127,7 +131,7 @@ def gold_galaxy_build(
     spark: SparkSession, data_dir: str, request: WindowRequest = WindowRequest("full", YEAR_END)
 ) -> DataFrame:
     """Run the sales and sentiment gold job; per written table, its rows and the sums of a key and a measure."""
-    silver = staged_for(jobs.GALAXY_TABLES, silver_tables(spark, data_dir))
+    silver = staged_for(jobs.GALAXY_TABLES, silver_tables(spark, data_dir), for_window=True)
     gold = scratch_lake(spark).gold
     concurrently(silver.__getitem__, ("sales", "sentiment"))
     written = jobs.build_galaxy(silver, gold, resolve_window(request, silver))

@@ -10,8 +10,9 @@ from weirhouse.gold.dimensions import build_dimension
 from weirhouse.gold.window import BatchWindow, WindowRequest, sales_period
 from weirhouse.model.schema import DIMENSIONS
 from weirhouse.session import concurrently
+from weirhouse.silver.sales import sales_outline
 from weirhouse.silver.tweets import RECORD_KEY
-from weirhouse.silver.view import silver_view
+from weirhouse.silver.view import DAY, laid_out, silver_view
 from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import DerivedTables, Tables
@@ -48,7 +49,7 @@ _TWEET_COLUMNS = (
 
 def resolve_window(request: WindowRequest, silver: Tables) -> BatchWindow:
     """Fix a requested window against the sales in silver."""
-    return request.resolve(lambda: sales_period(silver["sales"]))
+    return request.resolve(lambda: sales_period(sales_outline(silver)))
 
 
 def rows_in_window(fact: str, silver: Tables, window: BatchWindow | None) -> DataFrame:
@@ -58,7 +59,7 @@ def rows_in_window(fact: str, silver: Tables, window: BatchWindow | None) -> Dat
     if window is None and fact != "fact_sentiment":
         return rows.dropna(subset=source.day) if fact == "fact_sales" else rows
     window = window or resolve_window(WindowRequest(), silver)
-    return rows if window.keeps_whole(fact) else rows.where(window.admits(source.day))
+    return rows if window.keeps_whole(fact) else rows.where(window.admits(DAY if DAY in rows.columns else source.day))
 
 
 def derive_gold(silver: Tables, names: Sequence[str], window: BatchWindow | None = None) -> dict[str, DataFrame]:
@@ -77,16 +78,20 @@ def derive_gold(silver: Tables, names: Sequence[str], window: BatchWindow | None
     return concurrently(build, names)
 
 
-def staged_for(names: Sequence[str], silver: Tables, sales_columns: Sequence[str] = _SALES_COLUMNS) -> Tables:
+def staged_for(
+    names: Sequence[str], silver: Tables, sales_columns: Sequence[str] = _SALES_COLUMNS, for_window: bool = False
+) -> Tables:
     """A silver view in which a table that several of the named gold tables read is computed only once.
 
-    Spark cannot prune columns across a stored table, so a caller that needs few can name them.
+    Spark cannot prune columns across a stored table, so a caller that needs few can name them. One that
+    will read a date window has the tables laid out as silver stores them.
     """
     columns = {"sales": sales_columns, "sentiment": _TWEET_COLUMNS}
 
     def build(name: str) -> DataFrame:
         if len(_READERS.get(name, set()).intersection(names)) > 1:
-            return stage(silver[name].select(*columns[name])).table
+            rows = silver[name].select(*columns[name])
+            return stage(laid_out(name, rows) if for_window else rows).table
         return silver[name]
 
     return DerivedTables(silver, build)

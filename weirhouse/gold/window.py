@@ -43,7 +43,7 @@ class BatchWindow:
     as_of: date | None = None
 
     def admits(self, day: str) -> Column:
-        """Whether a date or zoneless time lies inside. The column stays bare, so Parquet can skip by it."""
+        """Whether a date or zoneless time lies inside. The column stays bare, so Parquet can skip by a date."""
         return (F.col(day) >= _literal(self.start)) & (F.col(day) < F.date_add(_literal(self.end), 1))
 
     def admits_key(self, key: str) -> Column:

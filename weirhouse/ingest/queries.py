@@ -14,11 +14,10 @@ from weirhouse.ingest.registry import registry_status
 from weirhouse.operators.profile import labelled
 from weirhouse.silver.tweets import distinct_records
 from weirhouse.sources.csv_files import csv_cells
-from weirhouse.sources.files import path_matches
-from weirhouse.sources.pdf import pdf_pages
+from weirhouse.sources.lake import scratch_layer
 from weirhouse.sources.raw import EXPORT_TABLES, raw_tables
 from weirhouse.sources.scratch import scratch_folder
-from weirhouse.sources.tables import literal_table, stack
+from weirhouse.sources.tables import stack
 from weirhouse.sources.tweet_files import read_daily_tweets, write_daily_tweets
 
 log = logging.getLogger(__name__)
@@ -34,17 +33,7 @@ def extract_source_tables(spark: SparkSession, data_dir: str, names: Sequence[st
     except ExtractFailed as failure:
         log.error("the extract failed: %s", failure)
         exports = failure.exports
-
-    def measured(name: str) -> DataFrame:
-        if exports[name].error:
-            schema = "table_name string, status string, row_count bigint, cell_chars bigint"
-            return literal_table(spark, [(name, "failed", None, None)], schema)
-        records = exports[name].read(spark)
-        characters = F.length(F.concat_ws("", *records))
-        sizes = records.agg(F.count("*").alias("row_count"), sum_or_zero(characters).alias("cell_chars"))
-        return labelled(sizes, table_name=name, status="ok")
-
-    return stack(map(measured, exports))
+    return stack(labelled(export.summary(spark), table_name=name) for name, export in exports.items())
 
 
 def split_orders_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +67,14 @@ def csv_tolerant_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of all staged product lists, under whichever headers they come."""
-    files = raw_tables(spark, data_dir)["source_files"]
-    return readers.read_product_lists(files.where(path_matches("catalog/*.csv"))).rows
+    files = readers.product_list_files(raw_tables(spark, data_dir)["source_files"])
+    return readers.read_product_lists(files).reported_in(scratch_layer(spark, "rejects"))
 
 
 def tweet_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every readable tweet in the staged JSON and JSON-lines files."""
-    is_tweet_file = path_matches("social/tweets_*.json") | path_matches("social/tweets_*.ndjson")
-    return readers.read_tweets(raw_tables(spark, data_dir)["source_files"].where(is_tweet_file)).rows.select(
+    files = readers.tweet_files(raw_tables(spark, data_dir)["source_files"])
+    return readers.read_tweets(files).reported_in(scratch_layer(spark, "rejects")).select(
         F.col("source_file").alias("path"),
         "record_no",
         "id_str",
@@ -120,6 +109,19 @@ def tweet_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of each page of the staged invoice PDFs, in the shape that the invoice parser reads."""
-    files = raw_tables(spark, data_dir)["source_files"]
-    return pdf_pages(files.where(F.lower("path").endswith(".pdf")))
+    """The text of each page of the staged and print-room PDFs, in the shape that the invoice parser reads."""
+    files = readers.pdf_files(_all_files(spark, data_dir))
+    return readers.read_pdfs(files).reported_in(scratch_layer(spark, "rejects"))
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what the product list, tweet and PDF readers accept; return the stored list of what they set aside."""
+    target = scratch_layer(spark, "ingest")
+    readers.read_staged_files(_all_files(spark, data_dir), target)
+    return target[readers.REJECTS]
+
+
+def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files and, where there are any, the print room's."""
+    raw = raw_tables(spark, data_dir)
+    return stack([raw["source_files"], *([readers.pdf_files(raw["invoice_pdfs"])] if "invoice_pdfs" in raw else [])])

@@ -19,27 +19,27 @@ REGISTRY = {
 }
 SCHEMA_OF_TABLE = {table: schema for schema, tables in REGISTRY.items() for table in tables}
 
-# exports/<table>/<table>_*.csv, or a part file in a folder exports/<table>/<table>_<stamp>.
-_EXPORT_FILE = r"\A(exports/([^/]+)/\2_(?:[0-9]{12}(?=/part-)|[^/]*(?=\.csv\z)))(?:/part-[^/]*)?\.csv\z"
+# exports/<table>/<table>_*.csv; and that or a part file in a folder exports/<table>/<table>_<stamp>.
+_EXPORT_FILE = r"\A(exports/([^/]+)/\2_[^/]*)\.csv\z"
+_EXPORT_FILE_OR_PART = r"\A(exports/([^/]+)/\2_(?:[0-9]{12}(?=/part-)|[^/]*(?=\.csv\z)))(?:/part-[^/]*)?\.csv\z"
 
 
-def export_files(files: DataFrame) -> DataFrame:
+def export_files(files: DataFrame, in_parts: bool = False) -> DataFrame:
     """The files that belong to an export of a registered table, with ``table_name`` and ``export_path``.
 
-    An export is one CSV file or a folder of parts; either way its ``export_path`` ends in '.csv'.
+    An export is one CSV file or, with ``in_parts``, a folder of them; its ``export_path`` ends in '.csv'.
     """
-    table = F.regexp_extract("path", _EXPORT_FILE, 2)
-    export = F.concat(F.regexp_extract("path", _EXPORT_FILE, 1), F.lit(".csv"))
+    pattern = _EXPORT_FILE_OR_PART if in_parts else _EXPORT_FILE
+    table = F.regexp_extract("path", pattern, 2)
+    export = F.concat(F.regexp_extract("path", pattern, 1), F.lit(".csv"))
     registered = files.where(F.col("path").startswith("exports/") & table.isin(*SCHEMA_OF_TABLE))
     return registered.withColumns({"table_name": table, "export_path": export})
 
 
-def latest_exports(files: DataFrame) -> DataFrame:
-    """``table_name``, ``export_count`` and the greatest ``export_path`` of each exported table; reads no content."""
-    return (
-        export_files(files)
-        .groupBy("table_name")
-        .agg(F.count_distinct("export_path").alias("export_count"), F.max("export_path").alias("export_path"))
+def latest_exports(exports: DataFrame) -> DataFrame:
+    """``table_name``, ``export_count`` and the greatest ``export_path`` of ``export_files``; reads no content."""
+    return exports.groupBy("table_name").agg(
+        F.count_distinct("export_path").alias("export_count"), F.max("export_path").alias("export_path")
     )
 
 
@@ -52,13 +52,14 @@ def data_lines(content: str) -> Column:
     return (feeds - is_terminated.cast("int")).cast("bigint")
 
 
-def registry_status(files: DataFrame) -> DataFrame:
+def registry_status(files: DataFrame, in_parts: bool = False) -> DataFrame:
     """Each registered table with its number of exports, and the path and rows of the newest.
 
     The newest exports are at most one row per registered table, so they are broadcast and no file
     content is shuffled.
     """
-    newest = export_files(files).join(F.broadcast(latest_exports(files)), ["table_name", "export_path"])
+    exports = export_files(files, in_parts)
+    newest = exports.join(F.broadcast(latest_exports(exports)), ["table_name", "export_path"])
     counted = newest.groupBy("table_name", "export_count", "export_path").agg(
         F.sum(data_lines("content")).alias("row_count")
     )

@@ -1,4 +1,4 @@
-"""Invoices put together from the raw order exports, in which ids match as text."""
+"""Invoices put together from the raw order exports, in which all ids but territory ids match as text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from weirhouse.functions.cells import as_amount
 from weirhouse.functions.dates import as_day
 from weirhouse.functions.money import line_total, without_commas
 from weirhouse.functions.text import or_empty
-from weirhouse.invoicing.cells import current, trimmed
+from weirhouse.invoicing.cells import current, trimmed, with_integers
 from weirhouse.operators.joins import lookup
 from weirhouse.sources.lake import JobReport, Layer
-from weirhouse.sources.tables import Tables
+from weirhouse.sources.tables import Tables, stack
 
 OFFLINE_FLAG = "false"
 LINE_FIELDS = ("name", "number", "qty", "unit", "discount", "line_total")
@@ -58,8 +58,8 @@ def invoice_heads(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     """Each invoice without its lines: order number, purchase order, dates, territory and totals."""
     columns = ("salesorderid", "purchaseordernumber", "territoryid", *_DATES.values(), *_TOTALS.values())
     orders = _with_amounts(invoiced_orders(raw, *columns, flag=flag), *_TOTALS.values())
-    territories = current(trimmed(raw, "salesterritory", "territoryid", "name"), "territoryid")
-    return lookup(orders, territories, "territoryid").select(
+    territories = with_integers(trimmed(raw, "salesterritory", "territoryid", "name"), "territoryid")
+    return lookup(with_integers(orders, "territoryid"), current(territories, "territoryid"), "territoryid").select(
         "row_no",
         "salesorderid",
         F.col("purchaseordernumber").alias("po"),
@@ -73,7 +73,7 @@ def assemble_invoices(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     """One nested invoice per header row, with all lines of its order in export order.
 
     An invoice is a single row, so its lines must fit in one. Where an order may be too long for
-    that, ``invoice_heads`` and ``priced`` give the same content as two flat tables.
+    that, ``invoice_rows`` gives the same content as a flat table.
     """
     numbered = F.struct("row_no", F.struct(*LINE_FIELDS).alias("line"))
     heads = invoice_heads(raw, flag)
@@ -84,10 +84,21 @@ def assemble_invoices(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     return invoices.select(*heads.columns, F.coalesce("lines", F.array()).alias("lines"))
 
 
-def write_invoices(raw: Tables, target: Layer, flag: str = OFFLINE_FLAG) -> JobReport:
-    """Store the nested invoices as the table ``invoices``; fail if no order has the flag."""
+def invoice_rows(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
+    """One row for each invoice and line, with the line's ``line_row_no``; an invoice without lines has one row."""
+    lines = priced(detail_rows(raw), raw).select("salesorderid", F.col("row_no").alias("line_row_no"), *LINE_FIELDS)
+    heads = invoice_heads(raw, flag)
+    # Spark cannot split a huge order on the outer side of a join, so the invoices without lines are added apart.
+    without_lines = heads.join(detail_rows(raw).select("salesorderid").distinct(), "salesorderid", "left_anti")
+    return stack([lookup(lines, heads, "salesorderid", how="inner"), without_lines])
+
+
+def write_invoices(raw: Tables, target: Layer, flag: str = OFFLINE_FLAG, flat: bool = False) -> JobReport:
+    """Store the nested or ``flat`` invoices as the table ``invoices``; fail if no order has the flag."""
     if invoiced_orders(raw, flag=flag).isEmpty():
         raise MissingInput(f"no order in 'salesorderheader' has onlineorderflag '{flag}'")
+    if flat:
+        return {"invoices": target.write("invoices", invoice_rows(raw, flag), lines=F.count("line_row_no"))}
     return {"invoices": target.write("invoices", assemble_invoices(raw, flag), lines=F.sum(F.size("lines")))}
 
 

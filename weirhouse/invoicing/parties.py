@@ -46,6 +46,12 @@ def address_blocks(files: DataFrame, resolve_states: bool = False) -> DataFrame:
     return latest.select("address_id", lines.alias("address_lines"))
 
 
+def customer_by_number() -> Column:
+    """An order's buyer as the invoice parser knows it: the customer number, and the account if there is one."""
+    account = F.concat(F.lit("  (Acct "), null_if_empty("accountnumber"), F.lit(")"))
+    return F.concat_ws("", F.lit("Customer #"), "customerid", account)
+
+
 def bill_to(raw: Tables, flag: str = OFFLINE_FLAG, resolve_states: bool = False) -> DataFrame:
     """For each invoice, its addressee, address, carrier and salesperson.
 
@@ -59,8 +65,7 @@ def bill_to(raw: Tables, flag: str = OFFLINE_FLAG, resolve_states: bool = False)
 
     order_ids = ("customerid", "shipmethodid", "salespersonid")
     orders = invoiced_orders(raw, *order_ids, "accountnumber", "billtoaddressid", flag=flag)
-    account = F.concat(F.lit("  (Acct "), null_if_empty("accountnumber"), F.lit(")"))
-    orders = orders.withColumn("by_number", F.concat_ws("", F.lit("Customer #"), "customerid", account))
+    orders = orders.withColumn("by_number", customer_by_number())
     resolved = lookup(with_integers(orders, *order_ids), customers, "customerid")
     for table in (
         _names(files, "store", name).toDF("storeid", "store"),

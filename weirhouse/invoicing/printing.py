@@ -3,14 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.money import print_discount, print_money
+from weirhouse.functions.money import print_discount, print_money, total_or_zero
 from weirhouse.functions.text import join_filled, null_if_empty, or_empty
 from weirhouse.invoicing.assemble import OFFLINE_FLAG, detail_rows, invoice_heads, invoiced_orders, priced
-from weirhouse.invoicing.parties import bill_to
+from weirhouse.invoicing.parties import bill_to, customer_by_number
 from weirhouse.operators.dedupe import top_per_key
 from weirhouse.operators.joins import lookup
-from weirhouse.silver.invoices import DATE_LABELS, ITEM_TABLE_START, TEXT_LABELS, TRUNCATION_MARK
-from weirhouse.sources.tables import Tables
+from weirhouse.silver.invoices import (
+    DATE_LABELS,
+    ITEM_TABLE_START,
+    TEXT_LABELS,
+    TRUNCATION_MARK,
+    headers_of,
+    lines_of,
+    parse_invoices,
+)
+from weirhouse.sources.scratch import stage
+from weirhouse.sources.tables import Tables, stack
 
 # What fits on a page: item rows, and characters of a product name.
 LINES_PER_PAGE = 30
@@ -44,14 +53,21 @@ def print_lines(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
     return lines.select("row_no", F.col("line_no").cast("bigint"), printed.alias("printed"))
 
 
-def print_pages(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
-    """``row_no``, ``salesorderid`` and the whole ``text`` of each invoice's page."""
+def print_pages(raw: Tables, flag: str = OFFLINE_FLAG, addressed: bool = True) -> DataFrame:
+    """``row_no``, ``salesorderid`` and the whole ``text`` of each invoice's page.
+
+    The buyer's number is always printed. An ``addressed`` page adds their name and address, the carrier
+    and the salesperson, which need the customer export and the staged files.
+    """
 
     def field(label: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{label} "), null_if_empty(value))
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "printed")))["printed"]
     items = print_lines(raw, flag).groupBy("row_no").agg(F.array_join(in_order, "\n").alias("items"))
+    buyers, buyer = invoiced_orders(raw, "customerid", "accountnumber", flag=flag), customer_by_number()
+    invoices = invoice_heads(raw, flag).join(buyers, "row_no").join(items, "row_no", "left")
+    invoices = invoices.join(bill_to(raw, flag), "row_no") if addressed else invoices
     text = join_filled(
         "\n",
         F.lit("INVOICE"),
@@ -59,12 +75,20 @@ def print_pages(raw: Tables, flag: str = OFFLINE_FLAG) -> DataFrame:
         field("PO #:", "po"),
         *[field(label, F.coalesce(F.col(name).cast("string"), F.lit("-"))) for name, label in DATE_LABELS.items()],
         F.lit("BILL TO"),
-        F.col("customer_label"),
-        F.array_join("bill_to", "\n"),
-        *[field(label, name) for name, label in TEXT_LABELS.items()],
+        *([F.nullif("customer_label", buyer), buyer, F.array_join("bill_to", "\n")] if addressed else [buyer]),
+        *[field(label, name) for name, label in TEXT_LABELS.items() if name in invoices.columns],
         F.lit(TABLE_HEADING),
         F.col("items"),
         *[field(label, print_money(F.col(name))) for name, label in TOTAL_LABELS.items()],
     )
-    invoices = invoice_heads(raw, flag).join(bill_to(raw, flag), "row_no").join(items, "row_no", "left")
     return invoices.select("row_no", "salesorderid", text.alias("text"))
+
+
+def read_back(printed: DataFrame) -> DataFrame:
+    """For each printed page, its ``row_no``, the header that the parser finds on it and the ``items_total``."""
+    pages = printed.select(F.lit("printed").alias("source_file"), F.col("row_no").alias("page_no"), "text")
+    parsed = stage(parse_invoices(pages)).table
+    amounts = stack([parsed.select("source_page"), lines_of(parsed)])
+    totals = amounts.groupBy("source_page").agg(total_or_zero("line_total").alias("items_total"))
+    found = headers_of(parsed).join(totals, "source_page").drop("source_file")
+    return printed.select("row_no").join(found.withColumnRenamed("source_page", "row_no"), "row_no", "left")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.invoicing import assemble, catalog, parties, printing
-from weirhouse.sources.lake import Layer
+from weirhouse.sources.lake import scratch_layer
 from weirhouse.sources.raw import raw_tables
-from weirhouse.sources.scratch import scratch_folder
 
 
 def invoice_assemble(spark: SparkSession, data_dir: str, flag: str = assemble.OFFLINE_FLAG) -> DataFrame:
     """Write and return one nested invoice, with its priced lines, per offline order row."""
-    target = Layer(spark, scratch_folder(spark, "invoicing"))
+    target = scratch_layer(spark, "invoicing")
     assemble.write_invoices(raw_tables(spark, data_dir), target, flag)
     return target["invoices"]
 
@@ -25,6 +24,17 @@ def invoice_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return printing.print_pages(raw_tables(spark, data_dir))
 
 
+def invoice_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the printed pages and parse them again, to show what of each order reaches the sales data."""
+    target = scratch_layer(spark, "printing")
+    target.write("pages", printing.print_pages(raw_tables(spark, data_dir), addressed=False))
+    return printing.read_back(target["pages"]).select(
+        "row_no", "salesorderid", "po", "order_date", "due_date", "ship_date", "territory", "customer_id",
+        "customer_account", "subtotal", "tax", "freight", "total_due", "truncated_flag", "line_item_count",
+        "items_total",
+    )
+
+
 def invoice_bill_to(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addressee, address, carrier and salesperson of each invoice."""
     return parties.bill_to(raw_tables(spark, data_dir))

@@ -2,7 +2,8 @@ WITH products AS (
     SELECT tidy(productid) AS id, tidy(name) AS label, tidy(productnumber) AS code, replace(tidy(listprice), ',', '') AS listed
     FROM product QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
 ), territories AS (
-    SELECT tidy(territoryid) AS id, tidy(name) AS label FROM salesterritory QUALIFY row_no = max(row_no) OVER (PARTITION BY id)
+    SELECT tidy(territoryid) AS written, as_integer(written) AS area, tidy(name) AS label
+    FROM salesterritory QUALIFY row_no = max(row_no) OVER (PARTITION BY area)
 ), details AS (
     SELECT row_no, tidy(salesorderid) AS order_id, tidy(productid) AS id, replace(tidy(orderqty), ',', '') AS ordered,
            replace(tidy(unitprice), ',', '') AS price, replace(tidy(unitpricediscount), ',', '') AS rebate
@@ -29,4 +30,4 @@ WITH products AS (
 SELECT row_no, order_id AS salesorderid, po, days[1] AS order_date, days[2] AS due_date, days[3] AS ship_date,
        coalesce(label, '') AS territory, sums[1] AS subtotal, sums[2] AS tax, sums[3] AS freight, sums[4] AS total,
        coalesce(items, []) AS lines
-FROM heads LEFT JOIN territories USING (id) LEFT JOIN nested USING (order_id)
+FROM heads LEFT JOIN territories ON area = as_integer(id) LEFT JOIN nested USING (order_id)

@@ -67,10 +67,18 @@ class TableSpec:
         """The Spark schema of the table in the lake."""
         return StructType([StructField(name, _LAKE_TYPES[sql.partition("(")[0]]) for name, sql in self.columns.items()])
 
-    def with_limit(self, column: str, limit: int) -> "TableSpec":
-        """The same table with another limit for one column."""
-        sql = f"VARCHAR({limit})" if self.columns[column].startswith("VARCHAR") else f"NUMERIC({limit + 4},4)"
-        return replace(self, columns={**self.columns, column: sql})
+    def with_limits(self, limits: Mapping[str, int]) -> "TableSpec":
+        """The same table with other limits for those of these columns that have one."""
+        changed = {
+            name: f"VARCHAR({limit})" if self.is_text(name) else f"NUMERIC({limit + 4},4)"
+            for name, limit in limits.items()
+            if name in self.limits
+        }
+        return replace(self, columns={**self.columns, **changed})
+
+    def is_text(self, column: str) -> bool:
+        """Whether the column's limit counts characters."""
+        return self.columns[column].startswith("VARCHAR")
 
 
 def _declare(name: str, natural_key: str, columns: str) -> tuple[str, TableSpec]:
@@ -162,3 +170,11 @@ CONTROL_MEASURES = {
     "fact_inventory": "quantity_on_hand",
     "fact_sentiment": "engagement_total",
 }
+
+
+def roomy_model(characters: int = 32_000, digits: int = 14) -> dict[str, TableSpec]:
+    """The model for sources that overfill the declared columns, with generous limits on texts and numbers."""
+    return {
+        name: spec.with_limits({column: characters if spec.is_text(column) else digits for column in spec.limits})
+        for name, spec in MODEL.items()
+    }

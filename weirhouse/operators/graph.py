@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup
-from weirhouse.sources.scratch import stage
+from weirhouse.sources.scratch import Passes, stage
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,11 +19,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     weighted = stage(lookup(links, shares, "source")).table
 
     received, equal_share = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / count
+    passes = Passes()
     for _ in range(iterations):
         flows = lookup(weighted, received.withColumnRenamed("node", "source"), "source")
         flow = F.col("weight") * (F.zeroifnull("received") + equal_share)
         inflow = flows.groupBy(F.col("target").alias("node")).agg(F.sum(flow).alias("received"))
-        received, totals = stage(inflow, passed_on=F.sum("received"))
+        received, totals = passes.stage(inflow, passed_on=F.sum("received"))
         equal_share = (1 - (totals["passed_on"] or 0)) / count
     return nodes.join(received, "node", "left").select("node", (F.zeroifnull("received") + equal_share).alias("score"))
 
@@ -37,9 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     edges = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = stage(edges.where("high > low").distinct()).table
+    passes = Passes()
+    edges = passes.stage(edges.where("high > low").distinct()).table
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges))).table
+        edges = passes.stage(_small_star(_large_star(edges))).table
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -11,6 +11,7 @@ from weirhouse.sources.tables import literal_table
 
 # monotonically_increasing_id keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
+_FILE_SIZE_BITS = 42
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -49,12 +50,14 @@ def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
     return placed.join(first_numbers, "_file").select((F.col("_first") + F.col("_row")).alias(name), *table.columns)
 
 
-def position_in_parts(part: Column) -> Column:
-    """A number from 1, with gaps, that ascends by ``part`` and within a part in the order of reading.
+def position_in_files() -> Column:
+    """A number from 1, with gaps, that ascends by part file and within a text file in the order of its records.
 
-    Each part must be read by one task from its start, as a file that cannot be split is.
+    Where several tasks share a file, each counts on from the byte at which its share starts.
     """
-    return F.shiftleft(part, _POSITION_BITS) + _within_partition(F.monotonically_increasing_id()) + 1
+    part = F.zeroifnull(F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).try_cast("bigint"))
+    start = F.shiftleft(part, _FILE_SIZE_BITS) + F.col("_metadata.file_block_start")
+    return start + _within_partition(F.monotonically_increasing_id()) + 1
 
 
 def _within_partition(place: Column) -> Column:

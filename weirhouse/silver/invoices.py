@@ -48,20 +48,32 @@ def invoice_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def invoice_headers(pages: DataFrame) -> DataFrame:
-    """One header per invoice page. Reissues stay; a page that was delivered twice counts once."""
+def parse_invoices(pages: DataFrame) -> DataFrame:
+    """The header fields and ``items`` of each invoice page. Reissues stay; a page that came twice counts once."""
     fields = ("po", *DATE_LABELS, *TEXT_LABELS, *AMOUNT_LABELS, "truncated_flag", "customer_id", "customer_account")
     return _once_per_page(invoice_pages(pages)).select(
-        *PAGE_KEY,
-        "salesorderid",
-        *[_header_field(name).alias(name) for name in fields],
-        F.size(_items()).cast("bigint").alias("line_item_count"),
+        *PAGE_KEY, "salesorderid", *[_header_field(name).alias(name) for name in fields], _items().alias("items")
     )
 
 
+def headers_of(parsed: DataFrame) -> DataFrame:
+    """One header for each parsed invoice."""
+    return parsed.withColumn("line_item_count", F.size("items").cast("bigint")).drop("items")
+
+
+def lines_of(parsed: DataFrame) -> DataFrame:
+    """One row for each item of a parsed invoice, numbered within its page."""
+    return _item_rows(parsed.select(*PAGE_KEY, "salesorderid", "items"), F.col("items"))
+
+
+def invoice_headers(pages: DataFrame) -> DataFrame:
+    """The headers alone, straight from the pages."""
+    return headers_of(parse_invoices(pages))
+
+
 def invoice_lines(pages: DataFrame) -> DataFrame:
-    """One row per item of each invoice page, numbered within the page. Other lines are ignored."""
-    return _item_rows(_once_per_page(invoice_pages(pages)))
+    """The lines alone, straight from the pages. Text that is no item is ignored."""
+    return _item_rows(_once_per_page(invoice_pages(pages)), _items())
 
 
 def last_issued(invoices: DataFrame) -> DataFrame:
@@ -76,7 +88,7 @@ def current_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def parse_items(invoices: DataFrame) -> DataFrame:
     """Rows like those of ``current_items``, read from chosen invoice pages in one pass and without a join."""
-    return _item_rows(invoices.withColumns({name: _header_field(name) for name in _SALE_FIELDS}))
+    return _item_rows(invoices.withColumns({name: _header_field(name) for name in _SALE_FIELDS}), _items())
 
 
 def _once_per_page(invoices: DataFrame) -> DataFrame:
@@ -121,10 +133,10 @@ def _items() -> Column:
     return F.filter(F.transform(lines, fields_of), lambda fields: F.size(fields) > 1)
 
 
-def _item_rows(invoices: DataFrame) -> DataFrame:
-    carried = [column for column in invoices.columns if column != "text"]
+def _item_rows(invoices: DataFrame, items: Column) -> DataFrame:
+    carried = [column for column in invoices.columns if column not in ("text", "items")]
     name, number, quantity, price, discount, total = (F.get("fields", place) for place in range(6))
-    return invoices.select(*carried, F.posexplode(_items()).alias("index", "fields")).select(
+    return invoices.select(*carried, F.posexplode(items).alias("index", "fields")).select(
         *carried,
         (F.col("index") + 1).cast("bigint").alias("line_no"),
         strip(name).alias("product_name"),

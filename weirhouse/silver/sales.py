@@ -12,6 +12,9 @@ ONLINE, OFFLINE = "Online", "Offline"
 # How the lines of each channel reach the lake.
 SOURCE_TYPES = {ONLINE: "csv_online", OFFLINE: "pdf_offline"}
 
+# The name under which a view of silver may offer ``lines_per_order``.
+OUTLINE = "sales_outline"
+
 
 def sales_lines(silver: Tables, invoice_items: DataFrame) -> DataFrame:
     """Both channels together. An order that is in both sources keeps both sets of lines."""
@@ -20,6 +23,23 @@ def sales_lines(silver: Tables, invoice_items: DataFrame) -> DataFrame:
     return online.unionByName(offline_lines(invoice_items, products).drop(*PAGE_KEY))
 
 
+def lines_per_order(silver: Tables, invoice_items: DataFrame) -> DataFrame:
+    """``order_date``, ``source_type`` and the number of ``lines`` that ``sales_lines`` has with them.
+
+    The lines of an order are counted before they meet its header, so a huge order is one row in the join.
+    """
+    counted = silver["salesorderdetail"].groupBy("salesorderid").agg(F.count("*").alias("lines"))
+    orders = counted.join(silver["salesorderheader"].where("onlineorderflag"), "salesorderid")
+    online = orders.select("orderdate", F.lit(SOURCE_TYPES[ONLINE]), "lines")
+    offline = invoice_items.select(F.col("order_date").cast("timestamp_ntz"), F.lit(SOURCE_TYPES[OFFLINE]), F.lit(1))
+    return online.union(offline).toDF("order_date", "source_type", "lines")
+
+
+def sales_outline(silver: Tables) -> DataFrame:
+    """The cheapest table at hand with the ``order_date`` and ``source_type`` of all sales."""
+    return silver[OUTLINE if OUTLINE in silver else "sales"]
+
+
 def online_lines(headers: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of online orders, with dates and customer from the header."""
     orders = headers.where("onlineorderflag").select("salesorderid", "orderdate", "shipdate", "customerid")

@@ -1,14 +1,15 @@
 """The silver tables computed straight from raw input, for questions that need no stored lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.session import concurrently
 from weirhouse.silver.exports import EXPORTS, clean_export
 from weirhouse.silver.invoices import invoice_headers, invoice_lines, invoice_pages, last_issued, parse_items
-from weirhouse.silver.sales import sales_lines
+from weirhouse.silver.sales import OUTLINE, lines_per_order, sales_lines
 from weirhouse.silver.tweets import clean_tweets
 from weirhouse.sources.raw import raw_tables
-from weirhouse.sources.tables import DerivedTables, Tables
+from weirhouse.sources.tables import DerivedTables, Tables, in_day_order
 
 # The silver tables that are parsed from something other than an export, with their raw input.
 _PARSED = {
@@ -17,14 +18,25 @@ _PARSED = {
     "sentiment": (clean_tweets, "tweets"),
 }
 
-SILVER_TABLES = (*EXPORTS, *_PARSED, "sales")
+DAY = "day"
+
+# The tables that are read by date window, with the columns that date and identify their rows.
+_DAY_ORDER = {"sales": ("order_date", "sales_line_id"), "sentiment": ("event_date", "tweet_id")}
+
+
+def laid_out(name: str, rows: DataFrame) -> DataFrame:
+    """Sales or tweets as they are stored: in ranges of an added date column, ``day``.
+
+    Parquet files can be skipped by a date, but not by a time without a zone.
+    """
+    dated_by, identity = _DAY_ORDER[name]
+    return in_day_order(rows.withColumn(DAY, F.col(dated_by).cast("date")), DAY, identity)
 
 
 def silver_view(raw: Tables, every_sale: bool = True) -> Tables:
     """The same tables that the silver jobs store, as unevaluated DataFrames.
 
-    Without ``every_sale``, one line stands for each online order in ``sales``. That gives the same
-    days and source types, and a huge order shrinks before its lines meet their header.
+    Without ``every_sale``, the much smaller ``sales_outline`` is offered in place of ``sales``.
     """
 
     def build(name: str) -> DataFrame:
@@ -33,20 +45,16 @@ def silver_view(raw: Tables, every_sale: bool = True) -> Tables:
         if name in _PARSED:
             parse, source = _PARSED[name]
             return parse(raw[source])
-        return _sales(raw, silver, every_sale)
+        # With no parsed invoices at hand, only each order's last page needs to be parsed at all.
+        items = parse_items(last_issued(invoice_pages(raw["invoice_pages"])))
+        if name == OUTLINE:
+            return lines_per_order(silver, items)
+        return sales_lines(concurrently(silver.__getitem__, ("salesorderheader", "salesorderdetail", "product")), items)
 
-    silver = DerivedTables(SILVER_TABLES, build)
+    silver = DerivedTables([*EXPORTS, *_PARSED, "sales" if every_sale else OUTLINE], build)
     return silver
 
 
-def _sales(raw: Tables, silver: Tables, every_sale: bool) -> DataFrame:
-    """With no parsed invoices at hand, only each order's last page needs to be parsed at all."""
-    exports = concurrently(silver.__getitem__, ("salesorderheader", "salesorderdetail", "product"))
-    if not every_sale:
-        exports["salesorderdetail"] = exports["salesorderdetail"].dropDuplicates(["salesorderid"])
-    return sales_lines(exports, parse_items(last_issued(invoice_pages(raw["invoice_pages"]))))
-
-
 def silver_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The silver view of the raw tables in a folder."""
     return silver_view(raw_tables(spark, data_dir))

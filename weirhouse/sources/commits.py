@@ -8,7 +8,7 @@ visible and nothing in the way of its retry, and no stored file is ever changed
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,6 +20,9 @@ from weirhouse.session import concurrently
 from weirhouse.sources import storage
 from weirhouse.sources.tables import Measured, Tables, literal_table, write_table
 
+TIER_FOLDERS = 4
+_TIER_MARK = "-tier"
+
 
 class TableSet:
     """Tables with declared schemas under one root folder, for one writer at a time and any readers."""
@@ -119,12 +122,21 @@ class Change:
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> Measured:
         """Add rows to a table; return just those rows, as stored."""
-        folder = f"{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        declared = rows.select(*self._tables.schemas[name].names).to(self._tables.schemas[name])
-        written = write_table(declared, f"{self._tables.root}/{name}/{folder}", **metrics)
-        if written.metrics["rows"]:
-            self._folders.setdefault(name, []).append(folder)
-        return written
+        return self._write(name, rows, 0, **metrics)
+
+    def merge_tiers(self, name: str, order: Sequence[str]) -> None:
+        """Whenever a table's newest folders are ``TIER_FOLDERS`` of one tier, make them one of the next, in ``order``.
+
+        The number of folders, and how often a row is rewritten, thus grow only with the logarithm of the appends.
+        """
+        folders, tier, count = self._folders.get(name, []), 0, TIER_FOLDERS
+        while len(folders) >= count and _tier_of(folders[-count]) == tier:
+            tier, count = tier + 1, count + TIER_FOLDERS - 1
+        if tier:
+            kept = len(folders) - count + TIER_FOLDERS - 1
+            rows = Snapshot(self._tables, self.number, {name: folders[kept:]})[name]
+            self._folders[name] = folders[:kept]
+            self._write(name, rows.orderBy(*order), tier)
 
     def append_all(self, **rows: DataFrame) -> dict[str, Measured]:
         """Add rows to several tables side by side."""
@@ -143,3 +155,15 @@ class Change:
         storage.write_text(spark, pending, json.dumps(record, indent=1))
         if not storage.rename(spark, pending, path):
             raise ConcurrentWrite(f"another writer has already made {path}")
+
+    def _write(self, name: str, rows: DataFrame, tier: int, **metrics: Column) -> Measured:
+        folder = f"{self.number:010d}-{uuid.uuid4().hex[:12]}{_TIER_MARK}{tier}"
+        declared = rows.select(*self._tables.schemas[name].names).to(self._tables.schemas[name])
+        written = write_table(declared, f"{self._tables.root}/{name}/{folder}", **metrics)
+        if written.metrics["rows"]:
+            self._folders.setdefault(name, []).append(folder)
+        return written
+
+
+def _tier_of(folder: str) -> int:
+    return int(folder.partition(_TIER_MARK)[2] or 0)

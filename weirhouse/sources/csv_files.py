@@ -4,6 +4,8 @@ Spark's reader matches cells to columns by position, which suits the first shape
 the files come as rows of ``path`` and ``content`` and each is taken apart by its own header.
 """
 
+import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.text import decode_utf8, first_non_blank, fold, or_empty, strip
+from weirhouse.operators.numbering import position_in_files
+from weirhouse.sources.raw import plain_header
 
 # With these options quotes, backslashes, line breaks and outer white space survive a round trip.
 _DIALECT = {
@@ -20,6 +24,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# What a repaired header loses.
+_HEADER_NOISE = ' _"'
+
 # Possessive repeats keep the regex engine from recursing, so cells may be of any length.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -28,17 +36,41 @@ _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
 def write_csv(rows: DataFrame, path: str, *folders_by: str) -> None:
-    """Write a new folder of UTF-8 CSV files with headers; null and '' both become an empty cell."""
-    rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n").partitionBy(*folders_by).csv(path)
+    """Write a new folder of UTF-8 CSV files with headers; null and '' both become an empty cell.
+
+    Times are written as the cell rules read them; one with a zone is given in UTC.
+    """
+    times = {"timestampFormat": _TIME_FORMAT, "timestampNTZFormat": _TIME_FORMAT, "timeZone": "UTC"}
+    rows.write.options(**_DIALECT, **times, quoteAll=True, lineSep="\n").partitionBy(*folders_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, one_line_records: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of uniform ones; a file whose header differs from the schema is an error.
 
-    Quoted line breaks mean that a file cannot be split, so a large table should come in several. In a
-    file whose records end in CRLF, Spark reads a quoted CRLF as LF.
+    A cell may hold line breaks, so one task must read a file from its start. If the caller declares
+    ``one_line_records``, many tasks share a large file. In a file whose records end in CRLF, Spark reads
+    a quoted CRLF as LF.
+    """
+    return spark.read.options(**_DIALECT, multiLine=not one_line_records, enforceSchema=False).csv(path, schema)
+
+
+def read_repaired_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A possibly damaged export of any size, as text that is never null, with a ``row_no``.
+
+    It is mended like the files of ``csv_records``, but streams through Spark's reader.
     """
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path, schema)
+    header = read_header(spark, path)
+    cells = F.array(*[or_empty(f"_c{number}") for number in range(len(header))])
+    schema = text_schema([f"_c{number}" for number in range(len(header))])
+    if len(header) == 1 and "," in header[0]:
+        header, cells = next(csv.reader(header)), _split_record(or_empty("_c0"))
+    records = spark.read.options(**_DIALECT, multiLine=True).csv(path, schema)
+    records = records.select(cells.cast("array<string>").alias("cells"), position_in_files().alias("position"))
+    names = (re.sub(f"[{_HEADER_NOISE}]", "", plain_header(name)) for name in header)
+    columns = {name: or_empty(F.get("cells", number)) for number, name in enumerate(names)}
+    columns["row_no"] = columns.pop("rowno").try_cast("bigint") if "rowno" in columns else F.col("position")
+    filled = records.where(strip(F.array_join("cells", "")) != "")
+    return filled.select(*[cell.alias(name) for name, cell in columns.items()])
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -68,8 +100,8 @@ def csv_records(files: DataFrame, repair: bool = False) -> DataFrame:
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """``path`` and ``header`` of each file, also of one without data records; null for an empty file."""
-    return _tables(files, repair=False).select("path", "header")
+    """The files with their ``header`` in place of their ``content``; it is null for an empty file."""
+    return _tables(files, repair=False).drop("records")
 
 
 def csv_cells(records: DataFrame) -> DataFrame:
@@ -105,14 +137,14 @@ def first_filled(names: Sequence[str]) -> Column:
 
 def _tables(files: DataFrame, repair: bool) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all(decode_utf8("content"), F.lit(_RECORD), 1), "")
-    tables = files.select("path", F.transform(lines, _split_record).alias("records"))
+    tables = files.withColumn("records", F.transform(lines, _split_record)).drop("content")
     names = F.get("records", 0)
     if not repair:
         return tables.withColumn("header", F.transform(names, lambda name: fold(name)))
     is_wrapped = (F.size(names) == 1) & F.get(names, 0).contains(",")
     unwrapped = F.transform("records", lambda cells: _split_record(F.get(cells, 0)))
     tables = tables.withColumn("records", F.when(is_wrapped, unwrapped).otherwise(F.col("records")))
-    return tables.withColumn("header", F.transform(names, lambda name: F.translate(fold(name), ' _"', "")))
+    return tables.withColumn("header", F.transform(names, lambda name: F.translate(fold(name), _HEADER_NOISE, "")))
 
 
 def _split_record(record: Column) -> Column:

@@ -4,7 +4,9 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -15,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirhouse.errors import MissingInput
+from weirhouse.functions.text import file_name
 from weirhouse.sources import storage
-from weirhouse.sources.tables import literal_table
+from weirhouse.sources.scratch import stage
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,11 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The file with which Spark marks a folder of part files as complete.
 COMPLETE_MARK = "_SUCCESS"
 
-_ENTRY_SCHEMA = "location string, path string, size_bytes bigint, is_folder boolean"
+_ENTRY_SCHEMA = "location string, path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 
 
+class _Entry(NamedTuple):
+    location: str
+    path: str = ""
+    size_bytes: int | None = None
+    modified_at: datetime | None = None
+    is_folder: bool = True
+
+
 def path_matches(pattern: str, path: Column | str = "path") -> Column:
     """Whether a path fits a pattern in which '*' stands for any text without '/'. Case matters."""
     literal_parts = [rf"\Q{part}\E" for part in pattern.split("*")]
@@ -36,29 +47,38 @@ def path_matches(pattern: str, path: Column | str = "path") -> Column:
     return F.startswith(path, F.lit(pattern.partition("*")[0])) & fits
 
 
-def read_files(spark: SparkSession, root: str, names: str = "*", streaming: bool = False) -> DataFrame:
-    """``path`` below the root, ``modified_at`` and ``content`` of the files in a folder, or a stream of them.
+def read_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """``path`` below the root, ``modified_at`` and ``content`` of every file whose name fits ``names``.
 
-    Spark's binary reader leaves out empty and hidden files, and takes files of up to 2 GiB.
+    Spark's binary reader takes files of up to 2 GiB. It passes over empty and hidden ones, so those are
+    found by a listing.
     """
     base = _existing(spark, root)
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=names).load(base)
-    return files.select(
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    ordinary = reader.options(recursiveFileLookup=True, pathGlobFilter=names).load(base).select(
         F.substr("path", F.lit(len(base) + 2)).alias("path"), F.col("modificationTime").alias("modified_at"), "content"
     )
+    listed = list_files(spark, root).where(path_matches(names, file_name("path")))
+    passed_over = stage(listed.join(ordinary, "path", "left_anti"))
+    return ordinary.unionByName(_with_content(passed_over.table)) if passed_over.metrics["rows"] else ordinary
+
+
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stream with each file of ``read_files`` once, as it appears in the folder. Files must appear whole.
+
+    Every trigger lists the folder in tasks, and the stream's state remembers which paths it has seen.
+    """
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    listed = _listing(triggers, _existing(spark, root), in_parts=False)
+    return _with_content(listed.dropDuplicates(["path"]))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``location``, ``path`` below the root and ``size_bytes`` of every file, empty and hidden ones too.
+def list_files(spark: SparkSession, root: str, in_parts: bool = False) -> DataFrame:
+    """``location``, ``path`` below the root, ``size_bytes`` and ``modified_at`` of every file, even a hidden one.
 
-    A complete folder of part files counts as one file, named with the extension of its parts. The
-    first two levels of folders are spread over the tasks.
+    With ``in_parts``, a complete folder of part files counts as one file, named with their extension.
     """
-    entries = literal_table(spark, [(_existing(spark, root), "", None, True)], _ENTRY_SCHEMA)
-    entries = _for_each_row(entries, lambda *entry: _expand(*entry, levels=2), _ENTRY_SCHEMA)
-    spread = entries.repartition(spark.sparkContext.defaultParallelism, "location")
-    return _for_each_row(spread, _expand, _ENTRY_SCHEMA).drop("is_folder")
+    return _listing(spark.range(0, 1, numPartitions=1), _existing(spark, root), in_parts)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -104,6 +124,25 @@ def _existing(spark: SparkSession, folder: str) -> str:
     return storage.qualified(spark, folder)
 
 
+def _listing(occasions: DataFrame, base: str, in_parts: bool) -> DataFrame:
+    """The files below ``base``, once for each row. The first two levels of folders are spread over the tasks."""
+    roots = occasions.select(F.lit(base).alias("location"))
+    entries = _for_each_row(roots, lambda location: _expand(_Entry(location), in_parts, levels=2), _ENTRY_SCHEMA)
+    spread = entries.repartition(occasions.sparkSession.sparkContext.defaultParallelism, "location")
+    return _for_each_row(spread, lambda *entry: _expand(_Entry(*entry), in_parts), _ENTRY_SCHEMA).drop("is_folder")
+
+
+def _with_content(listed: DataFrame) -> DataFrame:
+    """A plain UDF reads a hundred files at a time, not thousands, and only those whose content a query uses."""
+
+    @F.udf("binary", useArrow=False)
+    def content_of(location: str) -> bytes:
+        with open_file(location) as stream:
+            return stream.read()
+
+    return listed.select("path", "modified_at", content_of("location").alias("content"))
+
+
 def _for_each_row(rows: DataFrame, action: Callable[..., Iterable[tuple] | None], schema: str) -> DataFrame:
     """Call ``action`` with the values of each row, inside the tasks; its results are the output rows."""
     output = to_arrow_schema(StructType.fromDDL(schema))
@@ -135,20 +174,21 @@ def _exists(fs: arrow_fs.FileSystem, path: str) -> bool:
     return fs.get_file_info(path).type != arrow_fs.FileType.NotFound
 
 
-def _expand(location: str, path: str, size: int | None, is_folder: bool, levels: int = -1) -> Iterator[tuple]:
-    if not is_folder or levels == 0:
-        yield location, path, size, is_folder
+def _expand(entry: _Entry, in_parts: bool, levels: int = -1) -> Iterator[_Entry]:
+    if not entry.is_folder or levels == 0:
+        yield entry
         return
-    fs, folder = _resolve(location)
+    fs, folder = _resolve(entry.location)
     children = fs.get_file_info(arrow_fs.FileSelector(folder))
     parts = [child for child in children if child.is_file and child.base_name.startswith("part-")]
-    if path and parts and any(child.base_name == COMPLETE_MARK for child in children):
+    if in_parts and entry.path and parts and any(child.base_name == COMPLETE_MARK for child in children):
         extension = f".{parts[0].extension}"
-        yield location, path.removesuffix(extension) + extension, sum(part.size for part in parts), False
+        path, size = entry.path.removesuffix(extension) + extension, sum(part.size for part in parts)
+        yield entry._replace(path=path, size_bytes=size, is_folder=False)
         return
     for child in children:
-        name = child.base_name
-        yield from _expand(f"{location}/{name}", posixpath.join(path, name), child.size, not child.is_file, levels - 1)
+        location, path = f"{entry.location}/{child.base_name}", posixpath.join(entry.path, child.base_name)
+        yield from _expand(_Entry(location, path, child.size, child.mtime, not child.is_file), in_parts, levels - 1)
 
 
 def _move(location: str, target: str, displaced: str) -> None:

@@ -1,15 +1,24 @@
 """The folders of a lake: raw bronze files and the silver, gold and model tables."""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from weirhouse.errors import ConcurrentWrite
 from weirhouse.sources import storage
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import TableFolder, write_table
 
 log = logging.getLogger(__name__)
 
+# Where replaced files are kept.
+SUPERSEDED_FOLDER = "_superseded"
+_DRAFT_FOLDER = "_drafts"
+
 # What a job wrote: for each table, ``rows`` and the other figures that the job reports.
 JobReport = dict[str, dict[str, int]]
 
@@ -25,18 +34,50 @@ _MADE_BY = {
 }
 
 
+class Draft(TableFolder):
+    """New tables and files for a layer, which nobody reads yet."""
+
+    def write(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, int]:
+        """Store a table; log and return its row count and ``metrics``."""
+        written = write_table(rows, self.path(name), **metrics)
+        self._schemas[name] = rows.schema
+        log.info("wrote %s: %s", name, written.metrics)
+        return written.metrics
+
+
 class Layer(TableFolder):
-    """Tables that jobs rebuild whole. One whose write was cut short counts as missing."""
+    """Tables that jobs rebuild whole. A new version is written beside the old one, which stays until it is done."""
 
     def __contains__(self, name: object) -> bool:
         return storage.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def write(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, int]:
         """Store a table in place of its earlier version; log and return its row count and ``metrics``."""
-        written = write_table(rows, self.path(name), "overwrite", **metrics)
-        self._schemas[name] = rows.schema
-        log.info("wrote %s: %s", self.path(name), written.metrics)
-        return written.metrics
+        with self.drafting() as draft:
+            return draft.write(name, rows, **metrics)
+
+    @contextmanager
+    def drafting(self, seal: str | None = None) -> Iterator[Draft]:
+        """Switch over to all that the block wrote or, if it fails, to nothing.
+
+        What is replaced is kept in ``_superseded``. The file named ``seal`` leaves first and comes back
+        last, so it is never there beside a mix of versions.
+        """
+        version = f"{datetime.now(UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = Draft(self.spark, f"{self.root}/{_DRAFT_FOLDER}/{version}")
+        yield draft
+        names = sorted(storage.child_names(self.spark, draft.root), key=lambda name: name != seal)
+        for name in filter(lambda name: storage.exists(self.spark, f"{self.root}/{name}"), names):
+            storage.make_folder(self.spark, superseded := f"{self.root}/{SUPERSEDED_FOLDER}/{version}")
+            self._move(f"{self.root}/{name}", f"{superseded}/{name}")
+        for name in reversed(names):
+            self._move(f"{draft.root}/{name}", f"{self.root}/{name}")
+        storage.remove_folder(self.spark, draft.root, with_content=False)
+        self._schemas |= draft._schemas
+
+    def _move(self, source: str, target: str) -> None:
+        if not storage.rename(self.spark, source, target):
+            raise ConcurrentWrite(f"another writer has changed {target}")
 
     def _describe_missing(self, name: str) -> str:
         return f"{super()._describe_missing(name)}; the {_MADE_BY.get(name, 'sales')} branch makes it"
@@ -57,3 +98,8 @@ class Lake:
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake for a one-off run; it lasts as long as the application."""
     return Lake(spark, scratch_folder(spark, "lake"))
+
+
+def scratch_layer(spark: SparkSession, purpose: str) -> Layer:
+    """An empty layer for a one-off run; it lasts as long as the application."""
+    return Layer(spark, scratch_folder(spark, purpose))

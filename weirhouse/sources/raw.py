@@ -33,7 +33,12 @@ FEED_TO_TABLE_NAMES = {"user": "user_info", "_meta": "meta"}
 TWEET_SCHEMA = f"source_file string, record_no bigint, {_tweet_fields('user_info', 'meta')}"
 PAGE_SCHEMA = "source_file string, page_no bigint, text string, modified_at timestamp"
 FILE_SCHEMA = "path string, modified_at timestamp, content binary"
-RECORD_SCHEMAS = {"tweets": TWEET_SCHEMA, "invoice_pages": PAGE_SCHEMA, "source_files": FILE_SCHEMA}
+RECORD_SCHEMAS = {
+    "tweets": TWEET_SCHEMA,
+    "invoice_pages": PAGE_SCHEMA,
+    "source_files": FILE_SCHEMA,
+    "invoice_pdfs": FILE_SCHEMA,
+}
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> TableFolder:
@@ -41,8 +46,13 @@ def raw_tables(spark: SparkSession, data_dir: str) -> TableFolder:
     return TableFolder(spark, data_dir, RECORD_SCHEMAS)
 
 
+def plain_header(name: str) -> str:
+    """A column name trimmed, lower-cased and no reserved word."""
+    plain = name.strip().lower()
+    return _RESERVED_HEADERS.get(plain, plain)
+
+
 def with_plain_headers(export: DataFrame) -> DataFrame:
-    """The export with its column names trimmed, lower-cased and free of reserved words."""
-    plain = [name.strip().lower() for name in export.columns]
-    names = [_RESERVED_HEADERS.get(name, name) for name in plain]
+    """The export under its plain headers."""
+    names = list(map(plain_header, export.columns))
     return export if names == export.columns else export.toDF(*names)

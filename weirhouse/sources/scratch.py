@@ -39,3 +39,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame, **metrics: Column) -> Measured:
     """Compute the rows once into a scratch table, taking the given aggregates on the way."""
     return write_table(rows, scratch_folder(rows.sparkSession, "stage"), **metrics)
+
+
+class Passes:
+    """The stages of an iteration, of which only the latest is kept."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Measured:
+        """Like ``stage``. The rows may be computed from the pass before, which is then released."""
+        folder = scratch_folder(rows.sparkSession, "pass")
+        written = write_table(rows, folder, **metrics)
+        if self._folder:
+            storage.remove_folder(rows.sparkSession, self._folder, with_content=True)
+        self._folder = folder
+        return written

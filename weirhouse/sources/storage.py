@@ -62,6 +62,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str, with_content: bool) -> None:
+    """Remove a folder that this application has made for itself."""
+    fs, location = _locate(spark, path)
+    fs.delete(location, with_content)
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under ``parent`` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/weirhouse-{uuid.uuid4().hex}"

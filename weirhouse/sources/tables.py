@@ -34,6 +34,14 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", **metri
     return Measured(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
 
 
+def in_day_order(rows: DataFrame, day: str, identity: str) -> DataFrame:
+    """Lay rows out so that each file holds a short run of days, and a scan for a window skips the other files.
+
+    The ``identity`` column cuts a busy day into several files.
+    """
+    return rows.repartitionByRange(day, identity).sortWithinPartitions(day)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few fixed rows as a local relation, whose size Spark knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -83,6 +91,28 @@ class TableFolder(Tables):
         return f"table '{name}' is missing from {self.root}"
 
 
+class CatalogSchema(Tables):
+    """The base tables, not the views, of a schema in the session's catalog; a missing schema has none."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark = spark
+        self._schema = schema
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._spark.table(f"{self._schema}.`{name}`")
+
+    def __contains__(self, name: object) -> bool:
+        return name in list(self)
+
+    def __iter__(self) -> Iterator[str]:
+        catalog = self._spark.catalog
+        tables = catalog.listTables(self._schema) if catalog.databaseExists(self._schema) else []
+        return iter(sorted(table.name for table in tables if not table.isTemporary and table.tableType != "VIEW"))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+
 class DerivedTables(Tables):
     """Tables that are built when first asked for, once, whichever thread asks."""
 

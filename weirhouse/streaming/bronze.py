@@ -17,14 +17,15 @@ class BronzeIngest:
         self._root = root
         self._table = f"{root}/files"
 
-    def start(self, files: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
+    def start(self, files: DataFrame, until_caught_up: bool = False, every: str = "0 seconds") -> StreamingQuery:
         """Start or resume storing a stream of ``path``, ``modified_at`` and ``content``.
 
         Nothing is shuffled. Spark's file sink logs what each batch wrote, so a replay stores nothing twice.
+        ``every`` spaces the triggers, which a stream from ``watch_files`` should do.
         """
         supported = with_bronze_names(files).where(F.col("format").isNotNull())
         writer = supported.writeStream.format("parquet").partitionBy("format").option("path", self._table)
-        return start_query(writer, self._root, until_caught_up)
+        return start_query(writer.trigger(processingTime=every), self._root, until_caught_up)
 
     def files(self) -> DataFrame:
         """The stored files."""

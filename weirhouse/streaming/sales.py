@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup, unseen
 from weirhouse.operators.profile import labelled
-from weirhouse.silver.exports import EXPORTS, clean_export, export_cells
+from weirhouse.session import run_all
+from weirhouse.silver.exports import EXPORTS, clean_export, export_cells, with_types
 from weirhouse.silver.invoices import PAGE_KEY, invoice_pages, last_issued, parse_items
 from weirhouse.silver.sales import offline_lines, online_lines
 from weirhouse.sources.commits import Change
+from weirhouse.sources.scratch import Passes
 from weirhouse.sources.tables import Tables, stack
-from weirhouse.streaming.sink import StreamingLoad
+from weirhouse.streaming.sink import StreamingLoad, key_ranges
 
 _LINE_SCHEMA = (
     "sales_line_id string, salesorderid bigint, salesorderdetailid bigint, order_date timestamp_ntz,"
@@ -23,7 +25,8 @@ _PAGE_SCHEMA = "source_file string, source_page bigint"
 
 def _of_orders_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows of the orders that a batch mentions; for a small batch that is a scan without a shuffle."""
-    return lookup(stored, batch.select("salesorderid").distinct(), "salesorderid", how="left_semi")
+    nearby = stored.where(key_ranges(batch, "salesorderid")["salesorderid"])
+    return lookup(nearby, batch.select("salesorderid").distinct(), "salesorderid", how="left_semi")
 
 
 class InvoiceSales(StreamingLoad):
@@ -37,6 +40,7 @@ class InvoiceSales(StreamingLoad):
         "pages": f"salesorderid bigint, {_PAGE_SCHEMA}, text string, supersedes struct<{_PAGE_SCHEMA}>",
         "lines": f"{_LINE_SCHEMA}, {_PAGE_SCHEMA}",
     }
+    ORDER = {"pages": ["salesorderid"], "lines": ["order_date", "sales_line_id"]}
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame):
         super().__init__(spark, root)
@@ -69,7 +73,8 @@ def _standing_lines(tables: Tables) -> DataFrame:
 class OnlineSales(StreamingLoad):
     """Online sales lines from order headers and order lines, of which either may arrive first.
 
-    A line without a header waits for it without any time limit. Only the first row of a key counts.
+    A line without a header waits for it, in a table of its own and without any time limit. Of the other
+    lines only the id is remembered, because only the first row of a key counts.
     """
 
     SCHEMAS = {
@@ -77,16 +82,23 @@ class OnlineSales(StreamingLoad):
             "salesorderid bigint, orderdate timestamp_ntz, shipdate timestamp_ntz, onlineorderflag boolean,"
             " customerid bigint"
         ),
-        "salesorderdetail": (
+        "salesorderdetail": "salesorderdetailid bigint",
+        "waiting": (
             "salesorderdetailid bigint, salesorderid bigint, orderqty bigint, productid bigint,"
             " unitprice decimal(18,4), unitpricediscount decimal(18,4), line_total decimal(18,4)"
         ),
         "lines": _LINE_SCHEMA,
     }
+    ORDER = {
+        "salesorderheader": ["salesorderid"],
+        "salesorderdetail": ["salesorderdetailid"],
+        "lines": ["order_date", "sales_line_id"],
+    }
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame):
         super().__init__(spark, root)
         self._products = products
+        self._arrivals = Passes()
 
     @staticmethod
     def combine(headers: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -99,15 +111,27 @@ class OnlineSales(StreamingLoad):
 
         def first_seen(name: str) -> DataFrame:
             """As a struct, the unreadable key equals itself and is recognised like any other."""
-            identity = F.struct(*EXPORTS[name].key)
-            rows = clean_export(name, batch.where(F.col("export") == name)).withColumn("identity", identity)
-            return unseen(rows, change.base[name].withColumn("identity", identity), "identity")
-
-        new = change.append_all(**{name: first_seen(name) for name in ("salesorderheader", "salesorderdetail")})
-        new_headers, new_lines = new["salesorderheader"].table, new["salesorderdetail"].table
-        awaited = _of_orders_in(new_lines, change.base["salesorderheader"])
-        waiting = _of_orders_in(new_headers, change.base["salesorderdetail"])
-        change.append("lines", online_lines(stack([new_headers, awaited]), stack([new_lines, waiting]), self._products))
+            (key,), export = EXPORTS[name].key, EXPORTS[name]
+            cells = batch.where(F.col("export") == name)
+            stored = change.base[name].where(key_ranges(with_types(cells, export, [key]), key)[key])
+            rows = clean_export(name, cells).withColumn("identity", F.struct(key))
+            return unseen(rows, stored.select(F.struct(key).alias("identity")), "identity")
+
+        steps = {
+            "headers": lambda: change.append("salesorderheader", first_seen("salesorderheader")).table,
+            "lines": lambda: self._arrivals.stage(first_seen("salesorderdetail")).table,
+        }
+        new_headers, new_lines = run_all(steps).values()
+        headers = stack([new_headers, _of_orders_in(new_lines, change.base["salesorderheader"])])
+        candidates = stack([new_lines.dropna(subset="salesorderid"), change.base["waiting"]])
+        still_waiting = lookup(candidates, headers.select("salesorderid"), "salesorderid", how="left_anti")
+        run_all(
+            {
+                "ids": lambda: change.append("salesorderdetail", new_lines),
+                "waiting": lambda: change.replace("waiting", still_waiting),
+                "lines": lambda: change.append("lines", online_lines(headers, candidates, self._products)),
+            }
+        )
 
     def lines(self) -> DataFrame:
         """The lines delivered so far."""

@@ -2,16 +2,20 @@
 
 No row is too late for these loads, so what they remember has no bound. It is therefore kept in
 Parquet tables, where a key column is cheap to scan, and not in Spark's state store under a watermark.
+A table's folders are merged in tiers and sorted by key, so a batch opens few of them and skips the
+files outside its own range of keys.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.errors import MissingInput
+from weirhouse.session import concurrently
 from weirhouse.sources import storage
 from weirhouse.sources.commits import Change, TableSet
 
@@ -24,10 +28,21 @@ def start_query(writer: DataStreamWriter, root: str, until_caught_up: bool) -> S
     return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
 
+def key_ranges(batch: DataFrame, *keys: str) -> dict[str, Column]:
+    """For each key, whether a stored row lies within the batch's values of it: a filter that Parquet can skip by."""
+    bounds = batch.agg(*[F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in keys]).first()
+    return {
+        key: F.col(key).between(low, high) | (F.isnull(key) & F.lit(bool(has_null)))
+        for key, (low, high, has_null) in zip(keys, bounds)
+    }
+
+
 class StreamingLoad(ABC):
     """A stream that maintains the tables in ``SCHEMAS`` under one root folder, exactly once."""
 
     SCHEMAS: ClassVar[Mapping[str, str]]
+    # The columns by which each growing table is kept sorted.
+    ORDER: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = TableSet(spark, root, self.SCHEMAS)
@@ -40,10 +55,14 @@ class StreamingLoad(ABC):
         return start_query(stream.writeStream.foreachBatch(self.apply), root, until_caught_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch. Its id is part of the commit, so a replay of it changes nothing."""
+        """Merge one micro-batch, which is read once. Its id is part of the commit, so a replay changes nothing."""
         change = self.tables.begin()
         if batch_id > change.base.notes.get("batch_id", -1):
-            self.merge(batch, change)
+            try:
+                self.merge(batch.persist(), change)
+            finally:
+                batch.unpersist()
+            concurrently(lambda name: change.merge_tiers(name, self.ORDER[name]), self.ORDER)
             change.commit(batch_id=batch_id)
 
     @abstractmethod

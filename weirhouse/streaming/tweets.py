@@ -7,10 +7,10 @@ from weirhouse.functions.money import ratio
 from weirhouse.functions.text import or_empty
 from weirhouse.gold.facts import fact_sentiment
 from weirhouse.operators.joins import unseen
-from weirhouse.silver.tweets import clean_tweets
+from weirhouse.silver.tweets import RECORD_KEY, clean_tweets
 from weirhouse.sources.commits import Change
 from weirhouse.sources.raw import TWEET_SCHEMA
-from weirhouse.streaming.sink import StreamingLoad
+from weirhouse.streaming.sink import StreamingLoad, key_ranges
 
 _DAY = ("event_date", "aspect_en")
 _DAY_SCHEMA = "event_date date, aspect_en string"
@@ -20,7 +20,8 @@ _DAILY_SUMS = ("tweets", "positive", "negative", "engagement")
 def _new_tweets(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The silver rows of the tweets with an id that is not stored yet."""
     identified = batch.where(F.col("id_str") != "")
-    return clean_tweets(unseen(identified, stored.select(F.col("tweet_id").alias("id_str")), "id_str"))
+    known = stored.select(F.col("tweet_id").alias("id_str")).where(key_ranges(identified, "id_str")["id_str"])
+    return clean_tweets(unseen(identified, known, "id_str"))
 
 
 class SentimentLoad(StreamingLoad):
@@ -34,6 +35,7 @@ class SentimentLoad(StreamingLoad):
         ),
         "unidentified": TWEET_SCHEMA,
     }
+    ORDER = {"fact_sentiment": ["tweet_id"], "unidentified": RECORD_KEY}
 
     def __init__(self, spark: SparkSession, root: str, dim_product: DataFrame):
         super().__init__(spark, root)
@@ -58,6 +60,7 @@ class DailySentiment(StreamingLoad):
         "counted": f"tweet_id string, {_DAY_SCHEMA}, sentiment_score bigint, engagement_total bigint",
         "daily": f"{_DAY_SCHEMA}, tweets bigint, positive bigint, negative bigint, engagement bigint",
     }
+    ORDER = {"counted": ["tweet_id"]}
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         new = change.append("counted", _new_tweets(batch, change.base["counted"])).table

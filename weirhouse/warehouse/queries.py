@@ -1,6 +1,5 @@
 """Batch loads into a scratch warehouse, run on a folder of raw tables."""
 
-import tempfile
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,8 +11,7 @@ from weirhouse.gold.dimensions import calendar
 from weirhouse.gold.facts import fact_inventory
 from weirhouse.gold.view import gold_tables
 from weirhouse.gold.window import SalesPeriod, WindowRequest
-from weirhouse.model.checks import widened_to_fit
-from weirhouse.model.schema import FACTS
+from weirhouse.model.schema import FACTS, roomy_model
 from weirhouse.operators.profile import labelled
 from weirhouse.reports import trends
 from weirhouse.silver.exports import daily_stock_counts
@@ -126,11 +124,11 @@ def inventory_snapshot_history(
 
 
 def warehouse_database_load(spark: SparkSession, data_dir: str, request: WindowRequest = WindowRequest()) -> DataFrame:
-    """Load one batch into a database, with columns wide enough for the data, and count what it then holds."""
+    """Load one batch into a database, whose new tables get roomy columns, and count what it then holds."""
     database, backfill = _configured_database(spark), Backfill(silver_tables(spark, data_dir))
     window = backfill.window(request)
     model = cut_to(window, backfill.tables)
-    load_database(database, model, window, specs=widened_to_fit(model))
+    load_database(database, model, window, specs=roomy_model())
     return verify.rows_by_batch(database)
 
 
@@ -142,7 +140,7 @@ def _configured_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(DATABASE_SETTING, None):
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    scheme, _, folder = storage.qualified(spark, scratch_folder(spark, "database")).partition(":")
+    if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
         raise MissingInput(f"set {DATABASE_SETTING}: executors cannot reach an embedded database")
-    folder = storage.make_session_folder(spark, f"file:{tempfile.gettempdir()}").removeprefix("file:")
-    return Database(spark, f"jdbc:derby:{folder}/warehouse;create=true")
+    return Database(spark, f"jdbc:derby:{folder};create=true")
