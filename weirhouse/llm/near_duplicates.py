@@ -136,10 +136,10 @@ def _block(blocks: str) -> Column:
 
 
 def _texts_of_members(documents: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """``doc_id`` and ``text`` of the candidates. The other texts are set aside before any shuffle."""
+    """``doc_id`` and ``text`` of the candidates. Most other texts are set aside before the join."""
     wanted = KeyFilter.of(members, F.xxhash64("doc_id"), count)
     texts = texts_of(documents).where(wanted.might_hold(documents.sparkSession, F.xxhash64("doc_id")))
-    return stage(texts.distinct()).table
+    return stage(texts.join(members, "doc_id", "left_semi").distinct()).table
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
