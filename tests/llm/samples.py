@@ -30,7 +30,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n"),
     (4, prose(4, 120_000)),
-    (5, "\N{CANOE} é 日本語 \x00 ok"),
+    (5, "\N{CANOE} é\u00a0日本語 \x00 ok"),
     (6, prose(6, 60)),
     (6, prose(6, 60)),
     (7, prose(70, 60)),

@@ -76,7 +76,7 @@ def test_a_script_forces_a_switch_where_a_loan_word_does_not(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = [*ODD_ROWS, (8, "12 + ́ \N{CANOE}")]
+    rows = [*ODD_ROWS, (8, "12 + \u0301 \N{CANOE}")]
     predicted = identify_languages(documents(spark, rows), model).collect()
     found = [(row.doc_id, row.lang_pred == "und", row.score > 0) for row in predicted]
     has_letter = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]

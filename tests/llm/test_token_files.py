@@ -24,7 +24,8 @@ from weirhouse.llm.words import bytes_of
 
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(spark):
     rng, encoder = random.Random(5), TextEncoder(spark)
-    pieces = [*" \n\t\r,.'st1é日\x00\x1c\x85\xa0  　\N{CANOE}", "  ", "ll", "the", "<|endoftext|>", "x" * 22]
+    pieces = [*" \n\t\r,.'st1é日\x00\x1c\x85\xa0\u1680\u2003\u3000\N{CANOE}"]
+    pieces += ["  ", "ll", "the", "<|endoftext|>", "x" * 22]
     for _ in range(3):
         texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(2000)]
         ids, bounds = encoder.encode(pa.array(texts), 7)

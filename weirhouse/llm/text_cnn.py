@@ -20,6 +20,8 @@ STEM_LENGTHS = (4, 5, 7)
 # Row 0 of the embeddings stays zero. It stands for padding and for features that own no row.
 _BLANK = 0
 _WORDS_AT_ONCE = 1 << 14
+# Features are counted in so many shares, one after the other, to save memory.
+_COUNTING_SHARES = 8
 
 
 class Training(NamedTuple):
@@ -30,12 +32,12 @@ class Training(NamedTuple):
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     pooled: int = 3
-    steps: int = 1200
+    steps: int = 600
     batch: int = 16
     learning_rate: float = 0.01
-    feature_dropout: float = 0.15
-    # A feature gets an embedding if it occurs in so many texts.
-    min_texts: int = 2
+    feature_dropout: float = 0.05
+    # A feature gets an embedding if it occurs in so many texts; two are often just near copies.
+    min_texts: int = 3
     seed: int = 0
 
 
@@ -172,9 +174,8 @@ def _initial(texts: Sequence[Text], labels: np.ndarray, training: Training, rand
     Max pooling passes a gradient to a handful of words in each text, so from noise alone a few dozen
     examples would be learned by heart before the telling words were found.
     """
-    features, in_positives, in_all = _text_counts(texts, labels)
-    is_common = in_all >= training.min_texts
-    features, in_positives, in_all = features[is_common], in_positives[is_common], in_all[is_common]
+    counted = (_common_features(texts, labels, share, training.min_texts) for share in range(_COUNTING_SHARES))
+    features, in_positives, in_all = map(np.concatenate, zip(*counted))
     evidence = _evidence(in_positives, in_all, labels.mean() if len(labels) else 0.0)
 
     # Where features collide, the most telling one, and then the most common, is assigned last and so owns the row.
@@ -194,14 +195,17 @@ def _initial(texts: Sequence[Text], labels: np.ndarray, training: Training, rand
     return TextCnn(owners, *(array.astype(np.float32) for array in weights))
 
 
-def _text_counts(texts: Sequence[Text], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All features, and in how many texts with label 1 and in how many texts at all each occurs."""
-    found = [np.sort(text.features, axis=None) for text in texts]
-    found = [np.empty(0, np.uint64), *(features[np.diff(features, prepend=np.uint64(0)) != 0] for features in found)]
+def _common_features(texts: Sequence[Text], labels: np.ndarray, share: int, min_texts: int) -> tuple[np.ndarray, ...]:
+    """One share of the features, and in how many texts with label 1 and in how many texts at all each occurs."""
+    found, positive = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+    for text, label in zip(texts, labels):
+        own = np.sort(text.features[text.features & np.uint64(_COUNTING_SHARES - 1) == share])
+        found.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+        if label:
+            positive.append(found[-1])
     features, in_all = np.unique(np.concatenate(found), return_counts=True)
-    positive = np.concatenate([found[0], *(found[1 + number] for number in np.flatnonzero(labels))])
-    positive.sort()
-    return features, np.bincount(np.searchsorted(features, positive), minlength=len(features)), in_all
+    in_positives = np.bincount(np.searchsorted(features, np.sort(np.concatenate(positive))), minlength=len(features))
+    return tuple(values[in_all >= min_texts] for values in (features, in_positives, in_all))
 
 
 def _evidence(in_positives: np.ndarray, in_all: np.ndarray, base_rate: float) -> np.ndarray:
