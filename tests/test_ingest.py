@@ -74,8 +74,8 @@ def test_typed_tables_of_several_schemas_are_exported_in_one_run(spark, tmp_path
         transaction.execute('CREATE TABLE "sales"."other" ("id" INT)')
         transaction.execute('CREATE VIEW "s_les"."view" AS SELECT * FROM "s_les"."item"')
     listed = {"production.item": "shared", "absent.item": "lost"}
-    with pytest.raises(ExtractFailed, match="1 of 3.*absent.item") as failure:
-        extract_schemas(database.schema, str(tmp_path), ["s_les"], listed, "202401010000")
+    with pytest.raises(ExtractFailed, match=r"2 of 4.*nowhere\.\*.*absent\.item") as failure:
+        extract_schemas(database.schema, str(tmp_path), ["s_les", "nowhere"], listed, "202401010000")
     for name, folder, number in (("s_les.item", "item", "1"), ("production.item", "shared", "3")):
         exported = failure.value.exports[name]
         assert exported.path == f"{tmp_path}/{folder}/item_202401010000"

@@ -87,7 +87,8 @@ def test_invoices_come_from_the_newest_staged_exports_however_damaged(spark, tmp
     invoices = invoices_from_staging(spark, staged("all", **needed, salesorderdetail_202501010000=lines))
     assert tuples(invoices, "salesorderid", "name", "line_total") == [("7", "Oar\ufffd, long", 10), ("8", None, None)]
 
-    assert tuples(invoices_from_staging(spark, staged("few", **needed)), "territory", "name") == [("", None)] * 2
+    few = staged("few", **needed, product_202502010000=b"", salesterritory_202501010000=b"")
+    assert tuples(invoices_from_staging(spark, few), "territory", "name") == [("", None)] * 2
     assert "salesorderdetail is missing" in caplog.text
     with pytest.raises(MissingInput, match="no order"):
         invoices_from_staging(spark, staged("none", **needed, salesorderheader_202503010000=header))

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.ingest.orders import CHANNEL_OF_FLAG, split_by_channel
+from weirhouse.ingest.orders import CHANNEL_OF_FLAG, HEADER_TABLE, RELATED_TABLES, split_by_channel
 from weirhouse.ingest.staging import staged_exports
 from weirhouse.invoicing.assemble import OFFLINE_FLAG, write_invoices
+from weirhouse.session import concurrently
 from weirhouse.sources.csv_files import text_schema
 from weirhouse.sources.lake import Layer
 from weirhouse.sources.tables import literal_table
 
-# The exports that invoices can do without, with the columns that are read from them.
-OPTIONAL_EXPORTS = {
+# The columns that invoices read from the exports that may have no rows.
+_COLUMNS = {
     "salesorderdetail": ("salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount"),
     "salesterritory": ("territoryid", "name"),
+    "product": ("productid", "name", "productnumber", "listprice"),
 }
 
 
@@ -23,16 +25,15 @@ def invoices_from_staging(
     """Split the newest exports by channel, assemble invoices from the offline files, and return them as stored.
 
     The split goes to ``channels`` and the table of ``invoice_rows`` to ``invoicing``, both under
-    ``target_dir`` or else beside the exports.
+    ``target_dir`` or else beside the exports. The line and territory exports are optional.
     """
-    exports, target_dir = staged_exports(spark, export_dir), target_dir or export_dir
-    raw = {
-        name: literal_table(spark, [], text_schema(columns).add("row_no", "long"))
-        for name, columns in OPTIONAL_EXPORTS.items()
-    }
-    raw["product"] = exports["product"]
-    if "salesterritory" in exports:
-        raw["salesterritory"] = exports["salesterritory"]
+    staged, target_dir = staged_exports(spark, export_dir), target_dir or export_dir
+    optional = [name for name in (*RELATED_TABLES, "salesterritory") if name in staged]
+    exports = concurrently(staged.__getitem__, [HEADER_TABLE, "product", *optional])
+    # An empty file has not even a header.
+    exports = {name: rows for name, rows in exports.items() if name == HEADER_TABLE or rows.columns != ["row_no"]}
+    raw = {name: literal_table(spark, [], text_schema(own).add("row_no", "long")) for name, own in _COLUMNS.items()}
+    raw |= exports
     for name, written in split_by_channel(exports, f"{target_dir}/channels", stamp).items():
         raw[name] = written.table.where(F.col("channel") == CHANNEL_OF_FLAG[OFFLINE_FLAG])
     target = Layer(spark, f"{target_dir}/invoicing")
