@@ -12,7 +12,7 @@ from weirhouse.model.schema import DIMENSIONS
 from weirhouse.session import concurrently
 from weirhouse.silver.sales import sales_outline
 from weirhouse.silver.tweets import RECORD_KEY
-from weirhouse.silver.view import DAY, laid_out, silver_view
+from weirhouse.silver.view import ORDER_DAY, laid_out, silver_view
 from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.scratch import stage
 from weirhouse.sources.tables import DerivedTables, Tables
@@ -59,7 +59,8 @@ def rows_in_window(fact: str, silver: Tables, window: BatchWindow | None) -> Dat
     if window is None and fact != "fact_sentiment":
         return rows.dropna(subset=source.day) if fact == "fact_sales" else rows
     window = window or resolve_window(WindowRequest(), silver)
-    return rows if window.keeps_whole(fact) else rows.where(window.admits(DAY if DAY in rows.columns else source.day))
+    day = ORDER_DAY if ORDER_DAY in rows.columns else source.day
+    return rows if window.keeps_whole(fact) else rows.where(window.admits(day))
 
 
 def derive_gold(silver: Tables, names: Sequence[str], window: BatchWindow | None = None) -> dict[str, DataFrame]:

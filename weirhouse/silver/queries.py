@@ -10,7 +10,7 @@ from weirhouse.session import concurrently
 from weirhouse.silver import jobs
 from weirhouse.silver.exports import EXPORTS
 from weirhouse.silver.tweets import RECORD_KEY, distinct_records
-from weirhouse.silver.view import DAY, laid_out, silver_tables
+from weirhouse.silver.view import ORDER_DAY, laid_out, silver_tables
 from weirhouse.sources.lake import scratch_lake
 from weirhouse.sources.raw import raw_tables
 from weirhouse.sources.tables import stack
@@ -82,7 +82,7 @@ def silver_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the social job and return its table: one flat row per tweet."""
     silver = scratch_lake(spark).silver
     jobs.build_tweets(raw_tables(spark, data_dir), silver)
-    return silver["sentiment"].drop(DAY, *RECORD_KEY)
+    return silver["sentiment"].drop(*RECORD_KEY)
 
 
 def tweet_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def silver_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the unified table of online and offline sales lines."""
     silver = scratch_lake(spark).silver
     silver.write("sales", laid_out("sales", silver_tables(spark, data_dir)["sales"]))
-    return silver["sales"].drop(DAY)
+    return silver["sales"].drop(ORDER_DAY)
 
 
 def silver_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,26 @@ def distinct_records(tweets: DataFrame) -> DataFrame:
 
 
 def clean_tweets(tweets: DataFrame) -> DataFrame:
-    """One flat row per tweet id, from the first record collected; tweets without an id share the id ''.
+    """One flat row per tweet id, from the first record collected; tweets without an id share the id ''."""
+    return describe_tweets(first_records(tweets))
+
+
+def first_records(tweets: DataFrame) -> DataFrame:
+    """The first record of each tweet, flat and with its ``event_date``.
 
     The time is parsed before the repeats are dropped: Spark would otherwise copy its parsing into
     every date filter that follows.
     """
-    kept = first_per_key(_flatten(tweets), ["tweet_id"], RECORD_KEY)
+    return first_per_key(_flatten(tweets), ["tweet_id"], RECORD_KEY).withColumn("event_date", utc_day("created_at"))
+
+
+def describe_tweets(kept: DataFrame) -> DataFrame:
+    """The silver rows of ``first_records``: normal labels, score, engagement and clean text."""
     labelled = kept.withColumns({"sentiment": fold("sentiment"), "aspect": fold("aspect")})
     return labelled.select(
         "tweet_id",
         "created_at",
-        utc_day("created_at").alias("event_date"),
+        "event_date",
         "lang",
         "source",
         "screen_name",

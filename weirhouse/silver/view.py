@@ -18,19 +18,15 @@ _PARSED = {
     "sentiment": (clean_tweets, "tweets"),
 }
 
-DAY = "day"
-
-# The tables that are read by date window, with the columns that date and identify their rows.
-_DAY_ORDER = {"sales": ("order_date", "sales_line_id"), "sentiment": ("event_date", "tweet_id")}
+# Stored sales also have their date by itself: Spark skips Parquet files by a date, but not by a zoneless time.
+ORDER_DAY = "order_day"
 
 
 def laid_out(name: str, rows: DataFrame) -> DataFrame:
-    """Sales or tweets as they are stored: in ranges of an added date column, ``day``.
-
-    Parquet files can be skipped by a date, but not by a time without a zone.
-    """
-    dated_by, identity = _DAY_ORDER[name]
-    return in_day_order(rows.withColumn(DAY, F.col(dated_by).cast("date")), DAY, identity)
+    """``sales`` or ``sentiment`` as it is stored for date windows to read."""
+    if name == "sentiment":
+        return in_day_order(rows, "event_date", "tweet_id")
+    return in_day_order(rows.withColumn(ORDER_DAY, F.col("order_date").cast("date")), ORDER_DAY, "sales_line_id")
 
 
 def silver_view(raw: Tables, every_sale: bool = True) -> Tables:
