@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, prose
 from tests.support import final_plan, table_rows, tuples
 from weirhouse.llm import queries
-from weirhouse.llm.text_cnn import Text, TextCnn, Training, fit, gradients, word_features
+from weirhouse.llm.text_cnn import TextCnn, Training, fit, gradients, word_features
 from weirhouse.llm.toxicity import Sample, calibrate, drop_toxic, score_toxicity, train_toxicity_model
 from weirhouse.llm.words import split_words
 from weirhouse.sources.tables import TableFolder, literal_table
@@ -16,11 +16,6 @@ from weirhouse.sources.tables import TableFolder, literal_table
 BRIEFLY = Training(steps=200)
 
 
-def as_text(text):
-    words = split_words(pa.array([text]))
-    return Text(word_features(words.vocabulary), words.codes)
-
-
 def label_table(spark, rows):
     return literal_table(spark, rows, "doc_id bigint, toxic int")
 
@@ -54,11 +49,12 @@ def test_gradients_are_the_slopes_of_the_loss():
 
 
 def test_wider_filters_learn_the_order_of_words():
-    def example(seed):
-        return as_text(f"{prose(seed, 10)} {('sail you', 'you sail')[seed % 2]} {prose(5000 + seed, 10)}")
-
-    network = fit([example(seed) for seed in range(1, 401)], np.arange(1, 401) % 2, Training(steps=600))
-    assert np.mean([(network.logit_of(example(seed)) > 0) == seed % 2 for seed in range(1000, 1100)]) > 0.9
+    texts = [f"{prose(seed, 10)} {('sail you', 'you sail')[seed % 2]} {prose(5000 + seed, 10)}" for seed in range(500)]
+    words, labels = split_words(pa.array(texts)), np.arange(500) % 2
+    features, coded = word_features(words.vocabulary), np.split(words.codes, words.bounds[1:-1])
+    network = fit(features, coded[:400], labels[:400])
+    logits = np.array([network.logit(network.vectors_of(network.rows_of(features[text]))) for text in coded[400:]])
+    assert np.mean((logits > 0) == labels[400:]) > 0.9
 
 
 def test_a_threshold_follows_its_examples_as_far_as_they_are_many():

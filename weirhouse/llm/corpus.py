@@ -19,7 +19,7 @@ from weirhouse.operators.key_filter import KeyFilter
 from weirhouse.sources.scratch import stage
 
 # Text that a task works on at once. Its arrays take some tens of times as much memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_of(column: str = "text") -> Column:
@@ -67,7 +67,10 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``chunk_bytes`` of ``text``."""
-    return (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], chunk_bytes))
+    for batch in batches:
+        # Workers are reused, and Arrow would keep what each earlier operator had needed at most.
+        pa.default_memory_pool().release_unused()
+        yield from (batch[rows] for rows in chunk_ranges(batch["text"], chunk_bytes))
 
 
 def map_chunks(

@@ -107,7 +107,7 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(_FEATURES, np.int64))
-        for chunk in chunks(batches, 2 * CHUNK_BYTES):
+        for chunk in chunks(batches, 4 * CHUNK_BYTES):
             for lang in chunk["lang"].unique():
                 totals[lang.as_py()] += _feature_counts(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
                 _check_language_count(len(totals), max_languages)
@@ -145,7 +145,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
         return [chunk["doc_id"], *_label_texts(chunk["text"], LanguageModel(*shared.value), switch_penalty)]
 
     # A chunk has a score for each word and language.
-    chunk_bytes = 2 * CHUNK_BYTES * 8 // max(len(model.languages), 8)
+    chunk_bytes = 4 * CHUNK_BYTES * 8 // max(len(model.languages), 8)
     return map_chunks(texts_of(documents), predict, _PREDICTIONS, chunk_bytes)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -71,8 +72,11 @@ def pack_pieces(pieces: DataFrame, count: int, window: int = WINDOW, group_piece
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        table = pa.Table.from_struct_array(group["piece"]).sort_by(order)
-        numbers, offsets = np.array(list(best_fit(table["length"].to_pylist(), window)), np.int64).T
+        table = pa.Table.from_struct_array(group["piece"])
+        longest_first = pc.sort_indices(table, order).to_numpy()
+        places = np.empty((len(table), 2), np.int64)
+        places[longest_first] = list(best_fit(table["length"].take(longest_first).to_pylist(), window))
+        numbers, offsets = places.T
         sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + numbers
         return table.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 

@@ -20,8 +20,6 @@ STEM_LENGTHS = (4, 5, 7)
 # Row 0 of the embeddings stays zero. It stands for padding and for features that own no row.
 _BLANK = 0
 _WORDS_AT_ONCE = 1 << 14
-# Features are counted in so many shares, one after the other, to save memory.
-_COUNTING_SHARES = 8
 
 
 class Training(NamedTuple):
@@ -41,13 +39,6 @@ class Training(NamedTuple):
     seed: int = 0
 
 
-class Text(NamedTuple):
-    """The hashed ``features`` of a text's distinct words, and its words as indices into them."""
-
-    features: np.ndarray
-    codes: np.ndarray
-
-
 def word_features(vocabulary: pa.Array) -> np.ndarray:
     """One row for each word: its hash and those of its stems, all in lower case."""
     folded = pc.utf8_lower(vocabulary)
@@ -79,10 +70,6 @@ class TextCnn(NamedTuple):
         """The vector of each word, given the rows of its features."""
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
-    def logit_of(self, text: Text) -> float:
-        """The log odds for one text."""
-        return self.logit(self.vectors_of(self.rows_of(text.features))[text.codes])
-
     def logit(self, vectors: np.ndarray) -> float:
         """The log odds for one text, given the vectors of all its words."""
         padded, pooled = self.pad(vectors), self.output.shape[1]
@@ -109,12 +96,16 @@ class TextCnn(NamedTuple):
         return responses
 
 
-def fit(texts: Sequence[Text], labels: np.ndarray, training: Training = Training()) -> TextCnn:
-    """Minimise the log loss by Adam, on batches that hold both labels equally often."""
+def fit(
+    features: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
+) -> TextCnn:
+    """Minimise the log loss by Adam, on batches that hold both labels equally often.
+
+    Each text is given as indices into ``features``, which has the ``word_features`` of a vocabulary.
+    """
     random = np.random.default_rng(training.seed)
-    model = _initial(texts, labels, training, random)
+    model = _initial(features, texts, labels, training, random)
     is_tap = model.kernels != 0
-    rows = [model.rows_of(text.features).astype(np.int32) for text in texts]
     classes = [members for label in (0, 1) if len(members := np.flatnonzero(labels == label))]
     dense = (model.kernels, model.filter_biases, model.output, model.bias)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
@@ -123,8 +114,9 @@ def fit(texts: Sequence[Text], labels: np.ndarray, training: Training = Training
         rate = training.learning_rate * (1 - step / (training.steps + 1))
         totals = [np.zeros_like(weights) for weights in dense]
         for example in np.concatenate([random.choice(members, training.batch // 2) for members in classes]):
-            kept = rows[example] * (random.random(rows[example].shape, np.float32) >= training.feature_dropout)
-            touched, row_gradients, *dense_gradients = gradients(model, kept[texts[example].codes], labels[example])
+            rows = model.rows_of(features[texts[example]])
+            rows *= random.random(rows.shape, np.float32) >= training.feature_dropout
+            touched, row_gradients, *dense_gradients = gradients(model, rows, labels[example])
             # Plain descent for the embeddings: Adam would move a rare word as far as a common one.
             np.subtract.at(model.embeddings, touched, rate * row_gradients[..., None, :])
             model.embeddings[_BLANK] = 0
@@ -168,20 +160,23 @@ def _buckets(features: np.ndarray, buckets: int) -> np.ndarray:
     return (features % np.uint64(buckets - 1)).view(np.int64) + 1
 
 
-def _initial(texts: Sequence[Text], labels: np.ndarray, training: Training, random: np.random.Generator) -> TextCnn:
+def _initial(
+    words: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, training: Training, random: np.random.Generator
+) -> TextCnn:
     """Random weights, except that the first dimension of an embedding says how strongly its feature goes with label 1.
 
     Max pooling passes a gradient to a handful of words in each text, so from noise alone a few dozen
     examples would be learned by heart before the telling words were found.
     """
-    counted = (_common_features(texts, labels, share, training.min_texts) for share in range(_COUNTING_SHARES))
+    counted = (_common_features(column, texts, labels, training.min_texts) for column in words.T)
     features, in_positives, in_all = map(np.concatenate, zip(*counted))
     evidence = _evidence(in_positives, in_all, labels.mean() if len(labels) else 0.0)
 
     # Where features collide, the most telling one, and then the most common, is assigned last and so owns the row.
     order = np.lexsort((in_all, evidence))
     rows = _buckets(features[order], training.buckets)
-    owners, embeddings = np.zeros(training.buckets, np.uint64), np.zeros((training.buckets, training.dimensions))
+    owners = np.zeros(training.buckets, np.uint64)
+    embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
     owners[rows] = features[order]
     embeddings[rows] = random.normal(0, 0.01, (len(rows), training.dimensions))
     embeddings[rows, 0] = evidence[order]
@@ -195,17 +190,17 @@ def _initial(texts: Sequence[Text], labels: np.ndarray, training: Training, rand
     return TextCnn(owners, *(array.astype(np.float32) for array in weights))
 
 
-def _common_features(texts: Sequence[Text], labels: np.ndarray, share: int, min_texts: int) -> tuple[np.ndarray, ...]:
-    """One share of the features, and in how many texts with label 1 and in how many texts at all each occurs."""
-    found, positive = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+def _common_features(
+    feature_of_word: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of one kind, and in how many texts with label 1 and in how many texts at all each occurs."""
+    features, numbers = np.unique(feature_of_word, return_inverse=True)
+    by_label = np.zeros((2, len(features)), np.int32)
     for text, label in zip(texts, labels):
-        own = np.sort(text.features[text.features & np.uint64(_COUNTING_SHARES - 1) == share])
-        found.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-        if label:
-            positive.append(found[-1])
-    features, in_all = np.unique(np.concatenate(found), return_counts=True)
-    in_positives = np.bincount(np.searchsorted(features, np.sort(np.concatenate(positive))), minlength=len(features))
-    return tuple(values[in_all >= min_texts] for values in (features, in_positives, in_all))
+        # An index that is given several times is incremented once.
+        by_label[label, numbers[text]] += 1
+    common = np.flatnonzero(by_label[0] + by_label[1] >= min_texts)
+    return features[common], by_label[1, common], by_label[:, common].sum(axis=0)
 
 
 def _evidence(in_positives: np.ndarray, in_all: np.ndarray, base_rate: float) -> np.ndarray:
