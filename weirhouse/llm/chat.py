@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import arrow_schema, chunks, filled_lists, text_of
+from weirhouse.llm.corpus import arrow_schema, chunks, filled_lists, map_batches, text_of
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CONTROL_STRINGS = (TURN_START, TURN_END, "<|endoftext|>")
@@ -122,7 +122,7 @@ def _stream_rows(rows: DataFrame, transform: Callable[[Iterable[dict]], Iterable
         results = transform(row for chunk in chunks(batches) for row in chunk.to_pylist())
         return (pa.record_batch(list(zip(*some)), output) for some in batched(results, _ROWS_PER_BATCH))
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def render_conversation(turns: list[Turn], loss_role: str) -> tuple[str, list[tuple[int, int]]]:

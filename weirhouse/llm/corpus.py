@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,10 @@ from weirhouse.sources.scratch import stage
 # Text that a task works on at once. Its arrays take some tens of times as much memory.
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_of(column: str = "text") -> Column:
     """The text as valid UTF-8; null becomes the empty text."""
@@ -73,17 +77,32 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         yield from (batch[rows] for rows in chunk_ranges(batch["text"], chunk_bytes))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts travel to Python in small batches, unless the session already sets their size.
+
+    Spark's default of 64 MB is held several times over by each task, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def map_chunks(
     texts: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Call ``compute`` on each chunk, inside the tasks; it returns one array for each column of ``schema``."""
     output = arrow_schema(schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for chunk in chunks(batches, chunk_bytes):
             yield pa.record_batch(list(compute(chunk)), names=output.names).cast(output)
 
-    return texts.mapInArrow(apply, schema)
+    return map_batches(texts, apply, schema)
 
 
 def filled_lists(sized_items: Iterable[tuple[int, object]], size: int) -> Iterator[list]:

@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import CHUNK_BYTES, arrow_schema, chunks, lists_by_text, map_chunks, text_of, texts_of
+from weirhouse.llm.corpus import (
+    CHUNK_BYTES,
+    arrow_schema,
+    chunks,
+    lists_by_text,
+    map_batches,
+    map_chunks,
+    text_of,
+    texts_of,
+)
 from weirhouse.llm.words import (
     bounds_of,
     bytes_of,
@@ -116,7 +125,7 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
             yield pa.record_batch([pa.repeat(lang, len(seen)), seen, counts[seen]], output)
 
     examples = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).where("lang IS NOT NULL")
-    counts = examples.mapInArrow(count, _COUNTS).groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    counts = map_batches(examples, count, _COUNTS).groupBy("lang", "feature").agg(F.sum("count").alias("count"))
     counts = stage(counts).table
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(max_languages + 1))
     _check_language_count(len(languages), max_languages)

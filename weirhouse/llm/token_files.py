@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import arrow_schema, chunks, texts_of
+from weirhouse.llm.corpus import arrow_schema, chunks, map_batches, texts_of
 from weirhouse.llm.manifests import files_in_tasks, read_manifest, write_manifest
 from weirhouse.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from weirhouse.llm.tokens import ID_TYPE, TextEncoder
@@ -74,7 +74,7 @@ def write_token_files(
             start += file.n_tokens
 
     ordered = texts_of(documents).orderBy("doc_id", F.xxhash64("text"))
-    return write_manifest(ordered.mapInArrow(write, _MANIFEST), root)
+    return write_manifest(map_batches(ordered, write, _MANIFEST), root)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import arrow_schema, filled_lists
+from weirhouse.llm.corpus import arrow_schema, filled_lists, map_batches
 from weirhouse.llm.manifests import files_in_tasks, read_manifest, write_manifest
 from weirhouse.operators.joins import lookup
 from weirhouse.sources import storage
@@ -91,7 +91,7 @@ def write_warc(
             write_new_file(root, name, content)
             yield pa.record_batch([[name], [len(group)], [sum(map(len, group))], [len(content)]], output)
 
-    return write_manifest(_with_originals(pages, revisit_bytes).mapInArrow(write, _MANIFEST), root)
+    return write_manifest(map_batches(_with_originals(pages, revisit_bytes), write, _MANIFEST), root)
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
