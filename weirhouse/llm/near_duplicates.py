@@ -127,8 +127,10 @@ def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks_filled(counted: Column, similarity: Similarity) -> Column:
-    charge = F.greatest("weight", F.lit(similarity.block_shingles // similarity.block_texts))
-    return F.ceil(F.sum(F.when(counted, charge).otherwise(0)) / similarity.block_shingles)
+    """A text takes up its weight, but at least its share of a full block and at most a block of its own."""
+    block = similarity.block_shingles
+    charge = F.least(F.greatest("weight", F.lit(block // similarity.block_texts)), F.lit(block))
+    return F.ceil(F.sum(F.when(counted, charge).otherwise(0)) / block)
 
 
 def _block(blocks: str) -> Column:
