@@ -34,6 +34,8 @@ class Training(NamedTuple):
     batch: int = 16
     learning_rate: float = 0.01
     feature_dropout: float = 0.05
+    # Hiding this share of the words of a text with label 1 teaches that one telling word is enough.
+    word_dropout: float = 0.2
     # A feature gets an embedding if it occurs in so many texts; two are often just near copies.
     min_texts: int = 3
     seed: int = 0
@@ -116,6 +118,7 @@ def fit(
         for example in np.concatenate([random.choice(members, training.batch // 2) for members in classes]):
             rows = model.rows_of(features[texts[example]])
             rows *= random.random(rows.shape, np.float32) >= training.feature_dropout
+            rows *= random.random((len(rows), 1), np.float32) >= training.word_dropout * labels[example]
             touched, row_gradients, *dense_gradients = gradients(model, rows, labels[example])
             # Plain descent for the embeddings: Adam would move a rare word as far as a common one.
             np.subtract.at(model.embeddings, touched, rate * row_gradients[..., None, :])
