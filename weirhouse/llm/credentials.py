@@ -6,6 +6,8 @@ a report, so they count only if a complementary part stands nearby in the same s
 paragraph or a ``[section]``.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -156,10 +158,10 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 def _parts(documents: DataFrame) -> DataFrame:
     """Every match with its place and scope. Only the lengths of the matches and of the gaps are shuffled."""
     texts = documents.select(row_key(), text_of().alias("text"))
-    found = texts.withColumn("matches", F.array(*map(_matches, KINDS)))
-    steps = [_steps(kind, rank, F.col("matches")[rank]) for rank, kind in enumerate(KINDS)]
-    steps.append(_steps(_SCOPE_BREAK, len(KINDS), _matches(_SCOPE_BREAK)))
-    stepped = found.select("row", F.inline(F.when(F.size(F.flatten("matches")) > 0, F.concat(*steps))))
+    # Without a secret or a strong match nothing can be reported, so most texts are spared the other patterns.
+    is_suspect = reduce(or_, (_has_match(kind) for kind in KINDS if kind.is_strong or kind.role == SECRET))
+    steps = [_steps(kind, rank) for rank, kind in enumerate([*KINDS, _SCOPE_BREAK])]
+    stepped = texts.select("row", F.inline(F.when(is_suspect, F.concat(*steps))))
 
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rank").orderBy("number"))
     placed = stepped.distinct().repartition("row").withColumns({"end": end, "start": end - F.col("length")})
@@ -168,11 +170,13 @@ def _parts(documents: DataFrame) -> DataFrame:
     return scoped.select("row", "scope", "start", "end", "rank", "kind", "role", "is_strong")
 
 
-def _matches(kind: Kind) -> Column:
-    return F.regexp_extract_all("text", F.lit(kind.pattern), 0)
+def _has_match(kind: Kind) -> Column:
+    """Looking for a pattern's punctuation first is many times faster than trying its keywords at every place."""
+    signs = (":", "=") if _IS in kind.pattern else ("://",) if "://" in kind.pattern else ("",)
+    return reduce(or_, map(F.col("text").contains, signs)) & F.col("text").rlike(kind.pattern)
 
 
-def _steps(kind: Kind, rank: int, matches: Column) -> Column:
+def _steps(kind: Kind, rank: int) -> Column:
     """For each match, its length and that of the text since the match before."""
     labels = {"rank": rank, "kind": kind.name, "role": F.lit(kind.role).cast("string"), "is_strong": kind.is_strong}
 
@@ -185,9 +189,10 @@ def _steps(kind: Kind, rank: int, matches: Column) -> Column:
             pair["match"].rlike(kind.required).alias("passes"),
         )
 
+    matches = F.regexp_extract_all("text", F.lit(kind.pattern), 0)
     gaps = F.slice(F.split("text", kind.pattern), 1, F.size(matches))
     pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(F.size(matches) > 0, F.transform(pairs, step)).otherwise(F.array())
+    return F.when(_has_match(kind), F.transform(pairs, step)).otherwise(F.array())
 
 
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
