@@ -81,6 +81,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
     found = [(row.doc_id, row.lang_pred == "und", row.score > 0) for row in predicted]
     has_letter = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert in_any_order(found) == in_any_order((doc_id, not has, has) for doc_id, has in has_letter)
+    assert tuples(identify_languages(documents(spark, [(1, None)]), model)) == [(1, "und", 0.0, [])]
     assert model.languages == sorted(SENTENCES) and identify_languages(documents(spark, []), model).isEmpty()
 
 

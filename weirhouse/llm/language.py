@@ -219,7 +219,8 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
     letters = np.bincount(owners * len(names) + labels, lengths, len(texts) * len(names)).reshape(len(texts), -1)
     winners = np.where(words.counts > 0, letters.argmax(axis=1), len(model.languages))
     is_winning = labels == winners[owners]
-    evidence = np.array([np.bincount(owners, row * is_winning, len(texts)) for row in scores]).reshape(-1, len(texts))
+    sums = [np.bincount(owners, row * is_winning, len(texts)) for row in scores]
+    evidence = np.array(sums, float).reshape(-1, len(texts))
     odds = np.vstack([np.exp(evidence - evidence.max(axis=0, initial=-np.inf)), np.zeros(len(texts))])
     confidence = odds[winners, np.arange(len(texts))] / np.maximum(odds.sum(axis=0), 1)
     share = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
