@@ -13,6 +13,7 @@ from datetime import UTC
 from fnmatch import fnmatchcase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import tweet
 from tests.support import folder_contents, records, staged_files, table_rows, tuples
@@ -22,10 +23,11 @@ from weirhouse.invoicing import queries as invoicing
 from weirhouse.silver.exports import with_types
 from weirhouse.silver.invoices import invoice_headers
 from weirhouse.sources.csv_files import csv_records
+from weirhouse.sources.lake import SUPERSEDED_FOLDER
 from weirhouse.sources.pdf import pdf_pages
 from weirhouse.sources.raw import TWEET_SCHEMA
 from weirhouse.sources.tables import literal_table
-from weirhouse.sources.tweet_files import DAILY_FOLDER, write_daily_tweets
+from weirhouse.sources.tweet_files import DAILY_FOLDER, read_daily_tweets, write_daily_tweets
 
 
 def files_like(data_dir, pattern):
@@ -229,6 +231,18 @@ def test_daily_export_keeps_nesting_orders_by_instant_and_replaces_itself(spark,
     assert "source_file" not in first
 
 
+def test_a_failed_daily_export_leaves_the_last_one_and_a_new_one_deletes_nothing(spark, tmp_path):
+    tweets = records(spark, TWEET_SCHEMA, [tweet("old", created_at="2020-01-01T00:00:00Z")])
+    write_daily_tweets(tweets, str(tmp_path))
+    exported = folder_contents(tmp_path / DAILY_FOLDER)
+    with pytest.raises(Exception, match="the feed broke"):
+        write_daily_tweets(tweets.withColumn("text", F.raise_error("the feed broke").cast("string")), str(tmp_path))
+    assert folder_contents(tmp_path / DAILY_FOLDER) == exported
+    write_daily_tweets(tweets.limit(0), str(tmp_path))
+    assert read_daily_tweets(spark, str(tmp_path)).isEmpty()
+    assert [folder_contents(kept) for kept in tmp_path.glob(f"{SUPERSEDED_FOLDER}/*/{DAILY_FOLDER}")] == [exported]
+
+
 def pdf_file(*objects: bytes) -> bytes:
     return b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%s\nendobj\n" % pair for pair in enumerate(objects, 1)) + b"%%EOF"
 
