@@ -15,6 +15,7 @@ from weirhouse.llm.chat import (
     TURN_START,
     GrammarError,
     Turn,
+    format_and_summarise,
     format_conversations,
     parse,
     render_conversation,
@@ -64,13 +65,18 @@ def test_the_parser_refuses_what_the_grammar_does_not_make(text):
         parse(text)
 
 
-def test_sample_and_odd_conversations_are_read_back(spark, corpus_dir):
+def in_two_steps(turns):
+    return summarise_conversations(format_conversations(turns))
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, format_and_summarise])
+def test_sample_and_odd_conversations_are_read_back(spark, corpus_dir, round_trip):
     rows = [tuple(row.values()) for row in table_rows(corpus_dir, "conversations")]
     rows += [(-1, 0, "user", None), (-1, None, None, "last"), *[(-1, 1, "assistant", f"{TURN_END}\N{CANOE}")] * 2]
     rows += [(-1, 1, "assistant", "a tie"), (None, -3, "us\ner", ""), (None, 2, "assistant", prose(1, 300_000))]
-    summaries = summarise_conversations(format_conversations(turn_table(spark, rows)))
+    summaries = round_trip(turn_table(spark, rows))
     assert in_any_order(tuples(summaries.drop("formatted_chars"))) == in_any_order(expected_summaries(rows))
-    assert summarise_conversations(format_conversations(turn_table(spark, []))).isEmpty()
+    assert round_trip(turn_table(spark, [])).isEmpty()
 
 
 def test_a_huge_conversation_is_spread_in_bounded_parts(spark, as_if_large):
@@ -80,3 +86,10 @@ def test_a_huge_conversation_is_spread_in_bounded_parts(spark, as_if_large):
     whole, _ = render_conversation([Turn(role, text) for _, _, role, text in rows], "assistant")
     assert "".join(parts) == whole and max(map(len, parts)) < 4000
     assert tuples(summarise_conversations(formatted)) == [(*next(expected_summaries(rows)), len(whole))]
+
+
+def test_huge_and_sparsely_numbered_conversations_get_one_summary_each(spark, as_if_large):
+    numbers = {1: range(300), None: [None, *range(40)], 2: [None, -70, 0, 900], 3: range(10), 4: range(11), 5: [7] * 30}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    summaries = format_and_summarise(turn_table(spark, rows), block_turns=10, part_chars=50)
+    assert in_any_order(tuples(summaries.drop("formatted_chars"))) == in_any_order(expected_summaries(rows))

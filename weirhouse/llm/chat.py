@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.corpus import arrow_schema, chunks, filled_lists, map_batches, text_of
+from weirhouse.operators.key_filter import KeyFilter
+from weirhouse.sources.scratch import stage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CONTROL_STRINGS = (TURN_START, TURN_END, "<|endoftext|>")
+BLOCK_TURNS, PART_CHARS = 1024, 1 << 20
 
 _CONTROL = re.compile("(" + "|".join(map(re.escape, CONTROL_STRINGS)) + ")")
 _ESCAPE = re.compile(r"<\\([|\\n])")
@@ -57,7 +60,7 @@ class GrammarError(ValueError):
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", block_turns: int = 1024, part_chars: int = 1 << 20
+    turns: DataFrame, loss_role: str = "assistant", block_turns: int = BLOCK_TURNS, part_chars: int = PART_CHARS
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -70,32 +73,62 @@ def format_conversations(
     are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and
     no rows give none.
     """
+    return _render_parts(_in_blocks(turns, block_turns).repartition("conv_id", "block"), loss_role, part_chars)
 
-    def render_blocks(rows: Iterable[dict]) -> Iterator[tuple]:
-        for key, block in groupby(rows, itemgetter("conv_id", "block")):
-            sized = ((len(row["text"]) + len(TURN_START), Turn(row["role"], row["text"])) for row in block)
-            for part, part_turns in enumerate(filled_lists(sized, part_chars)):
-                yield *key, part, len(part_turns), *render_conversation(part_turns, loss_role)
 
-    rows = turns.select(
+def summarise_conversations(formatted: DataFrame) -> DataFrame:
+    """Read the output of ``format_conversations`` back, for comparison with its source or with another run.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed of each parsed
+    turn), ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the loss spans) and
+    ``formatted_chars``. A digest cannot be computed in pieces, so the parts of one conversation stream
+    through one task, one at a time.
+    """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return _summarise_parts(ordered)
+
+
+def format_and_summarise(
+    turns: DataFrame, loss_role: str = "assistant", block_turns: int = BLOCK_TURNS, part_chars: int = PART_CHARS
+) -> DataFrame:
+    """The same rows as ``summarise_conversations`` of ``format_conversations``, with half the shuffle.
+
+    A conversation of up to ``block_turns`` rows is read back by the task that rendered it. Only longer
+    ones are spread over tasks and gathered again.
+    """
+    rows, key = _in_blocks(turns, block_turns), F.xxhash64("conv_id")
+    huge, metrics = stage(rows.groupBy("conv_id").count().where(F.col("count") > block_turns))
+    may_be_huge = KeyFilter.of(huge, key, metrics["rows"]).might_hold(turns.sparkSession, key)
+    together = _render_parts(rows.where(~may_be_huge).repartition("conv_id"), loss_role, part_chars)
+    spread = format_conversations(rows.where(may_be_huge), loss_role, block_turns, part_chars)
+    return _summarise_parts(together).union(summarise_conversations(spread))
+
+
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    return turns.select(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn") / block_turns).alias("block"),
         "turn",
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "role", "text")
-    return _stream_rows(ordered, render_blocks, _PARTS)
 
 
-def summarise_conversations(formatted: DataFrame) -> DataFrame:
-    """Read the output of ``format_conversations`` back, for comparison with its source or with another run.
+def _render_parts(blocks: DataFrame, loss_role: str, part_chars: int) -> DataFrame:
+    """The parts of each partition in order. A partition must hold whole blocks."""
 
-    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed of each parsed
-    turn), ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the loss spans) and
-    ``formatted_chars``. A digest cannot be computed in pieces, so the parts of one conversation stream
-    through one task, one at a time.
-    """
+    def render(rows: Iterable[dict]) -> Iterator[tuple]:
+        for key, block in groupby(rows, itemgetter("conv_id", "block")):
+            sized = ((len(row["text"]) + len(TURN_START), Turn(row["role"], row["text"])) for row in block)
+            for part, part_turns in enumerate(filled_lists(sized, part_chars)):
+                yield *key, part, len(part_turns), *render_conversation(part_turns, loss_role)
+
+    ordered = blocks.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "turn", "role", "text")
+    return _stream_rows(ordered, render, _PARTS)
+
+
+def _summarise_parts(ordered: DataFrame) -> DataFrame:
+    """A partition must hold whole conversations, with their parts in order."""
 
     def summarise(rows: Iterable[dict]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
@@ -111,7 +144,6 @@ def summarise_conversations(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(part["text"])
             yield conv_id, n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
     return _stream_rows(ordered, summarise, _SUMMARIES)
 
 
