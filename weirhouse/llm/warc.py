@@ -17,14 +17,16 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.llm.corpus import arrow_schema, filled_lists, map_batches
 from weirhouse.llm.manifests import files_in_tasks, read_manifest, write_manifest
 from weirhouse.operators.joins import lookup
+from weirhouse.operators.key_filter import KeyFilter
 from weirhouse.sources import storage
 from weirhouse.sources.files import open_file, write_new_file
+from weirhouse.sources.scratch import stage
 
 DICTIONARY_MAGIC = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,17 +97,30 @@ def write_warc(
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
-    """The arguments of ``page_record``."""
+    """The arguments of ``page_record``. Only pages that may be revisits go through a join; the rest stream past it."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
-    copies = pages.where(F.col("size") >= revisit_bytes).groupBy("digest")
-    originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    payload = F.when(refers_to.isNull(), F.col("payload")).alias("payload")
-    return lookup(pages, originals, "digest").select(
-        "page_id", "url", "digest", "size", payload, refers_to.alias("refers_to")
-    )
+    revisits, metrics = stage(_revisits(pages.where(F.col("size") >= revisit_bytes)))
+    revisiting = KeyFilter.of(revisits, F.xxhash64("page.page_id"), metrics["rows"])
+    may_revisit = revisiting.might_hold(pages.sparkSession, F.xxhash64("page_id"))
+    suspects = lookup(pages.where(may_revisit).select("*", _page_key()), revisits, "page")
+    placed = pages.where(~may_revisit).unionByName(suspects, allowMissingColumns=True)
+    payload = F.when(F.isnull("refers_to"), F.col("payload")).alias("payload")
+    return placed.select("page_id", "url", "digest", "size", payload, "refers_to")
+
+
+def _revisits(pages: DataFrame) -> DataFrame:
+    """Each ``page`` that is a copy, and the id that it ``refers_to``. A crowd of copies meets without its payloads."""
+    digests = stage(pages.select("page_id", "digest")).table
+    originals = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
+    copies = lookup(digests, originals.where("copies > 1"), "digest", how="inner")
+    return copies.where("page_id IS DISTINCT FROM refers_to").select(_page_key(), "refers_to").distinct()
+
+
+def _page_key() -> Column:
+    """Tells pages apart even if their ids are null or repeated."""
+    return F.struct("page_id", "digest").alias("page")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
