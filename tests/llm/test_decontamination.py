@@ -63,6 +63,16 @@ def test_a_long_part_counts_but_not_a_phrase_or_a_row_of_values(spark):
     assert [item_ids for item_ids, _ in verdicts(spark, items, cases)] == list(cases.values())
 
 
+def test_a_phrase_that_all_items_and_all_documents_share_makes_no_pairs(spark, as_if_large):
+    # Pairing each document with each item would give hundreds of millions of rows.
+    phrase = "choose the best answer to the following question"
+    items = [(item_id, f"{phrase} abc {prose(item_id, 12)}") for item_id in range(3000)]
+    rows = [(doc_id, f"{prose(3000 + doc_id, doc_id % 9)} {phrase} def") for doc_id in range(1, 6000)]
+    rows.append((0, items[5][1]))
+    found = tuples(find_contamination(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_ids")
+    assert found == [(0, [5]), *((doc_id, []) for doc_id in range(1, 6000))]
+
+
 def test_odd_rows_on_both_sides(spark):
     other = prose(51, 20)
     items = benchmark(spark, [(3, QUESTION), (2, QUESTION), (2, QUESTION), (4, None), (5, ""), (None, other)])

@@ -7,6 +7,9 @@ a question is asked again with other values.
 
 Capitals are the only sign of a name, so each text is also read word for word in lower case, where a
 change of case cannot hide a copy.
+
+Documents that show the same benchmark windows at the same distances have one footprint, which is judged
+once. A stock phrase of many items thus meets them once for each footprint, however many documents have it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.corpus import ROW_KEY_FIELD, map_chunks, row_key, split_by_findings, text_of, texts_of
@@ -84,13 +87,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     lowest id, which may be null. Rows with a null or repeated id each get their own result. No documents
     give no rows, and with an empty benchmark all are clean.
     """
-    found = _leaks(documents, benchmark, matching).groupBy("row")
-    found = found.agg(
+    footprints, leaks = _search(documents, benchmark, matching)
+    found = leaks.groupBy("footprint").agg(
         F.array_sort(F.collect_set(F.struct("item.item_id")))["item_id"].alias("item_ids"),
         F.max("matched_tokens").alias("matched_tokens"),
         F.sum("changed_slots").alias("changed_slots"),
     )
-    return lookup(documents.select(row_key()), found, "row").select(
+    return lookup(documents.select(row_key()), lookup(footprints, found, "footprint", how="inner"), "row").select(
         "row.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -100,23 +103,40 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that ``find_contamination`` finds clean, with all their columns."""
-    contaminated = _leaks(documents, benchmark, matching).select("row", F.lit(True).alias("goes")).distinct()
-    clean, suspects = split_by_findings(documents, contaminated)
+    footprints, leaks = _search(documents, benchmark, matching)
+    contaminated = lookup(footprints, leaks.select("footprint").distinct(), "footprint", how="left_semi")
+    clean, suspects = split_by_findings(documents, contaminated.select("row", F.lit(True).alias("goes")))
     return clean.union(suspects.where("goes IS NULL").select("document.*"))
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``row``, ``item``, ``matched_tokens`` and ``changed_slots`` for each item that contaminates a document."""
+def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The ``row`` and ``footprint`` of each document that has a window of the benchmark, and the footprints' leaks."""
     wanted, metrics = stage(_item_windows(benchmark, matching), widths=F.collect_set(F.size("slots")))
     offered = _document_windows(documents, KeyFilter.of(wanted, F.col("window"), metrics["rows"]), metrics["widths"])
-    offered = offered.select("row", "window", "is_template", F.col("place").alias("at"), F.col("slots").alias("found"))
+    known = lookup(offered, wanted.select("window", "is_template").distinct(), "window", "is_template", how="left_semi")
+    shown = stage(_with_footprints(known)).table
+    return shown.select("row", "footprint").distinct(), _leaks(shown.drop("row").distinct(), wanted, matching)
+
+
+def _with_footprints(windows: DataFrame) -> DataFrame:
+    """Each window ``at`` its distance from the document's first, and a 128-bit hash of all of them."""
+    document = Window.partitionBy("row")
+    distinct = windows.select("row", "window", "is_template", "place", F.col("slots").alias("found")).distinct()
+    placed = distinct.withColumn("at", F.col("place") - F.min("place").over(document)).drop("place")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "window", "is_template", "at", "found")) for half in range(2))
+    return placed.withColumn("footprint", F.struct(*(half.over(document) for half in halves)))
+
+
+def _leaks(offered: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """``footprint``, ``item``, ``matched_tokens`` and ``changed_slots`` for each item that a footprint gives away."""
     hits = lookup(offered, wanted, "window", "is_template", how="inner")
+    reading = ("footprint", "item", "is_template", "tokens")
 
     # One row for each token of an item at each shift against the document.
     pairs = F.posexplode(F.arrays_zip("slots", "found")).alias("step", "pair")
     aligned = hits.select("*", (F.col("at") - F.col("place")).alias("shift"), pairs)
     value, found = F.col("pair.slots"), F.col("pair.found")
-    matches = aligned.groupBy("row", "item", "is_template", "tokens", "shift").agg(
+    matches = aligned.groupBy(*reading, "shift").agg(
         F.collect_set(F.col("place") + F.col("step")).alias("places"),
         F.collect_set(F.when(value != 0, F.struct(value.alias("old"), found.alias("new")))).alias("swaps"),
     )
@@ -126,12 +146,12 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         F.size(F.array_distinct(apart["new"])) == F.size(apart)
     )
     changed = F.size(F.filter("swaps", lambda swap: swap["old"] != swap["new"])).alias("changed")
-    places = matches.where(is_consistent).select("row", "item", "is_template", "tokens", changed, F.explode("places"))
-    covered = places.groupBy("row", "item", "is_template", "tokens").agg(
+    places = matches.where(is_consistent).select(*reading, changed, F.explode("places"))
+    covered = places.groupBy(*reading).agg(
         F.size(F.collect_set("col")).alias("matched"), F.max("changed").alias("changed")
     )
     is_enough = F.col("matched") >= F.least(F.lit(matching.min_tokens), matching.min_share * F.col("tokens"))
-    leaks = covered.where(is_enough).groupBy("row", "item")
+    leaks = covered.where(is_enough).groupBy("footprint", "item")
     return leaks.agg(F.max("matched").alias("matched_tokens"), F.max("changed").alias("changed_slots"))
 
 
