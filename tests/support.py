@@ -1,7 +1,9 @@
 """Helpers to build small inputs and to compare results with their SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -81,6 +83,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that afterwards holds Spark's figures for each stage of the block."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    assert stages
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count of how often one of them has been read."""
     reads = rows.sparkSession.sparkContext.accumulator(0)
