@@ -1,5 +1,8 @@
 """The source tables that the lake expects, and their exports in a staging folder."""
 
+import gzip
+import io
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,11 @@ REGISTRY = {
 }
 SCHEMA_OF_TABLE = {table: schema for schema, tables in REGISTRY.items() for table in tables}
 
-# exports/<table>/<table>_*.csv; and that or a part file in a folder exports/<table>/<table>_<stamp>.
+# exports/<table>/<table>_*.csv; and that or a plain or gzipped part file in a folder exports/<table>/<table>_<stamp>.
 _EXPORT_FILE = r"\A(exports/([^/]+)/\2_[^/]*)\.csv\z"
-_EXPORT_FILE_OR_PART = r"\A(exports/([^/]+)/\2_(?:[0-9]{12}(?=/part-)|[^/]*(?=\.csv\z)))(?:/part-[^/]*)?\.csv\z"
+_EXPORT_FILE_OR_PART = (
+    r"\A(exports/([^/]+)/\2_(?:[0-9]{12}(?=/part-)|[^/]*(?=\.csv\z)))(?:/part-[^/]*)?\.csv(?:\.gz)?\z"
+)
 
 
 def export_files(files: DataFrame, in_parts: bool = False) -> DataFrame:
@@ -52,6 +57,21 @@ def data_lines(content: str) -> Column:
     return (feeds - is_terminated.cast("int")).cast("bigint")
 
 
+def export_lines(in_parts: bool) -> Column:
+    """The ``data_lines`` of one of the ``export_files``. A gzipped part is unpacked as a stream."""
+    if not in_parts:
+        return data_lines("content")
+
+    @F.udf("bigint", useArrow=False)
+    def unpacked_lines(content: bytes | None) -> int | None:
+        if content is None:
+            return None
+        with io.BufferedReader(gzip.open(io.BytesIO(content))) as lines:
+            return max(sum(1 for _ in lines) - 1, 0)
+
+    return F.coalesce(unpacked_lines(F.when(F.col("path").endswith(".gz"), F.col("content"))), data_lines("content"))
+
+
 def registry_status(files: DataFrame, in_parts: bool = False) -> DataFrame:
     """Each registered table with its number of exports, and the path and rows of the newest.
 
@@ -60,9 +80,8 @@ def registry_status(files: DataFrame, in_parts: bool = False) -> DataFrame:
     """
     exports = export_files(files, in_parts)
     newest = exports.join(F.broadcast(latest_exports(exports)), ["table_name", "export_path"])
-    counted = newest.groupBy("table_name", "export_count", "export_path").agg(
-        F.sum(data_lines("content")).alias("row_count")
-    )
+    newest = newest.withColumn("lines", export_lines(in_parts))
+    counted = newest.groupBy("table_name", "export_count", "export_path").agg(F.sum("lines").alias("row_count"))
     registry = literal_table(files.sparkSession, SCHEMA_OF_TABLE.items(), "table_name string, source_schema string")
     return registry.join(counted, "table_name", "left").select(
         "table_name",
