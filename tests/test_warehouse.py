@@ -16,6 +16,7 @@ from tests.support import (
     records,
     rows_scanned,
     sql_rows,
+    stages_run,
     tuples,
 )
 from weirhouse.check_sql import check_sql
@@ -123,6 +124,21 @@ def test_an_offered_fact_is_read_once(spark, warehouse):
     assert warehouse.load(model, WINDOW).rows_added["fact_inventory"] == 1 and reads.value == 2
 
 
+def test_loads_shuffle_the_keys_of_a_fact_but_not_all_its_rows(spark, warehouse, as_if_large):
+    def offer(count):
+        spec = FACTS["fact_sentiment"]
+        noise = {name: F.xxhash64("id", F.lit(name)).cast(spec.schema[name].dataType) for name in spec.attributes}
+        rows = spark.range(count, numPartitions=2 * spark.sparkContext.defaultParallelism)
+        return {spec.name: rows.withColumns({**noise, "tweet_id": F.col("id").cast("string")})}
+
+    for offered, added in ((20_000, 20_000), (21_000, 1000), (21_000, 0)):
+        with stages_run(spark) as stages:
+            assert warehouse.load(offer(offered), WINDOW).rows_added == {"fact_sentiment": added}
+        assert sum(stage.shuffleWriteBytes() for stage in stages) < 50 * offered
+    expected = offer(21_000)["fact_sentiment"].drop("id")
+    assert tuples(warehouse.read()["fact_sentiment"], *expected.columns) == tuples(expected)
+
+
 def test_a_backfill_skips_most_of_its_facts_for_a_week(spark, data_dir, as_if_large):
     backfill = Backfill(silver_tables(spark, data_dir))
     week = cut_to(backfill.window(WindowRequest("last7", date(2024, 6, 30))), backfill.tables)
