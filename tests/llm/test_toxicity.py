@@ -101,4 +101,19 @@ def test_odd_rows_are_kept_and_abuse_is_found_at_the_end_of_a_long_text(spark, m
 def test_without_toxic_examples_nothing_is_rejected(spark, labels, sample):
     table = documents(spark, ODD_ROWS).withColumn("lang", F.lit("en"))
     ignorant = train_toxicity_model(table, label_table(spark, labels), sample, BRIEFLY)
-    assert drop_toxic(table, ignorant).count() == len(ODD_ROWS)
+    # A toxic example counts even if it is larger than a sample; alone, it spares only texts without a word.
+    kept = [(1, None), (2, ""), (3, " \t\r\n"), (None, None)] if labels == [(4, 1)] else ODD_ROWS
+    assert tuples(drop_toxic(table, ignorant), "doc_id", "text") == tuples(documents(spark, kept), "doc_id", "text")
+
+
+def test_examples_beyond_one_sample_are_learned_from(spark):
+    # Made up for the test: each of 12 invented words stands for abuse, and a sample holds only some of them.
+    insults = [f"{letter * 4}ug" for letter in "bcdfghjklmnp"]
+    rows = [(n, f"{prose(n, 30)} {insults[n % 12] * (n < 120)}") for n in range(360)]
+    labels = label_table(spark, [(n, int(n < 120)) for n in range(360)])
+    table = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") >= 340, F.col("doc_id").cast("string")))
+    learned = train_toxicity_model(table, labels, Sample(texts_per_label=20), BRIEFLY)
+    assert len(learned.languages) == 21
+    unseen = [(n, f"{prose(1000 + n, 30)} {insults[n % 12] * (n < 12)}") for n in range(24)]
+    scored = score_toxicity(documents(spark, unseen), learned)
+    assert tuples(scored, "doc_id", "predicted") == [(n, int(n < 12)) for n in range(24)]

@@ -6,12 +6,14 @@ keeps each filter's few highest responses, so a passage counts the same in a tex
 logistic layer weighs them.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from weirhouse.llm.words import hash_strings
 
@@ -30,6 +32,7 @@ class Training(NamedTuple):
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     pooled: int = 3
+    # The fewest steps; more are taken where it needs more to meet every text.
     steps: int = 600
     batch: int = 16
     learning_rate: float = 0.01
@@ -39,6 +42,8 @@ class Training(NamedTuple):
     # A feature gets an embedding if it occurs in so many texts; two are often just near copies.
     min_texts: int = 3
     seed: int = 0
+    # How often the weights of tasks that learn side by side are averaged.
+    merges: int = 4
 
 
 def word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -101,22 +106,43 @@ class TextCnn(NamedTuple):
 def fit(
     features: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
 ) -> TextCnn:
-    """Minimise the log loss by Adam, on batches that hold both labels equally often.
+    """A network for texts that one process holds.
 
     Each text is given as indices into ``features``, which has the ``word_features`` of a vocabulary.
     """
-    random = np.random.default_rng(training.seed)
-    model = _initial(features, texts, labels, training, random)
-    is_tap = model.kernels != 0
+    counts = feature_counts(features, texts, labels, training.min_texts)
+    return descend(initial(*counts, labels.mean() if len(labels) else 0.0, training), features, texts, labels, training)
+
+
+def descend(
+    start: TextCnn,
+    features: np.ndarray,
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    training: Training,
+    leg: int = 0,
+    legs: int = 1,
+) -> TextCnn:
+    """Lower the log loss by Adam, on batches that hold both labels equally often and every text at least once.
+
+    The learning rate falls over a whole descent, of which this is one ``leg`` of so many.
+    """
+    model = TextCnn(start.owners, *(weights.copy() for weights in start[1:]))
     classes = [members for label in (0, 1) if len(members := np.flatnonzero(labels == label))]
+    if not classes:
+        return model
+    random, per_label = np.random.default_rng([training.seed, leg]), training.batch // 2
+    steps = math.ceil(max(training.steps / legs, max(map(len, classes)) / per_label))
+    batches = np.hstack([_shuffled(members, steps * per_label, random).reshape(steps, -1) for members in classes])
+    is_tap, word_rows = model.kernels != 0, model.rows_of(features)
     dense = (model.kernels, model.filter_biases, model.output, model.bias)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
 
-    for step in range(1, training.steps + 1 if classes else 0):
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
+    for step, batch in enumerate(batches, start=1):
+        rate = training.learning_rate * (1 - (leg + step / (steps + 1)) / legs)
         totals = [np.zeros_like(weights) for weights in dense]
-        for example in np.concatenate([random.choice(members, training.batch // 2) for members in classes]):
-            rows = model.rows_of(features[texts[example]])
+        for example in batch:
+            rows = word_rows.take(texts[example], axis=0)
             rows *= random.random(rows.shape, np.float32) >= training.feature_dropout
             rows *= random.random((len(rows), 1), np.float32) >= training.word_dropout * labels[example]
             touched, row_gradients, *dense_gradients = gradients(model, rows, labels[example])
@@ -163,17 +189,21 @@ def _buckets(features: np.ndarray, buckets: int) -> np.ndarray:
     return (features % np.uint64(buckets - 1)).view(np.int64) + 1
 
 
-def _initial(
-    words: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, training: Training, random: np.random.Generator
+def _shuffled(members: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """So many of the members in random order; none comes again before all have come."""
+    return np.concatenate([random.permutation(members) for _ in range(0, count, len(members))])[:count]
+
+
+def initial(
+    features: np.ndarray, in_positives: np.ndarray, in_all: np.ndarray, base_rate: float, training: Training
 ) -> TextCnn:
     """Random weights, except that the first dimension of an embedding says how strongly its feature goes with label 1.
 
     Max pooling passes a gradient to a handful of words in each text, so from noise alone a few dozen
     examples would be learned by heart before the telling words were found.
     """
-    counted = (_common_features(column, texts, labels, training.min_texts) for column in words.T)
-    features, in_positives, in_all = map(np.concatenate, zip(*counted))
-    evidence = _evidence(in_positives, in_all, labels.mean() if len(labels) else 0.0)
+    random = np.random.default_rng(training.seed)
+    evidence = np.maximum(sure_share(in_positives, in_all) - base_rate, 0) / max(1 - base_rate, 0.01)
 
     # Where features collide, the most telling one, and then the most common, is assigned last and so owns the row.
     order = np.lexsort((in_all, evidence))
@@ -193,10 +223,18 @@ def _initial(
     return TextCnn(owners, *(array.astype(np.float32) for array in weights))
 
 
+def feature_counts(
+    words: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int = 1
+) -> tuple[np.ndarray, ...]:
+    """The features of the texts, and in how many texts with label 1 and in how many texts at all each occurs."""
+    counted = (_common_features(column, texts, labels, min_texts) for column in words.T)
+    return tuple(map(np.concatenate, zip(*counted)))
+
+
 def _common_features(
     feature_of_word: np.ndarray, texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of one kind, and in how many texts with label 1 and in how many texts at all each occurs."""
+    """The ``feature_counts`` of one kind of feature."""
     features, numbers = np.unique(feature_of_word, return_inverse=True)
     by_label = np.zeros((2, len(features)), np.int32)
     for text, label in zip(texts, labels):
@@ -206,9 +244,8 @@ def _common_features(
     return features[common], by_label[1, common], by_label[:, common].sum(axis=0)
 
 
-def _evidence(in_positives: np.ndarray, in_all: np.ndarray, base_rate: float) -> np.ndarray:
-    """From 0 to 1: how far above the base rate the share of label 1 surely is (Wilson's lower bound)."""
+def sure_share(in_positives: np.ndarray | Column, in_all: np.ndarray | Column) -> np.ndarray | Column:
+    """What the share of label 1 surely reaches (Wilson's lower bound)."""
     share, z = in_positives / in_all, 2.0
-    margin = z * np.sqrt(share * (1 - share) / in_all + z**2 / (4 * in_all**2))
-    surely = (share + z**2 / (2 * in_all) - margin) / (1 + z**2 / in_all)
-    return np.maximum(surely - base_rate, 0) / max(1 - base_rate, 0.01)
+    margin = z * (share * (1 - share) / in_all + z**2 / (4 * in_all**2.0)) ** 0.5
+    return (share + z**2 / (2 * in_all) - margin) / (1 + z**2 / in_all)

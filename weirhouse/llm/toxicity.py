@@ -1,44 +1,63 @@
 """Scoring texts for toxicity with a convolutional classifier, calibrated by language.
 
-The network is fitted where the application starts, on a bounded sample of labelled texts; all texts
-are then scored whole, inside the tasks. Abuse is learned better in some languages than in others, so
-each has its own threshold, set on labelled texts that the network has not seen. Scores are shifted
-so that every language's threshold lies at ``REJECT_AT``.
+Every labelled text is learned from, inside the tasks. The texts are dealt into samples that a task can
+hold; word counts are summed over all of them, and the network follows the mean of their descents. Abuse
+is learned better in some languages than in others, so each has its own threshold, set on labelled texts
+that the network has not seen. Scores are shifted so that every language's threshold lies at ``REJECT_AT``.
 
 A score depends on the text alone: its language is guessed from its words.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import compress
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import chunk_ranges, limit_batches, text_of, texts_of
-from weirhouse.llm.text_cnn import TextCnn, Training, fit, sigmoid, word_features
+from weirhouse.llm.corpus import Batches, arrow_schema, chunk_ranges, limit_batches, map_batches, text_of, texts_of
+from weirhouse.llm.text_cnn import (
+    TextCnn,
+    Training,
+    descend,
+    feature_counts,
+    initial,
+    sigmoid,
+    sure_share,
+    word_features,
+)
 from weirhouse.llm.words import is_letter_or_mark, split_words
+from weirhouse.operators.dedupe import last_per_key
 from weirhouse.operators.joins import lookup
-from weirhouse.sources.scratch import stage
-from weirhouse.sources.tables import literal_table
+from weirhouse.operators.key_filter import FEW_BITS_PER_KEY, KeyFilter
+from weirhouse.sources import storage
+from weirhouse.sources.scratch import scratch_folder, stage
+from weirhouse.sources.tables import Measured, stack
 
 REJECT_AT = 0.7
 
 _LANGUAGE_BUCKETS = 1 << 14
 # How many misjudged texts it takes to move a threshold by one unit of log odds.
 _THRESHOLD_INERTIA = 0.5
+# Thresholds are set on a histogram of log odds, with bins this wide up to this far from zero.
+_LOGIT_BIN, _LOGIT_REACH = 0.01, 32
+# Changes of weights are summed as multiples of this, so that the order of the tasks cannot matter.
+_WEIGHT_UNIT = 2.0**-16
+_WEIGHTS_PER_ROW = 8
 
 
 class Sample(NamedTuple):
-    """Bounds on what is collected for training: so many texts and bytes of each label, and so many languages.
+    """What one task learns from at a time: about so many texts and bytes of each label, in so many languages.
 
-    One text in ``calibration_every`` sets the thresholds and does not train the network.
+    There are as many samples as it takes for each labelled text to lie in one. One text in
+    ``calibration_every`` sets the thresholds and does not train the network.
     """
 
     texts_per_label: int = 4000
-    bytes_per_label: int = 12 << 20
+    bytes_per_label: int = 4 << 20
     languages: int = 64
     calibration_every: int = 6
 
@@ -52,6 +71,38 @@ class ToxicityModel(NamedTuple):
     thresholds: np.ndarray
 
 
+class _Examples(NamedTuple):
+    """Labelled texts, each as indices into the ``features`` of their words."""
+
+    features: np.ndarray
+    texts: list[np.ndarray]
+    toxic: np.ndarray
+    langs: np.ndarray
+
+
+class _Samples(NamedTuple):
+    """A stored table of examples in ``count`` samples, the rows of each lying together."""
+
+    table: DataFrame
+    count: int
+    calibration_every: int
+
+    def map(self, compute: Callable[[_Examples], Iterable[Sequence]], schema: str, calibrating: bool) -> DataFrame:
+        """Call ``compute`` on each sample's texts for calibration, or on its others; it yields lists of columns."""
+        output, every = arrow_schema(schema), self.calibration_every
+
+        def apply(batches: Batches) -> Batches:
+            for rows in _whole_samples(batches):
+                rows = rows.sort_by([(name, "ascending") for name in ("toxic", "lang", "text_hash")])
+                rows = rows.filter((np.arange(len(rows)) % every == every - 1) == calibrating)
+                if len(rows):
+                    for columns in compute(_encoded(rows)):
+                        yield pa.record_batch(list(columns), names=output.names).cast(output)
+                pa.default_memory_pool().release_unused()
+
+        return map_batches(self.table, apply, schema)
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, sample: Sample = Sample(), training: Training = Training()
 ) -> ToxicityModel:
@@ -60,19 +111,22 @@ def train_toxicity_model(
     Equal texts are one example, toxic if any of them is. A null id or label teaches nothing, and a null
     ``lang`` is a language of its own. Without toxic examples the model rejects nothing.
     """
-    features, texts, langs, toxic = _encoded(_collect_examples(documents, labels, sample))
-    pa.default_memory_pool().release_unused()
-    calibrates = np.arange(len(texts)) % sample.calibration_every == sample.calibration_every - 1
-    network = fit(features, list(compress(texts, ~calibrates)), toxic[~calibrates], training)
-
-    buckets, unseen = _word_buckets(features), list(compress(texts, calibrates))
-    languages, profiles = _language_profiles((buckets[text] for text in texts), langs, sample.languages)
-    logits = np.array([network.logit(network.vectors_of(network.rows_of(features[text]))) for text in unseen])
-    guesses = np.array([_guess_language(profiles, buckets[text]) for text in unseen])
-    truth = toxic[calibrates]
-    overall = calibrate(logits, truth, 0.0)
-    thresholds = [calibrate(logits[guesses == n], truth[guesses == n], overall) for n in range(len(languages))]
-    return ToxicityModel(network, languages, profiles, np.array(thresholds))
+    spark = documents.sparkSession
+    examples = _distinct_examples(documents, labels)
+    commonest = examples.table.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = [row.lang for row in commonest.take(sample.languages)] or [""]
+    base_rate = examples.metrics["texts_1"] / max(examples.metrics["rows"], 1)
+
+    folder = scratch_folder(spark, "examples")
+    samples = _deal(documents, examples, sample, folder)
+    counts = stage(_word_counts(samples, languages)).table
+    network, profiles = _initial_network(counts, base_rate, training), _language_profiles(counts, len(languages))
+    legs = min(samples.count, training.merges)
+    for leg in range(legs):
+        network = _descend_together(network, samples, training, leg, legs)
+    thresholds = _thresholds(network, profiles, samples)
+    storage.remove_folder(spark, folder, with_content=True)
+    return ToxicityModel(network, languages, profiles, thresholds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,11 +144,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.where(_score(documents.sparkSession, model) < REJECT_AT)
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, prior: float) -> float:
-    """The log odds at which a text is as likely toxic as not. Few examples leave it near the ``prior``."""
+def calibrate(logits: np.ndarray, labels: np.ndarray, prior: float, counts: np.ndarray | int = 1) -> float:
+    """The log odds at which a text is as likely toxic as not. Few examples leave it near the ``prior``.
+
+    ``counts`` says how many texts each entry stands for.
+    """
     candidates = prior + np.linspace(-8, 8, 161)
     margins = (logits - candidates[:, None]) * (2 * labels - 1)
-    losses = np.logaddexp(0, -margins).sum(axis=1) + _THRESHOLD_INERTIA * (candidates - prior) ** 2 / 2
+    losses = (counts * np.logaddexp(0, -margins)).sum(axis=1) + _THRESHOLD_INERTIA * (candidates - prior) ** 2 / 2
     return float(candidates[losses.argmin()])
 
 
@@ -127,16 +184,13 @@ def _chunk_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]
         yield word_features(words.vocabulary), np.split(words.codes, words.bounds[1:-1])
 
 
-def _encoded(examples: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """The features of the examples' words; then, in a fixed order, their texts as indices, languages and labels."""
+def _encoded(examples: pa.Table) -> _Examples:
     features, texts = [word_features(pa.array([], pa.string()))], []
     for own_features, own_texts in _chunk_words(examples["text"].combine_chunks()):
         first = sum(map(len, features))
         texts.extend(codes + first for codes in own_texts)
         features.append(own_features)
-    langs, toxic, hashes = (examples[name].to_numpy() for name in ("lang", "toxic", "text_hash"))
-    order = sorted(range(len(texts)), key=lambda row: (toxic[row], langs[row], hashes[row]))
-    return np.concatenate(features), [texts[row] for row in order], langs[order], toxic[order]
+    return _Examples(np.concatenate(features), texts, examples["toxic"].to_numpy(), examples["lang"].to_numpy())
 
 
 def _word_buckets(features: np.ndarray) -> np.ndarray:
@@ -147,36 +201,145 @@ def _guess_language(profiles: np.ndarray, buckets: np.ndarray) -> int:
     return profiles.take(buckets, axis=1).sum(axis=1).argmax()
 
 
-def _language_profiles(texts: Iterable[np.ndarray], langs: np.ndarray, most: int) -> tuple[list[str], np.ndarray]:
-    """The commonest languages, and for each the log frequency of each bucket of words."""
-    names, sizes = np.unique(langs, return_counts=True)
-    languages = names[np.argsort(-sizes, kind="stable")[:most]].tolist() or [""]
-    counts = np.zeros((len(languages), _LANGUAGE_BUCKETS), np.float32)
-    for buckets, lang in zip(texts, langs):
-        if lang in languages:
-            np.add.at(counts[languages.index(lang)], buckets, np.float32(1))
-    return languages, np.log(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + 0.5 / _LANGUAGE_BUCKETS)
-
+def _identified(texts: DataFrame) -> DataFrame:
+    return texts.withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")})
 
-def _collect_examples(documents: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
-    """``text``, ``lang`` and ``toxic`` of the labelled texts with the lowest hashes, within the bounds.
 
-    The choice is made on hashes and sizes, and only the chosen texts are fetched, so the corpus is not shuffled.
-    """
+def _distinct_examples(documents: DataFrame, labels: DataFrame) -> Measured:
+    """Hash, size, ``lang``, ``toxic`` and one ``doc_id`` of each labelled text; and each label's texts and bytes."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = texts_of(documents, text_of("lang").alias("lang"))
-    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")})
-    candidates = lookup(texts.where(F.col("size") <= sample.bytes_per_label), known, "doc_id", how="inner")
-    candidates = candidates.groupBy("text_hash", "size").agg(F.min("lang").alias("lang"), F.max("toxic").alias("toxic"))
-    candidates = stage(candidates).table
-
-    chosen = []
+    labelled = lookup(_identified(texts_of(documents, text_of("lang").alias("lang"))), known, "doc_id", how="inner")
+    examples = labelled.groupBy("text_hash", "size").agg(
+        F.min("doc_id").alias("doc_id"), F.min("lang").alias("lang"), F.max("toxic").alias("toxic")
+    )
+    totals = {}
     for label in (0, 1):
-        room = sample.bytes_per_label
-        for row in candidates.where(F.col("toxic") == label).orderBy("text_hash").take(sample.texts_per_label):
-            if row.size <= room:
-                chosen.append(row)
-                room -= row.size
-    wanted = F.broadcast(literal_table(documents.sparkSession, chosen, candidates.schema))
-    return texts.drop("doc_id", "lang").join(wanted, ["text_hash", "size"]).distinct().toArrow()
+        size = F.when(F.col("toxic") == label, F.col("size"))
+        totals |= {f"texts_{label}": F.count(size), f"bytes_{label}": F.sum(size)}
+    return stage(examples, **totals)
+
+
+def _deal(documents: DataFrame, examples: Measured, sample: Sample, folder: str) -> _Samples:
+    """Store every example with its text, in a sample chosen by hash.
+
+    A text is shuffled only once: sorted within its sample, it comes right after the row with its label.
+    """
+    spark, (labelled, totals) = documents.sparkSession, examples
+    most = {kind: max(totals[f"{kind}_{label}"] or 0 for label in (0, 1)) for kind in ("texts", "bytes")}
+    count = math.ceil(max(1, most["texts"] / sample.texts_per_label, most["bytes"] / sample.bytes_per_label))
+    count = min(count, max(totals["rows"], 1))
+
+    wanted = KeyFilter.of(labelled, F.xxhash64("doc_id"), totals["rows"], FEW_BITS_PER_KEY)
+    texts = _identified(texts_of(documents).where(wanted.might_hold(spark, F.xxhash64("doc_id"))))
+    dealt = stack([labelled, texts]).withColumn("sample", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
+    label_first = Window.partitionBy("sample").orderBy("text_hash", "size", F.asc_nulls_last("toxic"))
+    paired = dealt.withColumns({name: F.lag(name).over(label_first) for name in ("toxic", "lang")})
+    rows = paired.where(F.col("toxic").isNotNull()).select("sample", "text_hash", "toxic", "lang", "text")
+    rows.write.parquet(folder, compression="zstd")
+    return _Samples(spark.read.schema(rows.schema).parquet(folder), count, sample.calibration_every)
+
+
+def _whole_samples(batches: Batches) -> Iterator[pa.Table]:
+    def runs(batch: pa.RecordBatch) -> Batches:
+        starts = np.flatnonzero(np.diff(batch["sample"].to_numpy(), prepend=-1)).tolist()
+        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for _, own in groupby((run for batch in batches for run in runs(batch)), lambda run: run["sample"][0].as_py()):
+        yield pa.Table.from_batches(own)
+
+
+def _word_counts(samples: _Samples, languages: list[str]) -> DataFrame:
+    """The ``total`` words of each ``language`` by bucket; and without a language, the texts with each feature."""
+
+    def count(examples: _Examples) -> Iterator[Sequence]:
+        features, in_positives, in_all = feature_counts(examples.features, examples.texts, examples.toxic)
+        yield pa.nulls(len(features)), features.view(np.int64), in_positives, in_all
+        buckets, words = _word_buckets(examples.features), np.zeros((len(languages), _LANGUAGE_BUCKETS), np.int64)
+        for text, lang in zip(examples.texts, examples.langs):
+            if lang in languages:
+                np.add.at(words[languages.index(lang)], buckets[text], 1)
+        language, bucket = np.nonzero(words)
+        yield language, bucket, pa.nulls(len(bucket)), words[language, bucket]
+
+    counts = samples.map(count, "language int, feature bigint, positives bigint, total bigint", calibrating=False)
+    return counts.groupBy("language", "feature").agg(*[F.sum(name).alias(name) for name in ("positives", "total")])
+
+
+def _initial_network(counts: DataFrame, base_rate: float, training: Training) -> TextCnn:
+    """Of the features that compete for an embedding, only the one that will own it is collected."""
+    rows, feature = training.buckets - 1, F.col("feature")
+    unsigned_remainder = (F.pmod(feature, F.lit(rows)) + F.when(feature < 0, 2**64 % rows).otherwise(0)) % rows
+    telling = F.greatest(sure_share(F.col("positives"), F.col("total")), F.lit(base_rate))
+    common = counts.where(F.col("language").isNull() & (F.col("total") >= training.min_texts))
+    ranked = common.withColumns({"place": unsigned_remainder, "telling": telling})
+    owners = last_per_key(ranked, ["place"], ["telling", "total", "feature"]).select("feature", "positives", "total")
+    features, in_positives, in_all = (column.to_numpy() for column in owners.toArrow().sort_by("feature").columns)
+    return initial(features.view(np.uint64), in_positives, in_all, base_rate, training)
+
+
+def _language_profiles(counts: DataFrame, languages: int) -> np.ndarray:
+    """For each language, the log frequency of each bucket of words."""
+    counted = counts.where(F.col("language").isNotNull()).select("language", "feature", "total")
+    language, bucket, total = (column.to_numpy() for column in counted.toArrow().columns)
+    words = np.zeros((languages, _LANGUAGE_BUCKETS), np.float32)
+    words[language, bucket] = total
+    return np.log(words / np.maximum(words.sum(axis=1, keepdims=True), 1) + 0.5 / _LANGUAGE_BUCKETS)
+
+
+def _descend_together(network: TextCnn, samples: _Samples, training: Training, leg: int, legs: int) -> TextCnn:
+    """Move the weights by the mean of the changes that this leg's samples make to them."""
+    shared = samples.table.sparkSession.sparkContext.broadcast(tuple(network))
+
+    def change(examples: _Examples) -> Iterator[Sequence]:
+        start = TextCnn(*shared.value)
+        end = descend(start, examples.features, examples.texts, examples.toxic, training, leg, legs)
+        units = np.rint((_weight_rows(end) - _weight_rows(start)) / _WEIGHT_UNIT)
+        # The first row is always sent, which counts the samples.
+        rows = np.union1d([0], np.flatnonzero(units.any(axis=1)))
+        yield rows, *units[rows].T.astype(np.int64)
+
+    names = [f"weight_{number}" for number in range(_WEIGHTS_PER_ROW)]
+    own = samples._replace(table=samples.table.where(F.col("sample") % legs == leg))
+    changes = own.map(change, ", ".join(f"{name} bigint" for name in ["place", *names]), calibrating=False)
+    summed = changes.groupBy("place").agg(F.count("*"), *map(F.sum, names)).toArrow()
+    shared.destroy()
+
+    rows, senders, *sums = (column.to_numpy() for column in summed.columns)
+    weights = _weight_rows(network)
+    for number, units in enumerate(sums):
+        weights[rows, number] += units * _WEIGHT_UNIT / senders.max(initial=1)
+    parts = np.split(weights.ravel(), np.cumsum([array.size for array in network[1:]]))
+    return TextCnn(network.owners, *(part.reshape(array.shape) for part, array in zip(parts, network[1:])))
+
+
+def _weight_rows(network: TextCnn) -> np.ndarray:
+    """A copy of all learned weights as one matrix, filled up with zeros."""
+    filling = np.zeros(-sum(array.size for array in network[1:]) % _WEIGHTS_PER_ROW, np.float32)
+    return np.concatenate([*network[1:], filling], axis=None).reshape(-1, _WEIGHTS_PER_ROW)
+
+
+def _thresholds(network: TextCnn, profiles: np.ndarray, samples: _Samples) -> np.ndarray:
+    """Each language's threshold, from the log odds of all texts that were kept from the network."""
+    shared = samples.table.sparkSession.sparkContext.broadcast((tuple(network), profiles))
+
+    def judge(examples: _Examples) -> Iterator[Sequence]:
+        weights, profiles = shared.value
+        network, buckets = TextCnn(*weights), _word_buckets(examples.features)
+        vectors = network.vectors_of(network.rows_of(examples.features))
+        logits = np.clip([network.logit(vectors[text]) for text in examples.texts], -_LOGIT_REACH, _LOGIT_REACH)
+        guesses = np.array([_guess_language(profiles, buckets[text]) for text in examples.texts])
+        yield guesses, examples.toxic, np.rint(logits / _LOGIT_BIN).astype(np.int32)
+
+    judged = samples.map(judge, "language int, toxic int, bin int", calibrating=True)
+    histogram = judged.groupBy(*judged.columns).count().toArrow()
+    shared.destroy()
+    in_order = histogram.sort_by([(name, "ascending") for name in judged.columns])
+    guesses, truth, bins, texts = (column.to_numpy() for column in in_order.columns)
+
+    def threshold(chosen: np.ndarray, prior: float) -> float:
+        pairs, places = np.unique(np.stack([bins[chosen], truth[chosen]]), axis=1, return_inverse=True)
+        return calibrate(pairs[0] * _LOGIT_BIN, pairs[1], prior, np.bincount(places.ravel(), texts[chosen]))
+
+    overall = threshold(guesses >= 0, 0.0)
+    return np.array([threshold(guesses == language, overall) for language in range(len(profiles))])
