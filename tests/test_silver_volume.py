@@ -4,17 +4,25 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.support import stages_run, tuples
+from tests.support import records, stages_run, tuples
 from weirhouse.operators.dedupe import first_in_place, first_per_key
 from weirhouse.silver import jobs
-from weirhouse.silver.exports import clean_export
+from weirhouse.silver.exports import EXPORTS, clean_export
+from weirhouse.silver.invoices import invoice_headers, invoice_lines
 from weirhouse.sources.lake import Layer
+from weirhouse.sources.raw import PAGE_SCHEMA
 
 
 def spread(spark, count):
     return spark.range(count, numPartitions=2 * spark.sparkContext.defaultParallelism)
 
 
+def spread_export(spark, name, count, **cells):
+    """An export whose cells hold the number of their row, but for those given as SQL over ``id``."""
+    columns = [f"string({cells.get(column, 'id')}) AS {column}" for column in EXPORTS[name].columns]
+    return spread(spark, count).selectExpr("id AS row_no", *columns)
+
+
 def test_dropping_repeats_in_place_keeps_the_same_rows(spark):
     key = "CASE WHEN id % 50 = 0 THEN NULL WHEN id % 7 = 0 THEN 1 ELSE id % 2900 END AS k"
     rows = spread(spark, 3000).selectExpr(key, "id % 2 AS j", "-id AS n")
@@ -44,3 +52,21 @@ def test_sales_take_less_room_than_in_plain_parquet(spark, tmp_path):
     rows.write.parquet(layer.path("plain"))
     dense, plain = (next(Path(layer.path(name)).glob("part-*")).stat().st_size for name in ("sales", "plain"))
     assert dense < plain / 2 and tuples(layer["sales"]) == tuples(rows)
+
+
+def test_the_lines_of_offline_orders_are_not_shuffled_to_their_headers(spark, tmp_path, as_if_large):
+    exports = {
+        "salesorderheader": spread_export(spark, "salesorderheader", 100, onlineorderflag="id < 10"),
+        "salesorderdetail": spread_export(spark, "salesorderdetail", 10_000, salesorderid="id % 100"),
+        "product": spread_export(spark, "product", 1),
+    }
+    silver, no_pages = Layer(spark, str(tmp_path)), records(spark, PAGE_SCHEMA, [])
+    for name, rows in exports.items():
+        silver.write(name, clean_export(name, rows))
+    silver.write("invoice_header", invoice_headers(no_pages))
+    silver.write("invoice_line", invoice_lines(no_pages))
+    with stages_run(spark) as stages:
+        jobs._unify_sales(silver)
+    # The 1,000 online lines travel twice, to their order and to their product.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2500
+    assert tuples(silver["sales"], "salesorderdetailid") == [(line,) for line in range(10_000) if line % 100 < 10]
