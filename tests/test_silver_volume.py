@@ -8,7 +8,7 @@ from tests.support import records, stages_run, tuples
 from weirhouse.operators.dedupe import first_in_place, first_per_key
 from weirhouse.silver import jobs
 from weirhouse.silver.exports import EXPORTS, clean_export
-from weirhouse.silver.invoices import invoice_headers, invoice_lines
+from weirhouse.silver.invoices import invoice_headers, invoice_lines, parse_invoices
 from weirhouse.sources.lake import Layer
 from weirhouse.sources.raw import PAGE_SCHEMA
 
@@ -70,3 +70,17 @@ def test_the_lines_of_offline_orders_are_not_shuffled_to_their_headers(spark, tm
     # The 1,000 online lines travel twice, to their order and to their product.
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2500
     assert tuples(silver["sales"], "salesorderdetailid") == [(line,) for line in range(10_000) if line % 100 < 10]
+
+
+def test_parsed_invoices_take_less_room_than_in_plain_parquet(spark, tmp_path):
+    # The page texts are made up for the test.
+    text = "concat('Invoice #: SO', id, ' PO #: ', sha2(string(id), 256)) AS text"
+    pages = spark.range(5000, numPartitions=1).selectExpr("'a.pdf' AS source_file", "id AS page_no", text)
+    silver = Layer(spark, str(tmp_path))
+    with stages_run(spark) as dense:
+        jobs.build_invoices({"invoice_pages": pages.withColumn("modified_at", F.current_timestamp())}, silver)
+    with stages_run(spark) as plain:
+        parse_invoices(pages).write.parquet(silver.path("plain_pages"))
+        invoice_headers(pages).write.parquet(silver.path("plain_headers"))
+    assert sum(stage.outputBytes() for stage in dense) < 0.6 * sum(stage.outputBytes() for stage in plain)
+    assert tuples(silver["invoice_header"]) == tuples(silver["plain_headers"])
