@@ -1,9 +1,15 @@
 """Larger raw tables make more tasks, not larger ones."""
 
+import random
 import re
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import assert_same_rows, sql_rows, stages_run
+from weirhouse.check_sql import check_sql
 from weirhouse.quality.queries import channel_coverage_check
 from weirhouse.reports.queries import inventory_turnover, revenue_by_channel
 from weirhouse.session import TABLE_BYTES_PER_PARTITION, size_tasks
@@ -25,3 +31,21 @@ def test_task_sizes_that_a_session_sets_are_kept(spark, settings):
     settings({ADVISORY_SIZE: "100m"})
     size_tasks(spark, 0)
     assert spark.conf.get(ADVISORY_SIZE) == "100m"
+
+
+@pytest.mark.parametrize("query", [revenue_by_channel])
+def test_reports_do_not_sort_whole_order_lines_to_drop_repeats(spark, data_dir, tmp_path, settings, query):
+    settings({"spark.sql.files.openCostInBytes": "64k"})
+    folder = str(shutil.copytree(data_dir, tmp_path / "tables"))
+    path, rng = f"{folder}/salesorderdetail.parquet", random.Random(1)
+    stored = pq.read_table(path)
+    first = stored.to_pylist()[0]
+    # The long unreadable quantities are made up for the test.
+    lines = [
+        first | {"row_no": number, "salesorderdetailid": str(number % 19_990), "orderqty": rng.randbytes(256).hex()}
+        for number in range(20_000)
+    ]
+    pq.write_table(pa.Table.from_pylist(lines, stored.schema), path, row_group_size=1000)
+    with stages_run(spark) as stages:
+        assert_same_rows(query(spark, folder), sql_rows(check_sql(query.__name__), folder))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20_000 * 512 / 4

@@ -9,6 +9,7 @@ from weirhouse.gold import facts
 from weirhouse.gold.dimensions import build_dimension
 from weirhouse.gold.window import BatchWindow, WindowRequest, sales_period
 from weirhouse.model.schema import DIMENSIONS
+from weirhouse.operators.dedupe import KeepFirst, first_per_key
 from weirhouse.session import concurrently
 from weirhouse.silver.sales import sales_outline
 from weirhouse.silver.tweets import RECORD_KEY
@@ -99,8 +100,12 @@ def staged_for(
 
 
 def gold_tables(
-    spark: SparkSession, data_dir: str, *names: str, sales_columns: Sequence[str] = _SALES_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    sales_columns: Sequence[str] = _SALES_COLUMNS,
+    keep_first: KeepFirst = first_per_key,
 ) -> dict[str, DataFrame]:
     """The named gold tables over the whole sales period, from a folder of raw tables."""
-    silver = silver_view(raw_tables(spark, data_dir), every_sale="fact_sales" in names)
+    silver = silver_view(raw_tables(spark, data_dir), every_sale="fact_sales" in names, keep_first=keep_first)
     return derive_gold(staged_for(names, silver, sales_columns), names)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.gold.view import derive_gold, gold_tables
 from weirhouse.gold.window import ALL_DAYS
+from weirhouse.operators.dedupe import first_in_place
 from weirhouse.reports import cross_fact, revenue, sentiment, stock, trends
 from weirhouse.silver.view import silver_tables
 from weirhouse.sources.tables import Tables
@@ -52,7 +53,8 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online against offline revenue."""
-    return revenue.revenue_by_channel(gold_tables(spark, data_dir, "fact_sales", "dim_channel"))
+    gold = gold_tables(spark, data_dir, "fact_sales", "dim_channel", keep_first=first_in_place)
+    return revenue.revenue_by_channel(gold)
 
 
 def revenue_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
