@@ -33,7 +33,7 @@ def test_task_sizes_that_a_session_sets_are_kept(spark, settings):
     assert spark.conf.get(ADVISORY_SIZE) == "100m"
 
 
-@pytest.mark.parametrize("query", [revenue_by_channel])
+@pytest.mark.parametrize("query", [revenue_by_channel, inventory_turnover])
 def test_reports_do_not_sort_whole_order_lines_to_drop_repeats(spark, data_dir, tmp_path, settings, query):
     settings({"spark.sql.files.openCostInBytes": "64k"})
     folder = str(shutil.copytree(data_dir, tmp_path / "tables"))

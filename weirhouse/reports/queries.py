@@ -79,7 +79,8 @@ def stock_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of goods sold over mean stock, per category."""
-    return stock.inventory_turnover(gold_tables(spark, data_dir, "fact_sales", "fact_inventory", "dim_product"))
+    gold = gold_tables(spark, data_dir, "fact_sales", "fact_inventory", "dim_product", keep_first=first_in_place)
+    return stock.inventory_turnover(gold)
 
 
 def pain_points_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
