@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the figures of their stages, which Spark starts to discard after 1,000.
+            "spark.ui.retainedStages": "100000",
             "spark.log.level": "ERROR",
         },
     )
